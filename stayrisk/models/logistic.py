@@ -8,6 +8,7 @@ from typing import Literal
 import numpy as np
 from numpy.polynomial import chebyshev
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,11 @@ log = logging.getLogger(__name__)
 Penalty = Literal["l1", "l2"]
 
 _MAX_ITERATIONS = 2000
+_TOLERANCE = 1e-9
 
-# The relative change of the objective at which a fit stops. An L2 fit is run until its unique coefficients
-# are settled; an L1 fit, whose coefficients need not be unique, until its objective is.
-_TOLERANCE = {"l2": 1e-11, "l1": 1e-7}
+# The curvature of the log loss at even odds, and the feature value of the scaling row.
+_LOSS_CURVATURE = 0.25
+_FAR_OUT = 1e12
 
 # A penalty path starts from this many intervals, and halves them until no coefficient is in doubt by more than this.
 _PATH_INTERVALS = 8
@@ -100,13 +102,26 @@ def fit_logistic(training: TrainingSet, c_value: float = 1.0, penalty: Penalty =
         family="binomial",
         weightCol=WEIGHT,
         maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE[penalty],
-    ).fit(training.rows)
+        tol=_TOLERANCE,
+    ).fit(training.rows.union(_scaling_row(training, c_value)) if penalty == "l2" else training.rows)
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
         log.warning("The logistic fit with C = %s had not converged after %s iterations", c_value, _MAX_ITERATIONS)
     return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
+def _scaling_row(training: TrainingSet, c_value: float) -> DataFrame:
+    """A row so light that it leaves the optimum alone, yet so far out that it widens every feature's variance.
+
+    MLlib searches in units of each feature's deviation. For a rare indicator the penalty is then far
+    steeper than the loss, which costs hundreds of passes. The added variance matches the penalty's
+    curvature, and evens the two out.
+    """
+    spark = training.rows.sparkSession
+    far_out = array_to_vector(F.array_repeat(F.lit(_FAR_OUT), training.width))
+    weight = 1 / (_LOSS_CURVATURE * c_value * _FAR_OUT**2)
+    return spark.range(1, numPartitions=1).select(far_out, F.lit(0), F.lit(weight))
+
+
 def fit_penalty_path(training: TrainingSet, c_values: Sequence[float]) -> list[LogisticModel]:
     """The L2 optimum for each of many ``c_values``, from far fewer fits.
 

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,3 +40,8 @@ class TrainingSet:
         n_parts = math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_PARTITION), n_rows / _MOST_ROWS_PER_PARTITION))
         ordered = rows.repartition(n_parts, key).sortWithinPartitions(key)
         return cls(checkpoint(ordered.select(features.alias(FEATURES), LABEL, weight.alias(WEIGHT))), n_rows, total_weight)
+
+    @cached_property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.rows.first()[FEATURES])

@@ -28,8 +28,12 @@ from stayrisk.sources.scratch import materialize, scratch_path
 DEEPEST = 30
 
 # A forest is grown in batches of about this many nodes, a few at a time, which bounds the memory it needs.
-_NODES_PER_BATCH = 60_000
-_BATCHES_AT_ONCE = 4
+_NODES_PER_BATCH = 120_000
+_BATCHES_AT_ONCE = 8
+
+# Deeper trees are not sent along with every level's tasks; each row remembers its node instead.
+_DEEPEST_SHIPPED = 10
+_LEVELS_PER_CHECKPOINT = 3
 
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, "
@@ -124,6 +128,8 @@ def grow_forest_trees(
         maxDepth=min(max_depth, DEEPEST),
         featureSubsetStrategy=str(max_features),
         weightCol=WEIGHT,
+        cacheNodeIds=max_depth > _DEEPEST_SHIPPED,
+        checkpointInterval=_LEVELS_PER_CHECKPOINT,
         # MLlib adds the partition number to its seed, so the batches' seeds are set far apart.
         seed=hash((seed, trees.start)),
     ).fit(training.rows)

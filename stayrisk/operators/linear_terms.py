@@ -54,21 +54,23 @@ class LinearTerms:
 
     def log_odds(self, stays: DataFrame, keep: list[str]) -> DataFrame:
         """The ``keep`` columns and the array of every model's ``log_odds``. Null values add nothing."""
-        numbers = F.array(F.lit(1.0), *(F.coalesce(name, F.lit(0.0)) for name in MEASURES))
-        inputs = stays.select(F.struct(*keep).alias("_kept"), numbers.alias("_numbers"), *map(_level_of, self.level_columns))
+        numbers = F.array(F.lit(1.0), *(F.coalesce(name, F.lit(0.0)) for name in MEASURES)).alias("_numbers")
+        inputs = stays.select(F.struct(*keep).alias("_kept"), numbers, *map(_level_of, self.level_columns))
         found = look_up_levels(inputs, self.level_columns, self.levels, "coefficients")
-        terms = [f"slopes[{place}] * _numbers[{place}]" for place in range(len(MEASURES) + 1)]
-        terms += [f"coalesce({name}[model], 0)" for name in self.level_columns]
-        return found.withColumn("_slopes", constant(self.slopes, "array<array<double>>")).selectExpr(
-            "_kept.*", f"transform(_slopes, (slopes, model) -> {' + '.join(terms)}) AS {LOG_ODDS}"
-        )
+        sums = F.array(*map(self._sum_of_terms, range(len(self.models)))).cast("array<double>")
+        return found.select("_kept.*", sums.alias(LOG_ODDS))
+
+    def _sum_of_terms(self, model: int) -> Column:
+        terms = [f"double('{slope!r}') * _numbers[{place}]" for place, slope in enumerate(self.slopes[model])]
+        return F.expr(" + ".join(terms + [f"coalesce({name}[{model}], 0D)" for name in self.level_columns]))
 
     def predictions(self, log_odds: DataFrame) -> DataFrame:
         """One row per model and row of ``log_odds``, with ``prob`` and ``prediction``."""
         kept = log_odds.drop(LOG_ODDS).columns
         name = constant(self.models, "array<string>")[F.col("_model")]
         prob = sigmoid(F.col("_sum"))
-        return log_odds.select(*kept, F.posexplode_outer(LOG_ODDS).alias("_model", "_sum")).dropna(subset="_model").select(
+        sums = log_odds.select(*kept, F.posexplode_outer(LOG_ODDS).alias("_model", "_sum")).dropna(subset="_model")
+        return sums.select(
             name.alias("model_name"), *kept, prob.alias("prob"), predicted_class(prob).alias("prediction")
         )
 

@@ -120,3 +120,5 @@ SELECT {_GROUP}, column_name, cell AS level_text, count(*) AS n_stays, sum(label
     avg(prob) AS mean_prob, coalesce(avg((prob > 0.5)::INT) FILTER (label = 1), 0) AS recall_score, {_AUC}
 FROM {_ranked("cells", f"{_GROUP}, column_name, cell")} GROUP BY 1, 2, 3, 4
 """
+
+ROC_AUC_SQL = f"SELECT {_GROUP}, {_CLASSES}, {_AUC} FROM {_ranked(_SCORED, _GROUP)} GROUP BY 1, 2"

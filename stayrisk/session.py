@@ -1,10 +1,7 @@
-"""A Spark session with the settings these jobs run best under. Any other session works too."""
+"""Session settings. The jobs run in any session; ``build_session`` gives one that suits them."""
 
 from pyspark.sql import SparkSession
 
-# Code generated for 50-column rows exceeds the method size that the JVM compiles by default.
-_JVM_OPTIONS = "-XX:-DontCompileHugeMethods -XX:ReservedCodeCacheSize=512m"
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -13,12 +10,24 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.driver.defaultJavaOptions": _JVM_OPTIONS,
-    "spark.executor.defaultJavaOptions": _JVM_OPTIONS,
 }
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD = 8000
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override the defaults above."""
     builder = SparkSession.builder.appName("stayrisk").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    keep_generated_code_compiled(spark)
+    return spark
+
+
+def keep_generated_code_compiled(spark: SparkSession) -> None:
+    """Have Spark split generated methods that the JVM would only interpret, unless the session says otherwise.
+
+    Fused stages over the fifty stay columns pass that size, and then run four to ten times slower.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)

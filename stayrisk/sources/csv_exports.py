@@ -1,15 +1,16 @@
 """Headed CSV exports of stays: read line by line, validated, and typed with the declared schema.
 
-Spark's CSV reader repairs stray quotes silently and skips only a file's first header, so lines are
-read as text and their quoting is checked before ``from_csv`` splits them.
+Spark's CSV reader repairs stray quotes silently, drops some control characters and skips only a file's
+first header. So lines are read as text, and checked and split with string functions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
 from stayrisk.functions.conditions import any_of
-from stayrisk.schema import IDS, KEY, STAY_SCHEMA
+from stayrisk.schema import IDS, KEY, STAY_COLUMNS, STAY_SCHEMA
+from stayrisk.session import keep_generated_code_compiled
 from stayrisk.sources import files
 
 VALID = "valid"
@@ -20,10 +21,9 @@ _HEADER_START = f"{KEY},"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_SOUND_LINE = rf"\A(?:{_FIELD},){{{len(STAY_SCHEMA) - 1}}}+{_FIELD}\z"
+_SOUND_QUOTING = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
-_TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in STAY_SCHEMA.names])
 _INTEGER_FIELDS = [field for field in STAY_SCHEMA if field.dataType != StringType()]
 
 
@@ -37,43 +37,63 @@ def read_export_lines(spark: SparkSession, path: str, line_end: str | None = Non
 
 
 def stream_export_lines(
-    spark: SparkSession, folder: str, files_per_batch: int = 1000, line_end: str | None = None
+    spark: SparkSession, folder: str, files_per_batch: int, line_end: str | None = None
 ) -> DataFrame:
     """``read_export_lines`` for files that keep arriving."""
     return _named_lines(spark, spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, line_end)
 
 
 def _named_lines(spark: SparkSession, reader, path: str, line_end: str | None) -> DataFrame:
+    keep_generated_code_compiled(spark)
     in_parts = files.any_match(spark, f"{path}/file_name=*")
     lines = reader.schema("value string, file_name string" if in_parts else "value string").text(path, lineSep=line_end)
-    name = F.col("file_name" if in_parts else "_metadata.file_name")
+    # Spark gives a file's name as in a URI, where a plus sign stands for itself.
+    name = F.col("file_name") if in_parts else F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return lines.select(name.alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's text ``fields`` and its ``status``: valid, skipped, or the first fault that applies."""
-    line = F.col("raw_line")
-    fields = F.when(line.rlike(_SOUND_LINE), F.from_csv(line, _TEXT_SCHEMA.simpleString(), {"escape": '"'}))
+    line, fields = F.col("raw_line"), F.col("fields")
     bad_shape, missing_id, bad_integer = FAULTS
     status = (
         F.when(line.isNull() | (line == "") | line.startswith(_HEADER_START), SKIPPED)
-        .when(F.col("fields").isNull(), bad_shape)
-        .when(any_of(F.col(f"fields.{name}").isNull() for name in IDS), missing_id)
-        .when(any_of(_is_bad_integer(field) for field in _INTEGER_FIELDS), bad_integer)
+        .when(fields.isNull() | (F.size(fields) != len(STAY_COLUMNS)), bad_shape)
+        .when(any_of(_text_of(name) == "" for name in IDS), missing_id)
+        .when(any_of(map(_is_bad_integer, _INTEGER_FIELDS)), bad_integer)
         .otherwise(VALID)
     )
     # Behind a generator each line is split once; a filter pushed through an alias would split it per field.
-    return lines.withColumn("fields", F.explode(F.array(fields))).withColumn("status", status)
+    return lines.withColumn("fields", F.explode(F.array(_split(line)))).withColumn("status", status)
+
+
+def _split(line: Column) -> Column:
+    """The unquoted fields of a line, or null if its quoting is unsound."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    unquoted = F.transform(
+        as_written,
+        lambda field: F.when(
+            field.startswith('"'), F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        ).otherwise(field),
+    )
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_QUOTING), unquoted)
+
+
+def _text_of(name: str) -> Column:
+    return F.get("fields", STAY_COLUMNS.index(name))
 
 
 def _is_bad_integer(field: StructField) -> Column:
-    text = F.col(f"fields.{field.name}")
-    return text.isNotNull() & (~text.rlike(_INTEGER) | text.try_cast(field.dataType).isNull())
+    text = _text_of(field.name)
+    return (text != "") & (~text.rlike(_INTEGER) | text.try_cast(field.dataType).isNull())
 
 
 def valid_stays(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed stay per valid line, followed by the line's own columns named in ``keep``."""
-    typed = [f"try_cast(fields.{f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in STAY_SCHEMA]
+    """One typed stay per valid line, followed by the line's own columns named in ``keep``. Empty fields are null."""
+    typed = [
+        f"try_cast(nullif(get(fields, {place}), '') AS {field.dataType.simpleString()}) AS {field.name}"
+        for place, field in enumerate(STAY_SCHEMA)
+    ]
     return checked.where(F.col("status") == VALID).selectExpr(*typed, *keep)
 
 

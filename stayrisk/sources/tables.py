@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stayrisk.schema import FEED_SCHEMA, LINE_SCHEMA, NODE_SCHEMA, SCORE_SCHEMA, STAY_SCHEMA, TERM_SCHEMA
+from stayrisk.session import keep_generated_code_compiled
 
 TABLE_SCHEMAS = {
     "encounters": STAY_SCHEMA,
@@ -30,9 +31,11 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    keep_generated_code_compiled(spark)
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLE_SCHEMAS[name])
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the Parquet files that arrive in ``folder`` as a stream with the schema of table ``name``."""
+    keep_generated_code_compiled(spark)
     return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -34,8 +34,8 @@ _LOSS_CURVATURE = 0.25
 _FAR_OUT = 1e12
 
 # A penalty path starts from this many intervals, and halves them until no coefficient is in doubt by more than this.
-_PATH_INTERVALS = 8
-_PATH_TOLERANCE = 5e-4
+_PATH_INTERVALS = 12
+_PATH_TOLERANCE = 5e-6
 
 
 @dataclass(frozen=True)

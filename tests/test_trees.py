@@ -115,6 +115,6 @@ def test_every_split_brings_the_minimum_drop_in_weighted_loss(rows, validation):
     data, root = as_pandas(rows), nodes.iloc[0]
     weights = np.where(data.label == 1, (data.label == 0).sum() / data.label.sum(), 1)
     is_right = np.stack(data.features)[:, int(root.feature_no)] > root.threshold
-    drops = [(weights[side] @ (data.label[side] - 0.5)) ** 2 / (weights[side].sum() / 2) for side in (is_right, ~is_right)]
-    assert root.gain == pytest.approx(sum(drops))
+    slopes, curvatures = np.bincount(is_right, weights * (data.label - 0.5)), np.bincount(is_right, weights / 4)
+    assert root.gain == pytest.approx(sum(slopes**2 / (curvatures + 1) / 2))
     assert boost_until_stalled(rows, validation, replace(settings, min_gain=root.gain + 1)).model.nodes.count() == 1

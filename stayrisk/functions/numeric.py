@@ -40,14 +40,9 @@ _TAIL_DENOMINATOR = (0.007784695709041462, 0.3224671290700398, 2.445134137142996
 _TAIL_PROBABILITY = 0.02425
 
 
-def log1p_count(value: Column) -> Column:
-    """``ln(1 + value)``; null for a negative value, which is not a count."""
-    return F.when(value >= 0, F.log1p(value))
-
-
 def boxcox1p(value: Column, exponent: float) -> Column:
     """``((1 + value)^exponent - 1) / exponent``, or ``ln(1 + value)`` at exponent 0; null for a negative value."""
-    logged = log1p_count(value)
+    logged = F.when(value >= 0, F.log1p(value))
     return F.expm1(logged * exponent) / exponent if exponent else logged
 
 

@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from typing import Literal
 
 import numpy as np
+import pyarrow as pa
 from numpy.polynomial import chebyshev
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -19,8 +20,10 @@ from stayrisk.functions.numeric import log_loss, sigmoid
 from stayrisk.functions.vectors import FEATURES, dot, to_mllib_vector
 from stayrisk.kernels.arrays import matrix_lists, sparse_product
 from stayrisk.models.training_set import WEIGHT, TrainingSet
+from stayrisk.operators.sampling import balanced_weight, class_counts
 from stayrisk.schema import KEY, LABEL
 from stayrisk.sources import files
+from stayrisk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -56,8 +59,8 @@ class LogisticModel:
     def objective(self, rows: DataFrame, weight: Column, c_value: float, penalty: Penalty) -> float:
         """The value that ``fit_logistic`` minimises."""
         size = np.abs(self.coefficients).sum() if penalty == "l1" else np.square(self.coefficients).sum() / 2
-        loss = rows.withColumn("_log_odds", self.log_odds()).agg(F.sum(weight * log_loss(F.col("_log_odds"), F.col(LABEL))))
-        return float(size) + c_value * loss.first()[0]
+        loss = F.sum(weight * log_loss(F.col("log_odds"), F.col(LABEL)))
+        return float(size) + c_value * rows.withColumn("log_odds", self.log_odds()).agg(loss).first()[0]
 
     def name_coefficients(self, names: DataFrame) -> DataFrame:
         """Replace the ``feature_no`` of a table of feature names by its ``coefficient``."""
@@ -90,7 +93,13 @@ def merge_equal_rows(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return patterns.withColumn("pattern", F.struct(*by, LABEL, FEATURES))
 
 
-def fit_logistic(training: TrainingSet, c_value: float = 1.0, penalty: Penalty = "l2") -> LogisticModel:
+def pattern_training_set(rows: DataFrame, width: int, balanced: bool) -> TrainingSet:
+    """A training set in which equal rows are merged into weights, and the classes weigh the same if ``balanced``."""
+    weight = F.col("n_copies") * balanced_weight(class_counts(rows)) if balanced else F.col("n_copies")
+    return sparse_training_set(materialize(merge_equal_rows(rows)), width, weight, key="pattern")
+
+
+def fit_logistic(training: TrainingSet, c_value: float, penalty: Penalty = "l2") -> LogisticModel:
     """Minimise the penalty plus ``c_value`` times the weighted sum of log losses; the intercept is free.
 
     The penalty is half the sum of the squared coefficients ('l2') or the sum of their absolute values ('l1').
@@ -152,6 +161,10 @@ def score_candidates(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFr
     """Each row once per model, with ``candidate_no`` and ``prob`` in place of its features, from one pass."""
     weights = np.array([model.coefficients for model in models])
     intercepts = np.array([model.intercept for model in models])
-    log_odds = F.arrow_udf(lambda features: matrix_lists(sparse_product(features, weights) + intercepts), "array<double>")
+
+    @F.arrow_udf("array<double>")
+    def log_odds(features: pa.Array) -> pa.Array:
+        return matrix_lists(sparse_product(features, weights) + intercepts)
+
     scored = rows.select(*rows.drop(FEATURES).columns, F.posexplode(log_odds(FEATURES)).alias("candidate_no", "prob"))
     return scored.withColumn("prob", sigmoid(F.col("prob")))

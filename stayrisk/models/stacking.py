@@ -1,6 +1,7 @@
 """A logistic model on the leaves of a tree ensemble (He et al., 2014)."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from stayrisk.functions.vectors import FEATURES, numbers_and_indicators
 from stayrisk.models.logistic import LogisticModel, fit_logistic, sparse_training_set
 from stayrisk.models.trees import TreeModel
-from stayrisk.operators.ensembles import Ensembles
 
 
 @dataclass(frozen=True)
@@ -21,16 +21,16 @@ class LeafEncoder:
     @classmethod
     def fit(cls, trees: TreeModel, rows: DataFrame) -> "LeafEncoder":
         """Give a slot to each leaf that one of the rows reaches."""
-        return cls(trees, Ensembles(trees.nodes).reached_leaves(rows))
+        return cls(trees, trees.ensemble.reached_leaves(rows))
 
-    @property
+    @cached_property
     def width(self) -> int:
         """The number of indicators."""
         return self.leaves.count()
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace dense ``features`` by the sparse indicators of the row's leaves."""
-        slotted = Ensembles(self.trees.nodes).leaf_slots(rows, self.leaves)
+        slotted = self.trees.ensemble.leaf_slots(rows, self.leaves)
         return slotted.withColumn(FEATURES, numbers_and_indicators([], F.col("slots"))).select(*rows.columns)
 
 

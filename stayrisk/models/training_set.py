@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ class TrainingSet:
     rows: DataFrame
     n_rows: int
     total_weight: float
+    width: int
 
     @classmethod
     def of(cls, rows: DataFrame, features: Column, weight: Column | None = None, key: str = KEY) -> "TrainingSet":
@@ -39,9 +39,5 @@ class TrainingSet:
             raise ValueError("Training needs both readmitted and other stays")
         n_parts = math.ceil(max(math.sqrt(n_rows / _ROWS_FOR_ONE_PARTITION), n_rows / _MOST_ROWS_PER_PARTITION))
         ordered = rows.repartition(n_parts, key).sortWithinPartitions(key)
-        return cls(checkpoint(ordered.select(features.alias(FEATURES), LABEL, weight.alias(WEIGHT))), n_rows, total_weight)
-
-    @cached_property
-    def width(self) -> int:
-        """The number of features."""
-        return len(self.rows.first()[FEATURES])
+        laid_out = checkpoint(ordered.select(features.alias(FEATURES), LABEL, weight.alias(WEIGHT)))
+        return cls(laid_out, n_rows, total_weight, width=len(laid_out.first()[FEATURES]))

@@ -6,7 +6,7 @@ candidate per fold and reads all the others off it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.ml import Model
@@ -67,9 +67,14 @@ class TreeModel:
 
     nodes: DataFrame
 
+    @cached_property
+    def ensemble(self) -> Ensembles:
+        """The operator that walks rows down these trees."""
+        return Ensembles(self.nodes)
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the probability ``prob`` of label 1."""
-        return Ensembles(self.nodes).probabilities(rows).drop("model_kind", "n_trees")
+        return self.ensemble.probabilities(rows).drop("model_kind", "n_trees")
 
     def importances(self, features: Sequence[str]) -> list[dict]:
         """Each feature's share of the impurity reduction, ranked from the most important."""

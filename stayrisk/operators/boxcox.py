@@ -111,8 +111,8 @@ def _correlations(
         .agg(correlation)
         .collect()
     )
-    reached = {(name, trial): value for name, trial, value in results}
-    return {name: np.array([reached[name, trial] or -np.inf for trial in grid.tolist()]) for name, grid in grids.items()}
+    reached = {(name, trial): -np.inf if value is None else value for name, trial, value in results}
+    return {name: np.array([reached[name, trial] for trial in grid.tolist()]) for name, grid in grids.items()}
 
 
 def _peak(exponents: np.ndarray, correlations: np.ndarray) -> tuple[float, float | None]:

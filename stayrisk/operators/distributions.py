@@ -1,14 +1,16 @@
-"""Histograms and density curves, computed from value frequencies so that the rows are read only once."""
+"""Moments, histograms and density curves, computed from value frequencies so that the rows are read only once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.functions.numeric import normal_density
+from stayrisk.functions.conditions import first_match
+from stayrisk.functions.numeric import boxcox1p, normal_density
 from stayrisk.operators.bounded import settle
 from stayrisk.operators.ordering import SLICE, quantile_position, running_totals, with_slices
 from stayrisk.operators.profiling import stack_columns
+from stayrisk.operators.scaling import Moments
 
 MAX_BINS = 50
 CURVE_POINTS = 100
@@ -30,23 +32,47 @@ def cumulative_frequencies(frequencies: DataFrame) -> DataFrame:
     return running_totals(with_slices(settle(frequencies), value), ["column_name"], value, ["n"]).drop(SLICE)
 
 
-def _spread(frequencies: DataFrame) -> DataFrame:
-    """Size, range, mean and population deviation of each column that varies."""
+def deskewed_frequencies(frequencies: DataFrame, exponents: Mapping[str, float]) -> DataFrame:
+    """The frequencies after ``boxcox1p`` has been applied to the columns that have an exponent."""
+    if not exponents:
+        return frequencies
+    name, value = F.col("column_name"), F.col("value")
+    transformed = first_match(((name == column, boxcox1p(value, power)) for column, power in exponents.items()), value)
+    return settle(frequencies.groupBy(name, transformed.alias("value")).agg(F.sum("n").alias("n")).dropna())
+
+
+def moments_of(frequencies: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
+    """What ``fit_moments`` gives for the rows behind the frequencies."""
+    figures = _shapes(frequencies).select("column_name", "n_values", "fit_mean", "fit_std", "skew")
+    found = {name: Moments(*moments) for name, *moments in figures.collect()}
+    return {name: found.get(name, Moments()) for name in columns}
+
+
+def _shapes(frequencies: DataFrame) -> DataFrame:
+    """One row per column: its size, range, mean, population deviation and skewness."""
     n, value = F.col("n"), F.col("value")
-    centres = frequencies.groupBy("column_name").agg((F.sum(n * value) / F.sum(n)).alias("fit_mean"))
-    return settle(
-        frequencies.join(F.broadcast(centres), "column_name")
+
+    def central_moment(order: int) -> Column:
+        return F.sum(n * (value - F.col("fit_mean")) ** order) / F.sum(n)
+
+    mean = F.when(F.count("*") == 1, F.min(value)).otherwise(F.sum(n * value) / F.sum(n))
+    return (
+        frequencies.join(F.broadcast(frequencies.groupBy("column_name").agg(mean.alias("fit_mean"))), "column_name")
         .groupBy("column_name", "fit_mean")
         .agg(
             F.sum(n).alias("n_values"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            F.sqrt(F.sum(n * (value - F.col("fit_mean")) ** 2) / F.sum(n)).alias("fit_std"),
+            F.sqrt(central_moment(2)).alias("fit_std"),
+            F.try_divide(central_moment(3), central_moment(2) ** 1.5).alias("skew"),
         )
-        .where(F.col("low") < F.col("high"))
     )
 
 
+def _varying_shapes(frequencies: DataFrame) -> DataFrame:
+    return _shapes(frequencies).where(F.col("low") < F.col("high"))
+
+
 def _standardized(value: Column) -> Column:
     return (value - F.col("fit_mean")) / F.col("fit_std")
 
@@ -73,7 +99,7 @@ def histograms(frequencies: DataFrame) -> DataFrame:
     low, span = F.col("low"), F.col("high") - F.col("low")
     by_rule = F.coalesce(F.ceil(F.try_divide(span * F.cbrt(n_values), 2 * F.col("iqr"))), F.floor(F.sqrt(n_values)))
     layout = settle(
-        _spread(frequencies)
+        _varying_shapes(frequencies)
         .join(_interquartile_ranges(frequencies), "column_name")
         .withColumn("n_bins", F.least(by_rule, F.lit(MAX_BINS)).cast("int"))
     )
@@ -104,7 +130,7 @@ def density_curves(frequencies: DataFrame) -> DataFrame:
     start = _standardized(F.col("low")) - _CURVE_MARGIN * bandwidth
     end = _standardized(F.col("high")) + _CURVE_MARGIN * bandwidth
     grid = (
-        _spread(frequencies)
+        _varying_shapes(frequencies)
         .withColumn("bandwidth", F.sqrt(n_values / (n_values - 1)) * n_values**-0.2)
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(CURVE_POINTS - 1))))
         .withColumn("z_point", start + (end - start) * F.col("point_no") / (CURVE_POINTS - 1))

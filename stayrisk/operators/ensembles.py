@@ -80,8 +80,9 @@ class Ensembles:
         total, kept = F.col("_total"), rows.drop(FEATURES).columns
         prob = F.when(variant["is_forest"], F.try_divide(total, variant["n_trees"])).otherwise(sigmoid(total))
         # The outer form keeps the optimizer from walking the trees a second time to test for an empty array.
-        exploded = summed.select(*kept, F.posexplode_outer("_sums").alias("_variant", "_total")).dropna(subset="_variant")
-        return exploded.select(*kept, *(variant[name].alias(name) for name in (*self.by, "n_trees")), prob.alias("prob"))
+        exploded = summed.select(*kept, F.posexplode_outer("_sums").alias("_variant", "_total"))
+        names = (variant[name].alias(name) for name in (*self.by, "n_trees"))
+        return exploded.dropna(subset="_variant").select(*kept, *names, prob.alias("prob"))
 
     def reached_leaves(self, rows: DataFrame) -> DataFrame:
         """The leaves that some row reaches, each with a ``slot_no`` from 0 within its model, by tree and node."""

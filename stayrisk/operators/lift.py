@@ -41,7 +41,8 @@ def _sizes() -> list[Column]:
 def _with_lift(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Lift is a bucket's rate over the plain mean of the rates of its group's non-empty buckets."""
     rated = buckets.withColumn("pct_readmitted", F.try_divide("readmitted", "amount"))
-    return rated.withColumn("lift", F.try_divide("pct_readmitted", F.avg("pct_readmitted").over(Window.partitionBy(*by))))
+    mean_rate = F.avg("pct_readmitted").over(Window.partitionBy(*by))
+    return rated.withColumn("lift", F.try_divide("pct_readmitted", mean_rate))
 
 
 def exact_lift(scored: DataFrame, by: Sequence[str], buckets: int = DECILES) -> DataFrame:

@@ -124,7 +124,8 @@ def order_statistics(
     holding = settle(
         sliced.groupBy(*cell)
         .count()
-        .withColumns({"first": sum_before("count", across_slices(by)), "n_values": sum_of_all("count", across_slices(by))})
+        .withColumn("first", sum_before("count", across_slices(by)))
+        .withColumn("n_values", sum_of_all("count", across_slices(by)))
         .where(F.exists(wanted, is_covered))
         .drop("count")
     )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,11 @@ from stayrisk.functions.numeric import boxcox1p
 from stayrisk.functions.vectors import FEATURES, numbers_and_indicators
 from stayrisk.operators.bounded import local_table, settle
 from stayrisk.operators.boxcox import fit_boxcox
-from stayrisk.operators.distributions import value_frequencies
+from stayrisk.operators.distributions import deskewed_frequencies, moments_of, value_frequencies
 from stayrisk.operators.encoding import Indicators, Vocabulary, indicator_name
 from stayrisk.operators.profiling import stack_columns
 from stayrisk.operators.scaling import Moments, fit_moments, skewed_columns
-from stayrisk.schema import CODES, DIAGNOSIS_GROUPS, DISCHARGE, LAB_RESULTS, MEASURES
+from stayrisk.schema import CODES, DIAGNOSES, DIAGNOSIS_GROUPS, DISCHARGE, LAB_RESULTS, MEASURES
 from stayrisk.sources import files
 from stayrisk.sources.scratch import write_and_read
 
@@ -79,6 +80,12 @@ class Recipe:
         """The categories whose levels are learnt."""
         return tuple(name for name in self.categories if name not in self.left_as_text) if self.encoding else ()
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The stay columns that the features are made from."""
+        sources = (DIAGNOSES if name == "diabetic" else [name.removesuffix("_group")] for name in self.features)
+        return tuple(dict.fromkeys(chain.from_iterable(sources)))
+
     def clean(self, stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns and the features after all steps that need no fitting."""
         return stays.select(*keep, *map(self._cleaned, self.features))
@@ -97,7 +104,7 @@ class Recipe:
         return name
 
     def fit(self, stays: DataFrame) -> "Preparation":
-        """Learn exponents, scales and levels. ``stays`` is read more than once, so pass a stored table."""
+        """Learn exponents, scales and levels. It takes one pass over the measures and one over the categories."""
         cleaned = self.clean(stays)
         (exponents, scales), vocabulary = together(
             stays.sparkSession,
@@ -107,19 +114,17 @@ class Recipe:
         return Preparation(self, exponents, scales, vocabulary)
 
     def _fit_measures(self, cleaned: DataFrame) -> tuple[dict[str, float], dict[str, Moments]]:
-        skewed = skewed_columns(fit_moments(cleaned, self.measures)) if self.deskew else []
+        if not self.deskew:
+            return {}, fit_moments(cleaned, self.measures) if self.standardize else {}
+        frequencies = value_frequencies(cleaned, self.measures)
+        skewed = skewed_columns(moments_of(frequencies, self.measures))
         exponents = dict.fromkeys(skewed, 0.0)
-        if skewed and self.deskew == "boxcox":
-            fits = fit_boxcox(value_frequencies(cleaned, skewed), skewed)
-            exponents = {name: fit.exponent for name, fit in fits.items()}
-        scales = fit_moments(_deskewed(cleaned, exponents), self.measures) if self.standardize else {}
+        if self.deskew == "boxcox":
+            exponents = {name: fit.exponent for name, fit in fit_boxcox(frequencies, skewed).items()}
+        scales = moments_of(deskewed_frequencies(frequencies, exponents), self.measures) if self.standardize else {}
         return exponents, scales
 
 
-def _deskewed(cleaned: DataFrame, exponents: dict[str, float]) -> DataFrame:
-    return cleaned.withColumns({name: boxcox1p(F.col(name), exponent) for name, exponent in exponents.items()})
-
-
 @dataclass(frozen=True)
 class Preparation:
     """A fitted recipe. Applying it is row by row, so new stays never affect each other.
@@ -147,8 +152,9 @@ class Preparation:
         rows = self.recipe.clean(stays, keep)
         if self.recipe.deskew:
             rows = rows.withColumns({name: F.col(name).cast("double") for name in self.recipe.measures})
+        deskewed = {name: boxcox1p(F.col(name), exponent) for name, exponent in self.exponents.items()}
         scaled = {name: scale.standardize(F.col(name)) for name, scale in self.scales.items()}
-        return _deskewed(rows, self.exponents).withColumns(scaled)
+        return rows.withColumns(deskewed).withColumns(scaled)
 
     def label_coded(self, stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Transformed measures beside label codes."""
@@ -159,10 +165,9 @@ class Preparation:
 
         Single precision keeps rounding noise in the fitted scales from moving a value across a split.
         """
-        measures = self.recipe.measures
-        values = (f"coalesce({name}, {_NULL_MEASURE if name in measures else _NULL_CODE})" for name in self.recipe.features)
-        features = f"CAST(array({', '.join(values)}) AS array<float>) AS {FEATURES}"
-        return self.label_coded(stays, keep).selectExpr(*keep, features)
+        stand_ins = dict.fromkeys(self.recipe.features, _NULL_CODE) | dict.fromkeys(self.recipe.measures, _NULL_MEASURE)
+        values = ", ".join(f"float(coalesce({name}, {stand_in}))" for name, stand_in in stand_ins.items())
+        return self.label_coded(stays, keep).selectExpr(*keep, f"array({values}) AS {FEATURES}")
 
     def sparse_features(self, stays: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The measures (null as 0) followed by the indicators as one sparse ``features`` row, for linear models."""

@@ -64,16 +64,20 @@ def random_subset(rows: DataFrame, size: Callable[[int], int], purpose: str, see
     raise ValueError(f"Cannot draw an exact subset, because {key} is not unique")
 
 
-def _share(fraction: float) -> Fraction:
-    """The decimal number that was written, so that 0.2 of 15 rows is exactly 3."""
+def _as_written(fraction: float) -> Fraction:
+    """The decimal number that was written, so that 0.07 of 100 rows is exactly 7."""
     return Fraction(str(fraction))
 
 
+def random_share(rows: DataFrame, share: float, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+    """A condition that holds for a uniformly chosen ``ceil(share * n)`` of the ``n`` rows, whatever their label."""
+    return random_subset(rows, lambda n: math.ceil(n * _as_written(share)), purpose, seed)
+
+
 def move_share(rows: DataFrame, source: str, target: str, share: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Move a uniformly chosen ``ceil(share * n)`` of the ``n`` rows of one set to another, whatever their label."""
+    """Move a ``random_share`` of one set to another."""
     in_source = F.col(SET_NAME) == source
-    chosen = random_subset(rows.where(in_source), lambda n: math.ceil(n * _share(share)), target, seed)
-    return _moved(rows, in_source & chosen, target)
+    return _moved(rows, in_source & random_share(rows.where(in_source), share, target, seed), target)
 
 
 def _moved(rows: DataFrame, condition: Column, target: str) -> DataFrame:
@@ -87,7 +91,7 @@ def split_off_test(rows: DataFrame, test_share: float = TEST_SHARE, seed: int =
 
 def undersampling(rows: DataFrame, ratio: float = 1, seed: int = DEFAULT_SEED) -> Column:
     """A condition that keeps all positives and ``floor(ratio * positives)`` negatives; too few is an error."""
-    wanted = math.floor(class_counts(rows).positives * _share(ratio))
+    wanted = math.floor(class_counts(rows).positives * _as_written(ratio))
     negatives = rows.where(F.col(LABEL) == 0)
     return (F.col(LABEL) == 1) | random_subset(negatives, lambda _: wanted, "undersampling", seed)
 
@@ -124,7 +128,8 @@ def with_oversampled_copies(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFr
 def expand_copies(rows: DataFrame, copies_per_run: int = 10_000) -> DataFrame:
     """One row per copy, each with a ``row_key`` of its own. Rows with very many copies are spread out first."""
     n_copies, first = F.col("n_copies"), F.col("_first")
-    runs = rows.where(n_copies > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), n_copies, F.lit(copies_per_run))))
+    run_starts = F.sequence(F.lit(1), n_copies, F.lit(copies_per_run))
+    runs = rows.where(n_copies > 0).withColumn("_first", F.explode(run_starts))
     spread = runs.where(n_copies <= copies_per_run).union(runs.where(n_copies > copies_per_run).repartition(KEY, first))
     copies = spread.withColumn("_copy", F.explode(F.sequence(first, F.least(first + copies_per_run - 1, n_copies))))
     return copies.select(F.concat_ws("#", KEY, "_copy").alias("row_key"), *rows.drop("n_copies").columns)

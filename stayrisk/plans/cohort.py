@@ -47,6 +47,11 @@ def readmission_by_diagnosis_group(
     return positive_rates(read_cohort(spark, data_dir), [group])
 
 
+def readmission_with_diabetes_apart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the same rates with diabetes as a group of its own, instead of counted among the digestive diseases."""
+    return readmission_by_diagnosis_group(spark, data_dir, diabetes_group="Diabetes")
+
+
 def readmission_by_coarse_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cohort's readmission rate in every coarse group, to show which groupings carry risk."""
     return rates_by_level(read_cohort(spark, data_dir).select(LABEL, *_coarse_groups()), list(COARSE_RECODES))

@@ -35,6 +35,11 @@ READMISSION_BY_DIAGNOSIS_GROUP_SQL = f"""
 SELECT {DIAGNOSIS_GROUPS["diag_1_group"]} AS diag_1_group, {_RATE} FROM {COHORT} GROUP BY 1
 """
 
+READMISSION_WITH_DIABETES_APART_SQL = f"""
+SELECT IF(diag_1 LIKE '%250%', 'Diabetes', {DIAGNOSIS_GROUPS["diag_1_group"]}) AS diag_1_group, {_RATE}
+FROM {COHORT} GROUP BY 1
+"""
+
 READMISSION_BY_COARSE_GROUP_SQL = f"""
 WITH recoded AS (SELECT label, {select_list(COARSE_GROUPS)} FROM {COHORT})
 SELECT column_name, cell AS level_text, {_RATE},

@@ -12,7 +12,7 @@ from stayrisk.concurrency import together
 from stayrisk.models.risk_model import Classifier, RiskModel, predict
 from stayrisk.operators import sampling
 from stayrisk.operators.preparation import Preparation, Recipe
-from stayrisk.operators.sampling import LINEAR, SET_NAME, TEST, TRAIN, TREES, VALIDATION
+from stayrisk.operators.sampling import LINEAR, SET_NAME, TEST, TRAIN, TREES, VALIDATION, VALIDATION_SHARE
 from stayrisk.plans.reports import MODEL_NAME, write_test_reports
 from stayrisk.schema import KEY, LABEL
 from stayrisk.sources.job_folder import JobFolder
@@ -43,7 +43,7 @@ class Experiment:
 
     def with_validation(self) -> "Experiment":
         """The same, with a twentieth of the 'train' set moved to 'validation'."""
-        return Experiment(self.preparation, sampling.move_share(self.rows, TRAIN, VALIDATION, sampling.VALIDATION_SHARE))
+        return Experiment(self.preparation, sampling.move_share(self.rows, TRAIN, VALIDATION, VALIDATION_SHARE))
 
     def model(self, classifier: Classifier) -> RiskModel:
         """A classifier trained on these rows, made ready for raw stays."""
@@ -58,14 +58,14 @@ class Experiment:
 
         The stored scores and the named test reports also cover any further classifiers, for comparison.
         """
-        name, main = next(iter(classifiers.items()))
+        main = next(iter(classifiers))
         scores, _ = together(
             out.spark,
             lambda: out.write("scores", named_scores({name: self.scores(one) for name, one in classifiers.items()})),
-            lambda: out.save("model", self.model(main)),
+            lambda: out.save("model", self.model(classifiers[main])),
         )
         write_test_reports(out, scores, *reports)
-        return scores.where(F.col(MODEL_NAME) == name).drop(MODEL_NAME)
+        return scores.where(F.col(MODEL_NAME) == main).drop(MODEL_NAME)
 
 
 def whole_cohort_experiment(recipe: Recipe, cohort: DataFrame) -> Experiment:
@@ -95,4 +95,5 @@ def reduced_experiment(cohort: DataFrame) -> Experiment:
 
 def named_scores(scores: Mapping[str, DataFrame]) -> DataFrame:
     """Several models' scores as one table with a leading ``model_name``."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(MODEL_NAME), "*") for name, rows in scores.items()))
+    named = (rows.select(F.lit(name).alias(MODEL_NAME), "*") for name, rows in scores.items())
+    return reduce(DataFrame.unionByName, named)

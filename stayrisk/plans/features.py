@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayrisk import recipes
 from stayrisk.concurrency import together
@@ -12,7 +11,7 @@ from stayrisk.operators.bounded import join_lookup
 from stayrisk.operators.preparation import Preparation, Recipe
 from stayrisk.operators.scaling import extreme_rows
 from stayrisk.operators.selection import newest_messages, select_cohort, selection_funnel
-from stayrisk.plans.inputs import read_cohort, read_stays, stored_cohort
+from stayrisk.plans.inputs import read_cohort, read_stays, stored_cohort_for
 from stayrisk.schema import IDS, KEY, LABEL, OUTCOME
 from stayrisk.sources.csv_exports import check_lines, quarantined_lines, read_export_lines, valid_stays
 from stayrisk.sources.job_folder import JobFolder
@@ -26,7 +25,7 @@ PREPARATION = "preparation"
 def _prepare(out: JobFolder, cohort: DataFrame, recipe: Recipe, ids: tuple[str, ...], target: str) -> DataFrame:
     """Fit a recipe on the cohort, and store it beside the table of ids, features and target that it gives."""
     if recipe.deskew or recipe.standardize or recipe.encoding:
-        cohort = materialize(cohort)
+        cohort = materialize(cohort.select(*ids, target, *recipe.inputs))
     preparation = recipe.fit(cohort)
     table = _target_last(preparation.transform(cohort, [*ids, target]), target)
     return together(out.spark, lambda: out.write(PREPARED, table), lambda: out.save(PREPARATION, preparation))[0]
@@ -65,7 +64,7 @@ def prepare_standard(
         lambda: out.write("quarantine", quarantined_lines(checked)),
     )
     recipe = recipes.standard_recipe(label_codes, dummies, deskew, standardize, diagnosis_groups)
-    prepared = _prepare(out, select_cohort(stays, tie_break=["raw_line"]).drop("raw_line"), recipe, IDS, LABEL)
+    prepared = _prepare(out, select_cohort(stays, tie_break=["raw_line"]), recipe, IDS, LABEL)
     _report_shapes(out, before=stays.drop("raw_line"), after=prepared)
     return prepared
 
@@ -82,7 +81,7 @@ def prepare_clean_cohort(spark: SparkSession, data_dir: str, output_dir: str | N
 def prepare_linear_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the linear models' features in long form: Box-Cox measures and every dummy that is 1."""
     out = JobFolder.open(spark, "prepare_linear_features", output_dir)
-    cohort = stored_cohort(spark, data_dir)
+    cohort = stored_cohort_for(spark, data_dir, recipes.LINEAR)
     preparation = recipes.LINEAR.fit(cohort)
     table = preparation.long_dummies(cohort, [KEY, LABEL]).select(KEY, "column_name", "feature", "feature_value", LABEL)
     prepared, *_ = together(
@@ -163,7 +162,7 @@ def label_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def dummy_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the dummies of the exploratory cohort, raw diagnosis codes included, and store each stay's slots."""
     recipe = replace(recipes.EXPLORATORY, features=recipes.EXPLORATORY.categories, encoding="dummies")
-    cohort = stored_cohort(spark, data_dir)
+    cohort = stored_cohort_for(spark, data_dir, recipe)
     indicators = recipe.fit(cohort).indicators
     tables = JobFolder.open(spark, "dummy_columns", output_dir).write_all(
         slots=lambda: indicators.slots, dummies=lambda: indicators.encode(recipe.clean(cohort, [KEY]))
@@ -178,7 +177,7 @@ def _new_stays(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the tree preparation on the cohort, then load it to prepare the feed's stays without refitting."""
     out = JobFolder.open(spark, "prepare_new_stays", output_dir)
-    saved = out.save(PREPARATION, recipes.TREE.fit(stored_cohort(spark, data_dir)))
+    saved = out.save(PREPARATION, recipes.TREE.fit(read_cohort(spark, data_dir)))
     return Preparation.load(spark, saved).transform(_new_stays(spark, data_dir), [KEY])
 
 

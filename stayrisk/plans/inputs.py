@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrisk.functions.recodes import readmission_label
 from stayrisk.operators.confusion import is_usable_score
+from stayrisk.operators.preparation import Recipe
 from stayrisk.operators.selection import select_cohort
-from stayrisk.schema import LABEL
+from stayrisk.schema import KEY, LABEL
 from stayrisk.sources.scratch import materialize
 from stayrisk.sources.tables import read_table
 
@@ -25,6 +26,11 @@ def stored_cohort(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return materialize(read_cohort(spark, data_dir).select(*columns or "*"))
 
 
+def stored_cohort_for(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:
+    """``stored_cohort`` with only the key, the label and the columns that a recipe reads."""
+    return stored_cohort(spark, data_dir, KEY, LABEL, *recipe.inputs)
+
+
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered score, with the ``label`` of its outcome."""
     return read_table(spark, data_dir, "risk_scores").withColumn(LABEL, readmission_label())

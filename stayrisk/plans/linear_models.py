@@ -3,30 +3,32 @@
 from itertools import chain
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk import recipes
-from stayrisk.concurrency import map_together, together
+from stayrisk.concurrency import map_together
 from stayrisk.functions.vectors import FEATURES
-from stayrisk.models.grid_search import pattern_training_set
-from stayrisk.models.logistic import LogisticModel, Penalty, fit_logistic, sparse_training_set
+from stayrisk.models.logistic import LogisticModel, Penalty, fit_logistic, pattern_training_set, sparse_training_set
+from stayrisk.models.training_set import TrainingSet
 from stayrisk.models.validation import FOLD, Folds
 from stayrisk.operators import sampling
 from stayrisk.operators.bounded import local_table
 from stayrisk.operators.confusion import confusion_counts
+from stayrisk.operators.preparation import Recipe
 from stayrisk.operators.sampling import LINEAR, TRAIN, TREES
 from stayrisk.operators.smote import synthetic_positives, with_synthetic_rows
 from stayrisk.plans.experiment import Experiment, linear_experiment, reduced_experiment, whole_cohort_experiment
-from stayrisk.plans.inputs import stored_cohort
-from stayrisk.plans.reports import report_classes
+from stayrisk.plans.inputs import stored_cohort_for
+from stayrisk.plans.stored_models import score_feed
 from stayrisk.schema import KEY, LABEL
 from stayrisk.sources.job_folder import JobFolder
 from stayrisk.sources.scratch import materialize
 
 OVERSAMPLE, SMOTE = RESAMPLINGS = ("oversample", "smote")
 
-# The weight of the log loss against the penalty: in the five-feature model, and in the weakly penalised fits.
+# The weight of the log loss against the penalty: by default, in the five-feature model, and for a weak penalty.
+DEFAULT_C = 1.0
 REDUCED_C = 0.1
 WEAK_PENALTY_C = 10.0
 
@@ -34,20 +36,32 @@ FOLDS_PER_PENALTY = {"l2": 5, "l1": 9}
 EXTREME_COEFFICIENTS = 5
 DECODED_COEFFICIENTS = 20
 
+_TEST_REPORTS = ("auc", "classification_report", "lift_table")
+_COEFFICIENT_SCHEMA = "coef_rank int, feature string, coefficient double"
 _FOLD_SCHEMA = (
     "resampling string, penalty string, fold_no int, n_held_out bigint, positives bigint, tp bigint, tn bigint, "
     "accuracy double, mean_accuracy double"
 )
 
 
+def _whole_cohort(spark: SparkSession, data_dir: str, recipe: Recipe) -> Experiment:
+    return whole_cohort_experiment(recipe, stored_cohort_for(spark, data_dir, recipe))
+
+
+def _class_weight(experiment: Experiment) -> Column:
+    return sampling.balanced_weight(sampling.class_counts(experiment.rows))
+
+
 def _fit_class_balanced(experiment: Experiment, c_value: float, penalty: Penalty) -> LogisticModel:
-    weight = sampling.balanced_weight(sampling.class_counts(experiment.rows))
-    return fit_logistic(sparse_training_set(experiment.rows, experiment.preparation.width, weight), c_value, penalty)
+    training = sparse_training_set(experiment.rows, experiment.preparation.width, _class_weight(experiment))
+    return fit_logistic(training, c_value, penalty)
 
 
-def logistic_l2_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c_value: float = 1.0) -> DataFrame:
+def logistic_l2_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c_value: float = DEFAULT_C
+) -> DataFrame:
     """Fit and save a class-balanced, L2-penalised logistic model on the whole cohort, and give each stay's risk."""
-    experiment = whole_cohort_experiment(recipes.LINEAR, stored_cohort(spark, data_dir))
+    experiment = _whole_cohort(spark, data_dir, recipes.LINEAR)
     fitted = _fit_class_balanced(experiment, c_value, "l2")
     JobFolder.open(spark, "logistic_l2_fit", output_dir).save("model", experiment.model(fitted))
     return experiment.scores(fitted).select(KEY, LABEL, "prob")
@@ -57,14 +71,13 @@ def logistic_l1_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, c_value: float = WEAK_PENALTY_C
 ) -> DataFrame:
     """Fit and save a class-balanced, L1-penalised logistic model on the whole cohort, and list its coefficients."""
-    experiment = whole_cohort_experiment(recipes.LINEAR, stored_cohort(spark, data_dir))
+    experiment = _whole_cohort(spark, data_dir, recipes.LINEAR)
     fitted = _fit_class_balanced(experiment, c_value, "l1")
     JobFolder.open(spark, "logistic_l1_fit", output_dir).save("model", experiment.model(fitted))
-    coefficients = fitted.name_coefficients(experiment.preparation.feature_names())
+    named = fitted.name_coefficients(experiment.preparation.feature_names())
     intercept = {"column_name": "intercept", "feature": "intercept", "coefficient": fitted.intercept}
-    weight = sampling.balanced_weight(sampling.class_counts(experiment.rows))
-    objective = fitted.objective(experiment.rows, weight, c_value, "l1")
-    return coefficients.union(local_table(spark, [intercept], coefficients.schema)).withColumn("objective", F.lit(objective))
+    objective = fitted.objective(experiment.rows, _class_weight(experiment), c_value, "l1")
+    return named.union(local_table(spark, [intercept], named.schema)).withColumn("objective", F.lit(objective))
 
 
 def _leading_coefficients(experiment: Experiment, fitted: LogisticModel, count: int, sign: int) -> list[dict]:
@@ -80,13 +93,13 @@ def extreme_coefficients(experiment: Experiment, fitted: LogisticModel) -> DataF
         for side, sign in (("largest", 1), ("smallest", -1))
         for line in _leading_coefficients(experiment, fitted, EXTREME_COEFFICIENTS, sign)
     ]
-    return local_table(experiment.rows.sparkSession, lines, "side string, coef_rank int, feature string, coefficient double")
+    return local_table(experiment.rows.sparkSession, lines, f"side string, {_COEFFICIENT_SCHEMA}")
 
 
 def top_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five features that raise and the five that lower the risk most in the model of ``logistic_l2_fit``."""
-    experiment = whole_cohort_experiment(recipes.LINEAR, stored_cohort(spark, data_dir))
-    return extreme_coefficients(experiment, _fit_class_balanced(experiment, 1.0, "l2"))
+    experiment = _whole_cohort(spark, data_dir, recipes.LINEAR)
+    return extreme_coefficients(experiment, _fit_class_balanced(experiment, DEFAULT_C, "l2"))
 
 
 def fit_reduced(experiment: Experiment, c_value: float = REDUCED_C) -> LogisticModel:
@@ -97,51 +110,59 @@ def fit_reduced(experiment: Experiment, c_value: float = REDUCED_C) -> LogisticM
 
 def decode_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the twenty feature levels with the largest coefficients in the five-feature model of the whole cohort."""
-    experiment = whole_cohort_experiment(recipes.REDUCED, stored_cohort(spark, data_dir))
+    experiment = _whole_cohort(spark, data_dir, recipes.REDUCED)
     lines = _leading_coefficients(experiment, fit_reduced(experiment), DECODED_COEFFICIENTS, sign=1)
-    return local_table(spark, lines, "coef_rank int, feature string, coefficient double")
+    return local_table(spark, lines, _COEFFICIENT_SCHEMA)
+
+
+def score_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refit the five-feature model on the whole cohort, and store the risk that it gives each stay in the feed."""
+    out = JobFolder.open(spark, "score_new_stays", output_dir)
+    experiment = _whole_cohort(spark, data_dir, recipes.REDUCED)
+    return score_feed(spark, data_dir, out.save("model", experiment.model(fit_reduced(experiment))), out.path)
 
 
 def reduced_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a small, explainable logistic model on five one-hot features of undersampled stays, and score the cohort."""
+    """Train a small, explainable logistic model on five one-hot features, and score the cohort."""
     out = JobFolder.open(spark, "reduced_logistic", output_dir)
-    experiment = reduced_experiment(stored_cohort(spark, data_dir))
-    return experiment.publish(out, {"reduced_logistic": fit_reduced(experiment)}, "auc", "classification_report", "lift_table")
+    experiment = reduced_experiment(stored_cohort_for(spark, data_dir, recipes.REDUCED))
+    return experiment.publish(out, {"reduced_logistic": fit_reduced(experiment)}, *_TEST_REPORTS)
 
 
-def balance(rows: DataFrame, resampling: str) -> DataFrame:
-    """Training rows with as many positives as negatives, as a stored table with a ``row_key``."""
+def _balance(rows: DataFrame, width: int, resampling: str) -> tuple[DataFrame, TrainingSet]:
+    """Rows whose ``n_copies`` add up alike in both classes, and the training set in which copies act as weights."""
     if resampling == SMOTE:
-        return materialize(with_synthetic_rows(rows, synthetic_positives(rows)))
-    return materialize(sampling.expand_copies(sampling.with_oversampled_copies(rows.select(KEY, LABEL, FEATURES))))
+        balanced, key = with_synthetic_rows(rows, synthetic_positives(rows)).withColumn("n_copies", F.lit(1)), "row_key"
+    else:
+        balanced, key = sampling.with_oversampled_copies(rows.select(KEY, LABEL, FEATURES)), KEY
+    balanced = materialize(balanced)
+    return balanced, sparse_training_set(balanced, width, F.col("n_copies"), key)
 
 
 def fit_resampled(experiment: Experiment, resampling: str, out: JobFolder) -> LogisticModel:
     """The L2 model on the balanced training stays, whose class counts and accuracy are reported."""
-    balanced = balance(experiment.subset(TRAIN), resampling)
-    fitted = fit_logistic(sparse_training_set(balanced, experiment.preparation.width, key="row_key"))
-    together(
-        out.spark,
-        lambda: report_classes(out, after=balanced),
-        lambda: out.report("balanced_confusion", confusion_counts(fitted.score(balanced), []).first().asDict()),
-    )
+    balanced, training = _balance(experiment.subset(TRAIN), experiment.preparation.width, resampling)
+    fitted = fit_logistic(training, DEFAULT_C)
+    cells = confusion_counts(sampling.expand_copies(fitted.score(balanced)), []).first()
+    out.report("class_counts", {"after": {"negatives": cells.tn + cells.fp, "positives": cells.tp + cells.fn}})
+    out.report("balanced_confusion", cells.asDict())
     return fitted
 
 
 def logistic_oversampled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a logistic model on randomly oversampled training stays, and score the cohort."""
     out = JobFolder.open(spark, "logistic_oversampled", output_dir)
-    experiment = linear_experiment(stored_cohort(spark, data_dir))
+    experiment = linear_experiment(stored_cohort_for(spark, data_dir, recipes.LINEAR))
     return experiment.publish(out, {"logistic_oversampled": fit_resampled(experiment, OVERSAMPLE, out)})
 
 
 def logistic_smote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a logistic model on training stays balanced with synthetic positives, and score the cohort."""
     out = JobFolder.open(spark, "logistic_smote", output_dir)
-    experiment = linear_experiment(stored_cohort(spark, data_dir))
+    experiment = linear_experiment(stored_cohort_for(spark, data_dir, recipes.LINEAR))
     fitted = fit_resampled(experiment, SMOTE, out)
     out.write("top_coefficients", extreme_coefficients(experiment, fitted))
-    return experiment.publish(out, {"logistic_smote": fitted}, "auc", "classification_report", "lift_table")
+    return experiment.publish(out, {"logistic_smote": fitted}, *_TEST_REPORTS)
 
 
 def cross_validated_accuracy(cohort: DataFrame, progress: JobFolder) -> DataFrame:
@@ -154,21 +175,21 @@ def cross_validated_accuracy(cohort: DataFrame, progress: JobFolder) -> DataFram
             lambda fold: progress.report_once(f"{penalty}_fold_{fold}", lambda: _validate_fold(folds, fold, penalty))
         )
         return [
-            {**line, "mean_accuracy": fmean(other["accuracy"] for other in lines)}
-            for lines in zip(*per_fold)
-            for line in lines
+            {**line, "mean_accuracy": fmean(other["accuracy"] for other in one_resampling)}
+            for one_resampling in zip(*per_fold)
+            for line in one_resampling
         ]
 
     return local_table(spark, chain.from_iterable(map_together(spark, validate, FOLDS_PER_PENALTY)), _FOLD_SCHEMA)
 
 
 def _validate_fold(folds: Folds, fold: int, penalty: Penalty) -> list[dict]:
-    """One line per resampling. Features and resampling see only the other folds, so no copy of a held-out stay trains."""
+    """One line per resampling. Features and resampling see only the other folds, so no held-out stay leaks in."""
     preparation = recipes.LINEAR.fit(folds.training(fold))
     prepared = Folds(materialize(preparation.sparse_features(folds.rows, [KEY, LABEL, FOLD])), folds.count)
 
     def line(resampling: str) -> dict:
-        training = sparse_training_set(balance(prepared.training(fold), resampling), preparation.width, key="row_key")
+        _, training = _balance(prepared.training(fold), preparation.width, resampling)
         scored = fit_logistic(training, WEAK_PENALTY_C, penalty).score(prepared.held_out(fold))
         cells = confusion_counts(scored, []).first()
         sizes = {"n_held_out": cells.tn + cells.fp + cells.fn + cells.tp, "positives": cells.tp + cells.fn}
@@ -179,6 +200,6 @@ def _validate_fold(folds: Folds, fold: int, penalty: Penalty) -> list[dict]:
 
 def cross_validate_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate L2 and L1 logistic models under both kinds of oversampling, resampling inside each fold."""
-    cohort = stored_cohort(spark, data_dir)
+    cohort = stored_cohort_for(spark, data_dir, recipes.LINEAR)
     out = JobFolder.open(spark, "cross_validate_logistic", output_dir).bound_to(cohort)
     return out.write("folds", cross_validated_accuracy(cohort, out.child("progress")))

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrisk.functions.numeric import boxcox1p, log1p_count
-from stayrisk.operators.bounded import local_table
-from stayrisk.operators.boxcox import BoxCoxFit, fit_boxcox
-from stayrisk.operators.distributions import density_curves, histograms, value_frequencies
-from stayrisk.operators.scaling import Moments, extreme_rows, fit_moments, skewed_columns
+from stayrisk.concurrency import together
+from stayrisk.operators.bounded import local_table, settle
+from stayrisk.operators.boxcox import fit_boxcox
+from stayrisk.operators.distributions import (
+    density_curves,
+    deskewed_frequencies,
+    histograms,
+    moments_of,
+    value_frequencies,
+)
+from stayrisk.operators.scaling import extreme_rows, fit_moments, skewed_columns
 from stayrisk.plans.inputs import read_cohort, stored_cohort
 from stayrisk.schema import IDS, MEASURES
 from stayrisk.sources.job_folder import JobFolder
@@ -25,7 +31,8 @@ def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         {"column_name": name, **moments[name]._asdict(), "is_skewed": moments[name].is_skewed, "skew_rank": rank}
         for rank, name in enumerate(ranked, start=1)
     ]
-    return local_table(spark, lines, "column_name string, n_values bigint, skew double, is_skewed boolean, skew_rank int")
+    schema = "column_name string, n_values bigint, skew double, is_skewed boolean, skew_rank int"
+    return local_table(spark, lines, schema)
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +51,13 @@ def measure_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_curves(value_frequencies(read_cohort(spark, data_dir), CHARTED))
 
 
-def _fit_skewed(cohort: DataFrame) -> tuple[dict[str, Moments], dict[str, BoxCoxFit]]:
-    moments = fit_moments(cohort, MEASURES)
-    return moments, fit_boxcox(value_frequencies(cohort, MEASURES), skewed_columns(moments))
-
-
 def boxcox_lambdas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store, for each skewed measure, the Box-Cox exponent that brings it closest to normal."""
-    moments, fits = _fit_skewed(stored_cohort(spark, data_dir, *MEASURES))
+    frequencies = value_frequencies(read_cohort(spark, data_dir), MEASURES)
+    moments = moments_of(frequencies, MEASURES)
     lines = [
         {"column_name": name, "skew": moments[name].skew, "boxcox_lambda": fit.exponent, **fit._asdict()}
-        for name, fit in fits.items()
+        for name, fit in fit_boxcox(frequencies, skewed_columns(moments)).items()
     ]
     schema = "column_name string, n_values bigint, skew double, boxcox_lambda double, correlation double"
     return JobFolder.open(spark, "boxcox_lambdas", output_dir).write("exponents", local_table(spark, lines, schema))
@@ -62,23 +65,19 @@ def boxcox_lambdas(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def deskew_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show the skew that each skewed measure keeps after a logarithm and after Box-Cox, and store the new shapes."""
-    cohort = stored_cohort(spark, data_dir, *MEASURES)
-    moments, fits = _fit_skewed(cohort)
-    logged = {f"log_{name}": log1p_count(F.col(name)) for name in fits}
-    transformed = cohort.withColumns({**logged, **{name: boxcox1p(F.col(name), fit.exponent) for name, fit in fits.items()}})
-    after = fit_moments(transformed, [*logged, *fits])
-
-    frequencies = value_frequencies(transformed, CHARTED_AFTER_BOXCOX)
-    JobFolder.open(spark, "deskew_comparison", output_dir).write_all(
-        histograms=lambda: histograms(frequencies), density_curves=lambda: density_curves(frequencies)
+    frequencies = value_frequencies(read_cohort(spark, data_dir), MEASURES)
+    raw = moments_of(frequencies, MEASURES)
+    skewed = skewed_columns(raw)
+    exponents = {name: fit.exponent for name, fit in fit_boxcox(frequencies, skewed).items()}
+    transformed = deskewed_frequencies(frequencies, exponents)
+    charted = settle(transformed.where(F.col("column_name").isin(*CHARTED_AFTER_BOXCOX)))
+    out = JobFolder.open(spark, "deskew_comparison", output_dir)
+    logged, powered, _ = together(
+        spark,
+        lambda: moments_of(deskewed_frequencies(frequencies, dict.fromkeys(skewed, 0.0)), skewed),
+        lambda: moments_of(transformed, skewed),
+        lambda: out.write_all(histograms=lambda: histograms(charted), density_curves=lambda: density_curves(charted)),
     )
-    lines = [
-        {
-            "column_name": name,
-            "skew_raw": moments[name].skew,
-            "skew_log": after[f"log_{name}"].skew,
-            "skew_boxcox": after[name].skew,
-        }
-        for name in fits
-    ]
+    stages = {"skew_raw": raw, "skew_log": logged, "skew_boxcox": powered}
+    lines = [{"column_name": name, **{stage: stages[stage][name].skew for stage in stages}} for name in skewed]
     return local_table(spark, lines, "column_name string, skew_raw double, skew_log double, skew_boxcox double")

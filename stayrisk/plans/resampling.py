@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk import recipes
-from stayrisk.concurrency import together
 from stayrisk.functions.draws import DEFAULT_SEED
 from stayrisk.functions.vectors import FEATURES, array_sum
 from stayrisk.operators import sampling
 from stayrisk.operators.neighbours import DEFAULT_RECALL, nearest_neighbours
 from stayrisk.operators.sampling import SET_NAME, TEST, TRAIN
 from stayrisk.operators.smote import synthetic_positives, with_synthetic_rows
-from stayrisk.plans.inputs import stored_cohort
+from stayrisk.plans.inputs import read_cohort, stored_cohort, stored_cohort_for
 from stayrisk.plans.reports import report_classes, report_sets
 from stayrisk.schema import KEY, LABEL
 from stayrisk.sources.job_folder import JobFolder
@@ -26,15 +25,12 @@ def train_test_split(
     test_share: float = sampling.TEST_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Split the cohort at random, repeatably and with exact sizes, and store the training and the test stays."""
+    """Split the cohort at random, repeatably and with exact sizes, and store it partitioned by set."""
     out = JobFolder.open(spark, "train_test_split", output_dir)
-    assigned = sampling.split_off_test(stored_cohort(spark, data_dir), test_share, seed)
-    together(
-        spark,
-        lambda: out.write(TRAIN, assigned.where(F.col(SET_NAME) == TRAIN)),
-        lambda: out.write(TEST, assigned.where(F.col(SET_NAME) == TEST)),
-        lambda: report_sets(out, assigned),
-    )
+    is_test = sampling.random_share(stored_cohort(spark, data_dir, KEY), test_share, TEST, seed)
+    cohort = read_cohort(spark, data_dir).withColumn(SET_NAME, F.when(is_test, TEST).otherwise(TRAIN))
+    assigned = out.write("stays", cohort, partition_by=SET_NAME)
+    report_sets(out, assigned)
     return assigned.select(KEY, LABEL, SET_NAME)
 
 
@@ -58,16 +54,16 @@ def undersample_majority(
 ) -> DataFrame:
     """Store all readmitted stays with ``ratio`` times as many others, and return whether each stay was kept."""
     out = JobFolder.open(spark, "undersample_majority", output_dir)
-    cohort = stored_cohort(spark, data_dir)
-    is_kept = sampling.undersampling(cohort, ratio, seed)
-    report_classes(out, before=cohort, after=out.write("balanced", cohort.where(is_kept)))
-    return cohort.select(KEY, LABEL, is_kept.alias("is_kept"))
+    labels = stored_cohort(spark, data_dir, KEY, LABEL)
+    is_kept = sampling.undersampling(labels, ratio, seed)
+    report_classes(out, before=labels, after=out.write("balanced", read_cohort(spark, data_dir).where(is_kept)))
+    return labels.withColumn("is_kept", is_kept)
 
 
 def stacking_partition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Hold out test stays, balance the rest and halve it, so that the two layers of a stack learn from different stays."""
+    """Hold out test stays, balance the rest and halve it, so that a stack's two layers learn from different stays."""
     assigned = sampling.stacking_sets(stored_cohort(spark, data_dir, KEY, LABEL), seed)
     report_sets(JobFolder.open(spark, "stacking_partition", output_dir), assigned)
     return assigned
@@ -83,7 +79,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readmitted_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    cohort = stored_cohort(spark, data_dir)
+    cohort = stored_cohort_for(spark, data_dir, recipes.LINEAR)
     return materialize(recipes.LINEAR.fit(cohort).sparse_features(cohort.where(F.col(LABEL) == 1), [KEY]))
 
 
@@ -102,11 +98,13 @@ def smote_rows(
 ) -> DataFrame:
     """Store a cohort balanced with synthetic readmitted stays, and return how each of those came about."""
     out = JobFolder.open(spark, "smote_rows", output_dir)
-    cohort = stored_cohort(spark, data_dir)
+    cohort = stored_cohort_for(spark, data_dir, recipes.LINEAR)
     preparation = recipes.LINEAR.fit(cohort)
     real = materialize(preparation.sparse_features(cohort, [KEY, LABEL]))
     synthetic = materialize(synthetic_positives(real, seed=seed))
-    tables = out.write_all(balanced=lambda: with_synthetic_rows(real, synthetic), feature_names=preparation.feature_names)
+    tables = out.write_all(
+        balanced=lambda: with_synthetic_rows(real, synthetic), feature_names=preparation.feature_names
+    )
     report_classes(out, after=tables["balanced"])
 
     values, measures = F.col(FEATURES)["values"], preparation.recipe.measures

@@ -1,14 +1,16 @@
-"""Applying the delivered logistic models and tree ensembles."""
+"""Applying finished models: delivered logistic models and tree ensembles, and models saved by the training jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.functions.numeric import predicted_class
 from stayrisk.functions.vectors import FEATURES
+from stayrisk.models.risk_model import RiskModel
 from stayrisk.operators.ensembles import Ensembles, number_features
 from stayrisk.operators.linear_terms import LinearTerms
+from stayrisk.operators.selection import newest_messages
 from stayrisk.plans.inputs import read_stays, stored_cohort
-from stayrisk.schema import CODES, KEY, MEASURES
+from stayrisk.schema import CODES, IDS, KEY, MEASURES
 from stayrisk.sources.job_folder import JobFolder
 from stayrisk.sources.tables import read_table
 
@@ -16,6 +18,13 @@ from stayrisk.sources.tables import read_table
 TREE_FEATURES = MEASURES + CODES
 
 
+def score_feed(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the risk of each stay in the feed, from its newest message, under a model that a training job saved."""
+    stays = newest_messages(read_table(spark, data_dir, "encounter_feed"))
+    scores = RiskModel.load(spark, model_dir).score(stays, IDS)
+    return JobFolder.open(spark, "score_feed", output_dir).write("scores", scores)
+
+
 def score_with_linear_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every stay's readmission probability and predicted class under each delivered logistic model."""
     models = LinearTerms.from_table(read_table(spark, data_dir, "linear_terms"))

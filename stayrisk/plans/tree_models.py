@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from stayrisk.concurrency import together
 from stayrisk.models.early_stopping import StoppedBoosting, StoppingSettings, boost_until_stalled
 from stayrisk.models.stacking import LeafEncoder, LeafStack
-from stayrisk.models.trees import BoostingSettings, ForestSettings, TreeModel, dense_training_set, fit_boosting, fit_forest
+from stayrisk.models.trees import (
+    BoostingSettings,
+    ForestSettings,
+    TreeModel,
+    dense_training_set,
+    fit_boosting,
+    fit_forest,
+)
 from stayrisk.operators.bounded import local_table
 from stayrisk.operators.sampling import LINEAR, TRAIN, TREES, VALIDATION
 from stayrisk.plans.experiment import Experiment, stacking_experiment, tuning_experiment

@@ -49,7 +49,7 @@ class JobFolder:
 
     def bound_to(self, rows: DataFrame, *settings: Any) -> "JobFolder":
         """The same folder, but blind to outputs made from other rows or settings, so a restart reuses no stale work."""
-        content = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first()
+        content = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
         return replace(self, inputs=hashlib.sha256(repr((self.inputs, *content, settings)).encode()).hexdigest())
 
     def latest(self, name: str) -> str | None:
@@ -71,10 +71,10 @@ class JobFolder:
         yield path
         files.write_json(self.spark, f"{path}/{_MARKER}", {"inputs": self.inputs})
 
-    def write(self, name: str, table: DataFrame) -> DataFrame:
+    def write(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish a Parquet table and return it as stored."""
         with self.publish(name) as path:
-            return write_and_read(table, path)
+            return write_and_read(table, path, partition_by)
 
     def write_all(self, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and publish independent tables side by side."""

@@ -38,9 +38,9 @@ def scratch_path(spark: SparkSession) -> str:
         return f"{_scratch_folders[owner]}/{uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored. An in-memory table becomes a single file."""
-    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(path)
+    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

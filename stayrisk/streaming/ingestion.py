@@ -34,4 +34,5 @@ class ExportLoader(StreamingJob):
     def tally(self) -> DataFrame:
         """Per export, how many lines were valid, quarantined and skipped so far."""
         tallies = self._tallies.read()
-        return tallies.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in tallies.drop("file_name").columns))
+        totals = (F.sum(name).alias(name) for name in tallies.drop("file_name").columns)
+        return tallies.groupBy("file_name").agg(*totals)

@@ -54,8 +54,9 @@ class ModelMonitor(StreamingJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         is_flagged = F.when(is_usable_score(), F.col(PROB) > DECISION_THRESHOLD)
-        days = stream.withColumns({LABEL: readmission_label(), "scored_day": utc_day("scored_at")}).groupBy(*self._GROUP)
-        return with_accuracy(days.agg(F.count_if(~is_usable_score()).alias("n_failed"), *confusion_cells(is_flagged)))
+        n_failed = F.count_if(~is_usable_score()).alias("n_failed")
+        dated = stream.withColumns({LABEL: readmission_label(), "scored_day": utc_day("scored_at")})
+        return with_accuracy(dated.groupBy(*self._GROUP).agg(n_failed, *confusion_cells(is_flagged)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._days.upsert(batch, batch_id)

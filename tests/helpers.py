@@ -51,7 +51,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    actual, expected = (table.sort_by([(name, "ascending") for name in exact + inexact]) for table in (actual, expected))
+    order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     assert actual.select(exact).to_pylist() == expected.select(exact).to_pylist()
     pd.testing.assert_frame_equal(
         actual.select(inexact).to_pandas(), expected.select(inexact).to_pandas(), rtol=1e-9, atol=1e-11

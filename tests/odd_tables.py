@@ -140,7 +140,8 @@ def _terms() -> list[dict]:
         ("narrow", "patient_nbr", str(_UNIDENTIFIED), 800.0),
         ("narrow", "gender", " Male", -900.0),
     ]
-    return [dict(zip(("model_name", "feature", "level_text", "coefficient"), t), term_id=n) for n, t in enumerate(terms)]
+    names = ("model_name", "feature", "level_text", "coefficient")
+    return [dict(zip(names, term), term_id=n) for n, term in enumerate(terms)]
 
 
 def _nodes(rng: random.Random) -> list[dict]:
@@ -159,7 +160,8 @@ def _nodes(rng: random.Random) -> list[dict]:
     nodes += [("deep", "boosted", 0, 2**level, "number_inpatient", 1.0) for level in range(40)]
     names = ("model_name", "model_kind", "tree_no", "node_no", "feature", "threshold")
     return [
-        dict(zip(names, node), node_id=n, leaf_value=None if n % 5 == 0 else rng.random()) for n, node in enumerate(nodes)
+        dict(zip(names, node), node_id=n, leaf_value=None if n % 5 == 0 else rng.random())
+        for n, node in enumerate(nodes)
     ]
 
 

@@ -14,8 +14,8 @@ from tests.helpers import SPARSE
 
 
 def evaluate(spark, expression, column: str, values: list) -> list:
-    name = column.split()[0]
-    return [row[0] for row in local_table(spark, [{name: value} for value in values], column).select(expression).collect()]
+    rows = local_table(spark, [{column.split()[0]: value} for value in values], column)
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 @pytest.mark.parametrize(
@@ -65,8 +65,8 @@ def test_coarse_recodes(spark, recode, column, expected):
 def test_utc_day_ignores_the_session_time_zone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    instants = session.range(-1, 1).select(F.timestamp_micros("id").alias("at"))
-    assert [row[0] for row in instants.select(recodes.utc_day("at")).collect()] == [date(1969, 12, 31), date(1970, 1, 1)]
+    days = session.range(-1, 1).select(F.timestamp_micros("id").alias("at")).select(recodes.utc_day("at"))
+    assert [row[0] for row in days.collect()] == [date(1969, 12, 31), date(1970, 1, 1)]
 
 
 def test_normal_quantile(spark):

@@ -55,7 +55,8 @@ def balanced_optimum(matrix: pd.DataFrame, labels: pd.Series, c_value: float) ->
 
 def test_the_l2_fit_is_the_optimum(results, cohort, matrix):
     found = results["logistic_l2_fit"].result().set_index("encounter_id").prob.loc[cohort.index]
-    np.testing.assert_allclose(found, brute_force.logistic_prob(matrix, balanced_optimum(matrix, cohort.label, 1)), rtol=1e-4)
+    expected = brute_force.logistic_prob(matrix, balanced_optimum(matrix, cohort.label, 1))
+    np.testing.assert_allclose(found, expected, rtol=1e-4)
 
 
 def test_the_l1_fit_meets_the_conditions_of_an_optimum(results, cohort, matrix):
@@ -94,7 +95,8 @@ def test_the_penalty_path_scores_like_a_separate_fit_per_strength(results, cohor
 
     def held_out_auc(fold, c_value):
         beta = balanced_optimum(matrix[folds != fold], cohort.label[folds != fold], c_value)
-        return brute_force.auc(cohort.label[folds == fold], brute_force.logistic_prob(matrix[folds == fold], beta).round(13))
+        probs = brute_force.logistic_prob(matrix[folds == fold], beta).round(13)
+        return brute_force.auc(cohort.label[folds == fold], probs)
 
     trials = results["grid_search_reduced_logistic"].result().sort_values("candidate_no", ignore_index=True)
     np.testing.assert_allclose(trials.c_value, np.linspace(0.1, 0.001, 101))

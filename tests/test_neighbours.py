@@ -28,7 +28,7 @@ def as_points(spark, matrix, labels=None):
 
 
 def recall_of(found: pd.DataFrame, points: pd.DataFrame, tolerance: float) -> float:
-    """Check that each point has its distinct neighbours at their true distances, and give the share among the nearest."""
+    """Check that each point has distinct neighbours at true distances, and give their share among the nearest."""
     table, k = brute_force.distances(points), min(5, len(points) - 1)
     found = found.sort_values(["encounter_id", "neighbour_rank"])
     assert found.neighbour_rank.tolist() == list(range(1, k + 1)) * len(points)
@@ -42,7 +42,8 @@ def recall_of(found: pd.DataFrame, points: pd.DataFrame, tolerance: float) -> fl
 def assert_exact(found: pd.DataFrame, points: pd.DataFrame, tolerance: float = 1e-9):
     assert recall_of(found, points, tolerance) == 1
     nearest = np.sort(brute_force.distances(points))[:, : found.neighbour_rank.max()]
-    np.testing.assert_allclose(found.sort_values(["encounter_id", "neighbour_rank"]).distance, nearest.ravel(), rtol=tolerance)
+    in_order = found.sort_values(["encounter_id", "neighbour_rank"])
+    np.testing.assert_allclose(in_order.distance, nearest.ravel(), rtol=tolerance)
 
 
 def test_exact_search_over_many_cells_with_copies_and_outliers(spark, tight_limits):

@@ -7,6 +7,7 @@ import pytest
 from stayrisk import recipes
 from stayrisk.cli import jobs
 from stayrisk.plans.inputs import read_stays, stored_cohort
+from stayrisk.schema import DISCHARGE, IDS, OUTCOME
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def test_a_hot_patient_shrinks_to_one_row_before_the_only_shuffle_of_stays(spark
     plan = plan_of(jobs()["readmission_by_diagnosis_group"](spark, small_dir))
     assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", plan)
     read = re.search(r"ReadSchema: struct<(.*)>", plan).group(1)
-    assert re.findall(r"(\w+):", read) == ["encounter_id", "patient_nbr", "discharge_disposition_id", "diag_1", "readmitted"]
+    assert re.findall(r"(\w+):", read) == [*IDS, DISCHARGE, "diag_1", OUTCOME]
     assert shuffles(plan) == 2
 
 

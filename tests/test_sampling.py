@@ -23,7 +23,9 @@ def assert_fair(chosen, group):
     assert abs(chosen[group].mean() - share) <= 5 * math.sqrt(share * (1 - share) / group.sum())
 
 
-@pytest.mark.parametrize("n, share, expected", [(23, 0.2, 5), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0), (300_001, 0.5, 150_001)])
+@pytest.mark.parametrize(
+    "n, share, expected", [(23, 0.2, 5), (100, 0.07, 7), (1, 0.2, 1), (0, 0.2, 0), (300_001, 0.5, 150_001)]
+)
 def test_split_sizes_are_exact(spark, n, share, expected):
     assert sampling.split_off_test(labelled(spark, n, 0), share).where("set_name = 'test'").count() == expected
 
@@ -47,7 +49,8 @@ def test_train_test_split(spark, medium_dir, tmp_path):
     assert_fair(is_test, rows.label == 1)
     assert_fair(is_test, rows.encounter_id < rows.encounter_id.median())
     out = JobFolder(spark, str(tmp_path))
-    assert out.read("test").count() == out.read_report("sets")["test"]["n_stays"] == is_test.sum()
+    stored_test = spark.read.parquet(f"{out.locate('stays')}/set_name=test")
+    assert stored_test.count() == out.read_report("sets")["test"]["n_stays"] == is_test.sum()
     assert out.read_report("sets")["cohort"]["positive_share"] == pytest.approx(rows.label.mean())
 
 
@@ -82,7 +85,8 @@ def test_oversampling(spark, medium_dir, tmp_path):
     assert abs(np.corrcoef(copies, np.arange(len(copies)))[0, 1]) < 5 / math.sqrt(len(copies))
     stored = as_pandas(JobFolder(spark, str(tmp_path)).read("balanced").select("row_key", "encounter_id"))
     assert stored.row_key.is_unique
-    assert stored.encounter_id.value_counts().reindex(rows.encounter_id, fill_value=0).tolist() == rows.n_copies.tolist()
+    stored_copies = stored.encounter_id.value_counts().reindex(rows.encounter_id, fill_value=0)
+    assert stored_copies.tolist() == rows.n_copies.tolist()
 
 
 @pytest.mark.parametrize("positives, expected", [(0, (20, 0)), (1, (20, 20)), (30, (20, 20))])

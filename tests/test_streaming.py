@@ -96,8 +96,8 @@ def test_a_resent_message_counts_once_in_the_missing_values(spark, odd_dir, tmp_
     values = messages[list(STAY_COLUMNS)]
     expected = (values.isna() | values.isin(["?", "Unknown/Invalid"])).groupby(messages.sent_at.dt.date)
     found = as_pandas(profile).pivot(index="sent_day", columns="column_name")
-    for figure, table in {"n_messages": expected.count(), "n_missing": expected.sum(), "missing_share": expected.mean()}.items():
-        pd.testing.assert_frame_equal(found[figure], table, check_like=True, check_names=False)
+    for figure, summary in {"n_messages": "count", "n_missing": "sum", "missing_share": "mean"}.items():
+        pd.testing.assert_frame_equal(found[figure], expected.agg(summary), check_like=True, check_names=False)
 
 
 def test_daily_confusion_survives_a_replayed_batch(spark, odd_dir, tmp_path):
@@ -110,7 +110,8 @@ def test_daily_confusion_survives_a_replayed_batch(spark, odd_dir, tmp_path):
     totals = days.dropna(subset="accuracy").groupBy("model_name", "split_name").agg(*(F.sum(c).alias(c) for c in cells))
     assert_same_rows(totals, run_sql(odd_dir, CONFUSION_AND_ACCURACY_SQL).drop_columns("accuracy"))
     per_day = as_pandas(days).groupby("scored_day")[["n_failed", *cells]].sum().sum(axis=1)
-    assert per_day.to_dict() == pd.read_parquet(f"{odd_dir}/risk_scores.parquet").scored_at.dt.date.value_counts().to_dict()
+    scored_at = pd.read_parquet(f"{odd_dir}/risk_scores.parquet").scored_at
+    assert per_day.to_dict() == scored_at.dt.date.value_counts().to_dict()
 
 
 def test_snapshots_do_not_change_an_upsert_table(spark, tmp_path):

@@ -11,7 +11,7 @@ SMALL_TABLE_BYTES = 32 * 2**20
 BROADCAST_KEYS = 2_000_000
 
 # A column with at most this many levels is looked up in a literal map instead of through a join.
-INLINE_LEVELS = 100
+INLINE_LEVELS = 2000
 
 # Reducers over which the rows of one hot join key are spread.
 JOIN_SALTS = 1024

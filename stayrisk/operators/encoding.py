@@ -85,7 +85,7 @@ class Vocabulary:
             (_per_column(dict(zip(columns, starts))) + place).alias("slot_no"),
             F.col("n_stays").alias("n_ones"),
         )
-        return Indicators(columns, slots, width)
+        return Indicators(columns, settle(slots), width)
 
 
 @dataclass(frozen=True)

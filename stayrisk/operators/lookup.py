@@ -1,16 +1,20 @@
 """Replacing the levels of many categorical columns by values from one long lookup table."""
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from stayrisk import limits
 from stayrisk.functions.constants import constant
 from stayrisk.operators.bounded import join_lookup, settle
 
+# Spark searches a map from start to end, so more levels than this are hashed into several maps.
+_LEVELS_PER_MAP = 6
+
 
 def look_up_levels(rows: DataFrame, columns: Sequence[str], table: DataFrame, value: str) -> DataFrame:
     """Replace each text column by the ``value`` listed for its ``column_name`` and ``level_text``, else null.
@@ -18,29 +22,34 @@ def look_up_levels(rows: DataFrame, columns: Sequence[str], table: DataFrame, va
     Columns with few levels become literal maps in a single projection. The others are joined, by
     broadcast or with salt as their size requires.
     """
-    table = settle(table.select("column_name", "level_text", F.col(value).alias("_value")))
-    inlined = _short_level_lists(table, columns)
-    map_type = MapType(StringType(), table.schema["_value"].dataType)
+    table = settle(table)
+    inlined = _short_level_lists(table, columns, value)
+    map_type = MapType(StringType(), table.schema[value].dataType)
     result = rows
     for name in columns:
         if name not in inlined:
-            levels = table.where(F.col("column_name") == name).select(F.col("level_text").alias(name), "_value")
-            result = join_lookup(result, levels, [name], "left").drop(name).withColumnRenamed("_value", name)
+            levels = table.where(F.col("column_name") == name).select("level_text", value).toDF(name, "_found")
+            result = join_lookup(result, levels, [name], "left").drop(name).withColumnRenamed("_found", name)
     return result.select(
-        *(
-            constant(inlined[name], map_type)[F.col(name)].alias(name) if name in inlined else name
-            for name in rows.columns
-        )
+        *(_from_literal(name, inlined[name], map_type) if name in inlined else name for name in rows.columns)
     )
 
 
-def _short_level_lists(table: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """Level to value, for each column with at most ``limits.INLINE_LEVELS`` levels."""
+def _short_level_lists(table: DataFrame, columns: Sequence[str], value: str) -> dict[str, list[list]]:
+    """Level, value and hash of the level, for each column with at most ``limits.INLINE_LEVELS`` levels."""
     if not table.isLocal():
         sizes = dict(table.where(F.col("column_name").isin(*columns)).groupBy("column_name").count().collect())
         columns = [name for name in columns if sizes.get(name, 0) <= limits.INLINE_LEVELS]
         table = table.where(F.col("column_name").isin(columns))
-    levels = defaultdict(dict)
-    for name, level, value in table.collect():
-        levels[name][level] = value
+    levels = defaultdict(list)
+    for name, *entry in table.select("column_name", "level_text", value, F.hash("level_text")).collect():
+        levels[name].append(entry)
     return {name: levels[name] for name in columns if len(levels[name]) <= limits.INLINE_LEVELS}
+
+
+def _from_literal(name: str, levels: list[list], map_type: MapType) -> Column:
+    maps = [{} for _ in range(max(math.ceil(len(levels) / _LEVELS_PER_MAP), 1))]
+    for level, value, level_hash in levels:
+        maps[level_hash % len(maps)][level] = value
+    place = F.expr(f"pmod(hash(`{name}`), {len(maps)})") if len(maps) > 1 else 0
+    return F.get(constant(maps, ArrayType(map_type)), place)[F.col(name)].alias(name)

@@ -5,6 +5,7 @@ within a slice, and only one summary row per slice meets the group's other slice
 not be null.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stayrisk import limits
+from stayrisk.functions.conditions import as_flag
+from stayrisk.functions.constants import constant
 from stayrisk.operators.bounded import join_lookup, settle
 
 SLICE = "_slice"
@@ -37,17 +40,17 @@ def with_slices(rows: DataFrame, order: Column) -> DataFrame:
     stride = min(_SAMPLES_PER_SLICE, n_rows // n_slices)
     sample = rows.select(order.alias("key")).sample(n_slices * stride / n_rows, seed=0)
     spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: place % stride == stride - 1)
-    edges_json, n_edges = sample.agg(F.array_distinct(spaced).alias("e")).select(F.to_json("e"), F.size("e")).first()
-    edges = F.from_json(F.lit(edges_json), ArrayType(sample.schema["key"].dataType))
-    return rows.withColumn(SLICE, _count_below(edges, n_edges, order))
+    edges = json.loads(sample.agg(F.to_json(F.array_distinct(spaced))).first()[0])
+    return _count_edges_below(rows, order, edges, ArrayType(sample.schema["key"].dataType))
 
 
-def _count_below(ascending: Column, length: int, key: Column) -> Column:
-    """Binary search for the number of array elements that are less than ``key``."""
-    steps = F.lit([2**power for power in reversed(range(max(length.bit_length(), 1)))])
-    return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(ascending, low + step - 1) < key, low + step).otherwise(low)
-    )
+def _count_edges_below(rows: DataFrame, key: Column, edges: list, edges_type: ArrayType) -> DataFrame:
+    """A binary search unrolled into one projection per bit of the slice number, which Spark compiles to one loop."""
+    sliced, bits = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+    for power in reversed(range(len(edges).bit_length())):
+        midpoints = constant(edges[2**power - 1 :: 2 ** (power + 1)], edges_type)
+        sliced = sliced.withColumn(SLICE, 2 * bits + as_flag(F.get(midpoints, bits) < key))
+    return sliced
 
 
 def within_slice(by: Sequence[str], order: Column) -> WindowSpec:

@@ -11,11 +11,14 @@ from stayrisk.operators.ordering import exact_quartiles, with_position
 from stayrisk.schema import LABEL
 
 # Approximate quantiles are off by at most one in this many ranks.
-QUANTILE_ACCURACY = 5000
+QUANTILE_ACCURACY = 2000
 
 # Distinct counts use 2^14 sketch entries: exact below that, and a standard error of 0.8% above.
 _SKETCH_BITS = 14
 
+# The sketches of this many input partitions are merged before they meet all the others.
+_SKETCHES_PER_MERGE = 256
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """Names of the columns with a numeric type."""
@@ -153,10 +156,18 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, its exact filled count and a sketched count of its distinct values, from one pass."""
     # Hashing gives all columns one type, and lets empty text count, which the sketch would skip.
     hashed = rows.selectExpr(*(f"IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in rows.columns))
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("value", _SKETCH_BITS))
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
     estimates = (
         stack_columns(hashed, rows.columns, "value", "bigint")
+        .groupBy("column_name", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("n_filled"), F.theta_sketch_agg("value", _SKETCH_BITS).alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("n_filled"), estimate.alias("approx_distinct"))
+        .agg(F.sum("n_filled").alias("n_filled"), estimate.alias("approx_distinct"))
     )
     return for_every_column(rows.columns, estimates, ["n_filled", "approx_distinct"])
+
+
+def lowest_rows(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The rows with the lowest keys. Only the key column is read in full; the rest is fetched by a pushed filter."""
+    last_key = max((row[key] for row in rows.select(key).orderBy(key).take(count)), default=None)
+    return rows.where(F.col(key) <= last_key).orderBy(key).limit(count)

@@ -26,7 +26,7 @@ BROADCAST_NODES = 2_000_000
 # Widest feature vector for which a linear model is fitted.
 MODEL_WIDTH = 1_000_000
 
-# Neighbour search: points per cell, most cells, and points that one task step looks up at once.
+# Neighbour search: points per cell, most cells, and points on either side of one task step.
 CELL_POINTS = 1000
 MAX_CELLS = 16_384
-BLOCK_QUERIES = 20_000
+BLOCK_POINTS = 10_000

@@ -150,7 +150,9 @@ def fit_penalty_path(training: TrainingSet, c_values: Sequence[float]) -> list[L
         fitted.update(zip(turns, fit_all(np.exp(middle + radius * np.cos(np.pi * np.array(turns))).tolist())))
         optima = [[model.intercept, *model.coefficients] for model in fitted.values()]
         series = chebyshev.chebfit(np.cos(np.pi * np.array(list(fitted))), optima, intervals)
-        if np.abs(series[-1]).max() <= _PATH_TOLERANCE:
+        last_term = np.abs(series[-1]).max()
+        log.debug("Penalty path from %s fits: last term %.1e", len(fitted), last_term)
+        if last_term <= _PATH_TOLERANCE:
             path = chebyshev.chebval((logs - middle) / radius, series).T.tolist()
             return [LogisticModel(intercept, coefficients) for intercept, *coefficients in path]
         intervals *= 2

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.util import JavaMLWritable
+from pyspark.ml.wrapper import JavaModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +97,23 @@ class TreeModel:
         return cls(spark.read.parquet(f"{path}/nodes"))
 
 
+class _SavableModel(JavaModel, JavaMLWritable):
+    """A fitted ensemble that is only ever saved.
+
+    PySpark's own model classes wrap every tree in a Python object, which takes about as long as growing it.
+    """
+
+
+class _Forest(RandomForestRegressor):
+    def _create_model(self, java_model) -> _SavableModel:
+        return _SavableModel(java_model)
+
+
+class _Booster(GBTClassifier):
+    def _create_model(self, java_model) -> _SavableModel:
+        return _SavableModel(java_model)
+
+
 def dense_training_set(rows: DataFrame, weight: Column | None = None) -> TrainingSet:
     """Lay out rows with dense ``features``, which the trees take as plain numbers."""
     return TrainingSet.of(rows, array_to_vector(F.col(FEATURES)), weight)
@@ -128,7 +146,7 @@ def grow_forest_trees(
     On 0/1 labels, variance ranks splits as Gini impurity does. The regressor is used because the
     classifier merges sibling leaves of the same majority class and so loses their differing shares.
     """
-    forest = RandomForestRegressor(
+    forest = _Forest(
         numTrees=len(trees),
         maxDepth=min(max_depth, DEEPEST),
         featureSubsetStrategy=str(max_features),
@@ -155,16 +173,22 @@ def prune_forest(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
 
 def grow_boosted_trees(training: TrainingSet, settings: BoostingSettings) -> DataFrame:
     """The nodes of boosted trees, with leaves in log odds. The first n trees are the model of size n."""
-    boosted = GBTClassifier(
+    boosted = _Booster(
         maxIter=settings.n_trees,
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         weightCol=WEIGHT,
         seed=DEFAULT_SEED,
     ).fit(training.rows)
-    # MLlib takes its first tree at full weight, and its margin is half the log odds.
-    weight = F.when(F.col("tree_no") == 0, 1.0).otherwise(settings.learning_rate)
-    return _node_table(boosted, BOOSTED).withColumn("leaf_value", 2 * weight * F.col("leaf_value"))
+    # MLlib's margin is half the log odds. Its first tree fits twice the residuals and has full weight;
+    # the others fit four times the residuals. Gains are brought to the scale of the residuals themselves.
+    is_first = F.col("tree_no") == 0
+    return _node_table(boosted, BOOSTED).withColumns(
+        {
+            "leaf_value": 2 * F.when(is_first, 1.0).otherwise(settings.learning_rate) * F.col("leaf_value"),
+            "gain": F.col("gain") / F.when(is_first, 2**2).otherwise(4**2),
+        }
+    )
 
 
 def fit_boosting(training: TrainingSet, settings: BoostingSettings) -> TreeModel:
@@ -172,7 +196,7 @@ def fit_boosting(training: TrainingSet, settings: BoostingSettings) -> TreeModel
     return TreeModel(materialize(grow_boosted_trees(training, settings)))
 
 
-def _node_table(model: Model, kind: str) -> DataFrame:
+def _node_table(model: _SavableModel, kind: str) -> DataFrame:
     """An MLlib ensemble's nodes, read from its saved form. Inner nodes carry a value too, for pruning."""
     spark = SparkSession.active()
     path = scratch_path(spark)

@@ -12,6 +12,7 @@ from stayrisk.operators.selection import select_cohort, selection_funnel
 from stayrisk.plans.inputs import read_cohort, read_scores, read_stays
 from stayrisk.schema import DIAGNOSIS_GROUPS, KEY, LABEL, PATIENT, STAY_COLUMNS
 from stayrisk.sources.job_folder import JobFolder
+from stayrisk.sources.scratch import write_and_read
 from stayrisk.sources.tables import read_table
 
 
@@ -91,5 +92,7 @@ def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None =
     out = JobFolder.open(spark, "refresh_cohort", output_dir)
     stays = read_stays(spark, data_dir)
     old = out.write_once("cohort", lambda: select_cohort(stays))
-    new = out.write("cohort", refreshed_cohort(old, stays, read_table(spark, data_dir, "encounter_feed")))
-    return cohort_changes(old, new)
+    refreshed = refreshed_cohort(old, stays, read_table(spark, data_dir, "encounter_feed"))
+    # The new cohort takes effect only after its changes are stored, so that a stop cannot lose them.
+    with out.publish("cohort") as path:
+        return out.write("changes", cohort_changes(old, write_and_read(refreshed, path)))

@@ -8,18 +8,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 16
+from stayrisk import limits
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS) -> list:
+def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list:
     """Run the steps in threads that inherit the caller's job group, and return their results in order."""
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(min(at_once or limits.CONCURRENT_STEPS, limits.CONCURRENT_STEPS)) as pool:
         return list(pool.map(lambda step: step(), inheriting))
 
 
-def map_together(
-    spark: SparkSession, step: Callable[[Any], Any], items: Iterable, at_once: int = MAX_CONCURRENT_JOBS
-) -> list:
+def map_together(spark: SparkSession, step: Callable[[Any], Any], items: Iterable, at_once: int | None = None) -> list:
     """``together`` for one step applied to each item."""
     return together(spark, *(partial(step, item) for item in items), at_once=at_once)

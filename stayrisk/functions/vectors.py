@@ -45,16 +45,15 @@ def array_sum(values: Column) -> Column:
 
 def interpolate(start: Column, end: Column, fraction: Column) -> Column:
     """The sparse row ``start + fraction * (end - start)``."""
+    indices = F.sort_array(F.array_union(start["indices"], end["indices"]))
 
-    def value_at(row: Column, index: Column) -> Column:
-        place = F.array_position(row["indices"], index).cast("int") - 1
-        return F.coalesce(F.get(row["values"], place), F.lit(0.0))
+    def aligned(row: Column) -> Column:
+        return F.transform(indices, lambda index: F.get(row["values"], F.array_position(row["indices"], index) - 1))
 
-    def between(index: Column) -> Column:
-        return value_at(start, index) + fraction * (value_at(end, index) - value_at(start, index))
+    def between(low: Column, high: Column) -> Column:
+        return F.zeroifnull(low) + fraction * (F.zeroifnull(high) - F.zeroifnull(low))
 
-    indices = F.sort_array(F.array_union(start["indices"], end["indices"]))
-    return sparse_row(indices, F.transform(indices, between))
+    return sparse_row(indices, F.zip_with(aligned(start), aligned(end), between))
 
 
 def to_mllib_vector(row: Column, width: int) -> Column:

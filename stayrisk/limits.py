@@ -23,6 +23,9 @@ MAX_SLICES = 50_000
 # Tree nodes broadcast at a time; larger ensembles are applied in several passes.
 BROADCAST_NODES = 2_000_000
 
+# Steps that one call submits side by side, such as the folds of a search. Lower it if their caches crowd each other.
+CONCURRENT_STEPS = 16
+
 # Widest feature vector for which a linear model is fitted.
 MODEL_WIDTH = 1_000_000
 

@@ -19,14 +19,18 @@ def local_table(spark: SparkSession, records: Iterable[dict], schema: str | Stru
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: in memory (``isLocal()``) if it proves small, else as a table in shared storage."""
+    """Compute a summary once: in memory (``isLocal()``) if it proves small, else as a table in shared storage.
+
+    Rows in memory are sorted, so that sums over them do not depend on the order of the input.
+    """
     if summary.isLocal():
         return summary
     rows = summary.take(limits.SMALL_TABLE_ROWS + 1)
     if len(rows) <= limits.SMALL_TABLE_ROWS:
         table = pa.Table.from_pylist([row.asDict(recursive=True) for row in rows], to_arrow_schema(summary.schema))
         if table.nbytes <= limits.SMALL_TABLE_BYTES:
-            return summary.sparkSession.createDataFrame(table, summary.schema)
+            order = [(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)]
+            return summary.sparkSession.createDataFrame(table.sort_by(order), summary.schema)
     return materialize(summary)
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,6 +37,7 @@ class Vocabulary:
 
     columns: tuple[str, ...]
     levels: DataFrame
+    summary: dict[str, ColumnLevels]
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], numeric: Sequence[str] = ()) -> "Vocabulary":
@@ -46,17 +46,17 @@ class Vocabulary:
         order = F.struct(as_number.alias("number"), "level_text")
         coded = with_position(settle(level_counts(rows, columns)), ["column_name"], order)
         code = F.col("position").cast("int").alias("level_code")
-        levels = coded.select("column_name", "level_text", code, F.col("n_rows").alias("n_stays"))
-        return cls(tuple(columns), settle(levels))
+        return cls.of(coded.select("column_name", "level_text", code, F.col("n_rows").alias("n_stays")), columns)
 
-    @cached_property
-    def summary(self) -> dict[str, ColumnLevels]:
-        """Size and most frequent level of each column."""
-        figures = self.levels.groupBy("column_name").agg(
+    @classmethod
+    def of(cls, levels: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        """The vocabulary that a table of levels describes."""
+        levels = settle(levels)
+        figures = levels.groupBy("column_name").agg(
             F.count("*"), most_frequent("level_text", "n_stays"), most_frequent("level_code", "n_stays")
         )
-        found = {name: ColumnLevels(*levels) for name, *levels in figures.collect()}
-        return {name: found.get(name, ColumnLevels()) for name in self.columns}
+        found = {name: ColumnLevels(*described) for name, *described in figures.collect()}
+        return cls(tuple(columns), levels, {name: found.get(name, ColumnLevels()) for name in columns})
 
     def label_encode(self, rows: DataFrame) -> DataFrame:
         """Replace levels by their codes. An unseen level gets the column's next free code; null stays null."""

@@ -13,7 +13,7 @@ from stayrisk.concurrency import together
 from stayrisk.functions import recodes
 from stayrisk.functions.numeric import boxcox1p
 from stayrisk.functions.vectors import FEATURES, numbers_and_indicators
-from stayrisk.operators.bounded import local_table, settle
+from stayrisk.operators.bounded import local_table
 from stayrisk.operators.boxcox import fit_boxcox
 from stayrisk.operators.distributions import deskewed_frequencies, moments_of, value_frequencies
 from stayrisk.operators.encoding import Indicators, Vocabulary, indicator_name
@@ -218,7 +218,5 @@ class Preparation:
         settings = files.read_json(spark, f"{path}/preparation.json")
         recipe = Recipe(**{name: tuple(v) if isinstance(v, list) else v for name, v in settings["recipe"].items()})
         scales = {name: Moments(**scale) for name, scale in settings["scales"].items()}
-        vocabulary = None
-        if recipe.encoded:
-            vocabulary = Vocabulary(recipe.encoded, settle(spark.read.parquet(f"{path}/levels")))
+        vocabulary = Vocabulary.of(spark.read.parquet(f"{path}/levels"), recipe.encoded) if recipe.encoded else None
         return cls(recipe, settings["exponents"], scales, vocabulary)

@@ -75,7 +75,7 @@ def exact_auc(scored: DataFrame, by: Sequence[str], copies: str | None = None) -
 def approximate_auc(scored: DataFrame, by: Sequence[str], tolerance: float = AUC_TOLERANCE) -> DataFrame:
     """``exact_auc`` to within ``tolerance``, as ``approx_auc``, from one pass over fixed score bins.
 
-    Only pairs that share a bin of unequal scores can be misjudged, which bounds the error. A group
+    Only pairs that share a bin of unequal scores can be counted wrongly, which bounds the error. A group
     whose scores are so crowded that the bound exceeds the tolerance is computed exactly instead.
     """
     prob, positives, negatives = F.col(PROB), F.col("positives"), F.col("negatives").cast("double")

@@ -137,7 +137,8 @@ def expand_copies(rows: DataFrame, copies_per_run: int = 10_000) -> DataFrame:
 
 def balanced_weight(counts: ClassCounts) -> Column:
     """The weight that gives each class half of the total, which stays the number of rows."""
-    return sum(counts) / (2 * F.when(F.col(LABEL) == 1, float(counts.positives)).otherwise(float(counts.negatives)))
+    of_negative, of_positive = (sum(counts) / (2 * max(count, 1)) for count in counts)
+    return F.when(F.col(LABEL) == 1, of_positive).otherwise(of_negative)
 
 
 def positive_weight(counts: ClassCounts) -> Column:

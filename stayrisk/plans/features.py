@@ -27,6 +27,8 @@ def _prepare(out: JobFolder, cohort: DataFrame, recipe: Recipe, ids: tuple[str,
     if recipe.deskew or recipe.standardize or recipe.encoding:
         cohort = materialize(cohort.select(*ids, target, *recipe.inputs))
     preparation = recipe.fit(cohort)
+    if recipe.encoding == "dummies":
+        out.write("feature_names", preparation.feature_names())
     table = _target_last(preparation.transform(cohort, [*ids, target]), target)
     return together(out.spark, lambda: out.write(PREPARED, table), lambda: out.save(PREPARATION, preparation))[0]
 
@@ -118,7 +120,7 @@ def prepare_exploratory(spark: SparkSession, data_dir: str, output_dir: str | No
     tables = out.write_all(
         prepared=lambda: _target_last(preparation.label_coded(cohort, [KEY, OUTCOME]), OUTCOME),
         dummies=lambda: preparation.sparse_features(cohort, [KEY, OUTCOME]),
-        dummy_names=preparation.feature_names,
+        feature_names=preparation.feature_names,
         funnel=lambda: selection_funnel(stays),
         outliers=lambda: extreme_rows(cohort, preparation.scales, IDS),
     )

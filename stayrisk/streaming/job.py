@@ -5,8 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stayrisk.operators.bounded import local_table
+from stayrisk.sources import files
 from stayrisk.sources.job_folder import JobFolder
 
+_CHECKPOINT = "checkpoint"
+
 
 class StreamingJob(ABC):
     """A stream transformation whose micro-batches are stored idempotently, which makes the job exactly-once."""
@@ -26,8 +30,11 @@ class StreamingJob(ABC):
         """Start or resume the job; the keywords are those of ``DataStreamWriter.trigger``."""
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
-        return writer.start(checkpointLocation=f"{self.folder.path}/checkpoint")
+        return writer.start(checkpointLocation=f"{self.folder.path}/{_CHECKPOINT}")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, in as many batches as the source asks for, and stop."""
         self.start(stream, availableNow=True).awaitTermination()
+        if files.list_names(self.folder.spark, self.folder.path) == [_CHECKPOINT]:
+            # Nothing has ever arrived. Empty tables stand in until the real first batch replaces them.
+            self.store(local_table(self.folder.spark, [], self.transform(stream).schema), 0)

@@ -46,6 +46,7 @@ def fail_after_storing(job, stream):
 def test_exports_are_loaded_exactly_once(spark, tmp_path):
     landing, out = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
+    assert runs.load_arrived_exports(spark, str(landing), out).isEmpty()
     line = csv_line({"encounter_id": 1, "patient_nbr": 2})
     # The short line is damaged on purpose, for the test.
     (landing / "a.csv").write_text("\n".join([HEADER, line, line, "", "cut,short", HEADER]))

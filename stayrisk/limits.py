@@ -29,7 +29,7 @@ CONCURRENT_STEPS = 16
 # Widest feature vector for which a linear model is fitted.
 MODEL_WIDTH = 1_000_000
 
-# Neighbour search: points per cell, most cells, and points on either side of one task step.
+# Neighbour search: points per cell, cells made by cutting one region, and points on either side of one task step.
 CELL_POINTS = 1000
-MAX_CELLS = 16_384
+CELLS_PER_CUT = 512
 BLOCK_POINTS = 10_000

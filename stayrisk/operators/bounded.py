@@ -30,7 +30,7 @@ def settle(summary: DataFrame) -> DataFrame:
         table = pa.Table.from_pylist([row.asDict(recursive=True) for row in rows], to_arrow_schema(summary.schema))
         if table.nbytes <= limits.SMALL_TABLE_BYTES:
             order = [(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)]
-            return summary.sparkSession.createDataFrame(table.sort_by(order), summary.schema)
+            return summary.sparkSession.createDataFrame(table.sort_by(order) if order else table, summary.schema)
     return materialize(summary)
 
 

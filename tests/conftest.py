@@ -43,6 +43,7 @@ def tight_limits(monkeypatch):
         "ROWS_PER_SLICE": 25,
         "BROADCAST_NODES": 60,
         "CELL_POINTS": 20,
+        "CELLS_PER_CUT": 3,
         "BLOCK_POINTS": 30,
     }
     for name, value in tight.items():

@@ -64,6 +64,7 @@ def test_exact_search_over_many_cells_with_copies_and_outliers(spark, tight_limi
 
 def test_approximate_search_reaches_its_recall_over_many_cells(spark, monkeypatch):
     monkeypatch.setattr(limits, "CELL_POINTS", 40)
+    monkeypatch.setattr(limits, "BLOCK_POINTS", 200)
     matrix = np.random.default_rng(2).normal(size=(2500, 6))
     found = as_pandas(nearest_neighbours(as_points(spark, matrix), recall=0.93))
     assert 0.9 < recall_of(found, pd.DataFrame(matrix), 1e-9) < 0.97

@@ -156,7 +156,8 @@ def grow_forest_trees(
         # MLlib adds the partition number to its seed, so the batches' seeds are set far apart.
         seed=hash((seed, trees.start)),
     ).fit(training.rows)
-    return _node_table(forest, FOREST).withColumn("tree_no", F.col("tree_no") + trees.start)
+    nodes = _node_table(training.rows.sparkSession, forest, FOREST)
+    return nodes.withColumn("tree_no", F.col("tree_no") + trees.start)
 
 
 def prune_forest(nodes: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -183,7 +184,7 @@ def grow_boosted_trees(training: TrainingSet, settings: BoostingSettings) -> Dat
     # MLlib's margin is half the log odds. Its first tree fits twice the residuals and has full weight;
     # the others fit four times the residuals. Gains are brought to the scale of the residuals themselves.
     is_first = F.col("tree_no") == 0
-    return _node_table(boosted, BOOSTED).withColumns(
+    return _node_table(training.rows.sparkSession, boosted, BOOSTED).withColumns(
         {
             "leaf_value": 2 * F.when(is_first, 1.0).otherwise(settings.learning_rate) * F.col("leaf_value"),
             "gain": F.col("gain") / F.when(is_first, 2**2).otherwise(4**2),
@@ -196,9 +197,8 @@ def fit_boosting(training: TrainingSet, settings: BoostingSettings) -> TreeModel
     return TreeModel(materialize(grow_boosted_trees(training, settings)))
 
 
-def _node_table(model: _SavableModel, kind: str) -> DataFrame:
+def _node_table(spark: SparkSession, model: _SavableModel, kind: str) -> DataFrame:
     """An MLlib ensemble's nodes, read from its saved form. Inner nodes carry a value too, for pruning."""
-    spark = SparkSession.active()
     path = scratch_path(spark)
     model.save(path)
     splits = F.col("leftChild") >= 0

@@ -12,8 +12,8 @@ from stayrisk.operators.preparation import Preparation, Recipe
 from stayrisk.operators.scaling import extreme_rows
 from stayrisk.operators.selection import newest_messages, select_cohort, selection_funnel
 from stayrisk.plans.inputs import read_cohort, read_stays, stored_cohort_for
-from stayrisk.schema import IDS, KEY, LABEL, OUTCOME
-from stayrisk.sources.csv_exports import check_lines, quarantined_lines, read_export_lines, valid_stays
+from stayrisk.schema import IDS, KEY, LABEL, OUTCOME, STAY_COLUMNS
+from stayrisk.sources.csv_exports import check_lines, is_valid, quarantined_lines, read_export_lines, typed_lines
 from stayrisk.sources.job_folder import JobFolder
 from stayrisk.sources.scratch import materialize
 from stayrisk.sources.tables import read_table
@@ -59,15 +59,12 @@ def prepare_standard(
     Faulty lines are quarantined. Where exports disagree about a stay, the line that sorts first is used.
     """
     out = JobFolder.open(spark, "prepare_standard", output_dir)
-    checked = check_lines(read_export_lines(spark, csv_dir, line_end))
-    stays, _ = together(
-        spark,
-        lambda: materialize(valid_stays(checked, keep=("raw_line",))),
-        lambda: out.write("quarantine", quarantined_lines(checked)),
-    )
+    lines = materialize(typed_lines(check_lines(read_export_lines(spark, csv_dir, line_end))))
+    out.write("quarantine", quarantined_lines(lines))
+    stays = lines.where(is_valid())
     recipe = recipes.standard_recipe(label_codes, dummies, deskew, standardize, diagnosis_groups)
     prepared = _prepare(out, select_cohort(stays, tie_break=["raw_line"]), recipe, IDS, LABEL)
-    _report_shapes(out, before=stays.drop("raw_line"), after=prepared)
+    _report_shapes(out, before=stays.select(*STAY_COLUMNS), after=prepared)
     return prepared
 
 

@@ -88,18 +88,29 @@ def _is_bad_integer(field: StructField) -> Column:
     return (text != "") & (~text.rlike(_INTEGER) | text.try_cast(field.dataType).isNull())
 
 
-def valid_stays(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed stay per valid line, followed by the line's own columns named in ``keep``. Empty fields are null."""
+def typed_lines(checked: DataFrame) -> DataFrame:
+    """Replace ``fields`` by the typed stay columns. Empty fields are null, as is whatever a faulty line lacks."""
     typed = [
         f"try_cast(nullif(get(fields, {place}), '') AS {field.dataType.simpleString()}) AS {field.name}"
         for place, field in enumerate(STAY_SCHEMA)
     ]
-    return checked.where(F.col("status") == VALID).selectExpr(*typed, *keep)
+    return checked.selectExpr(*checked.drop("fields").columns, *typed)
+
+
+def is_valid() -> Column:
+    """Whether a checked line can be loaded."""
+    return F.col("status") == VALID
+
+
+def valid_stays(checked: DataFrame) -> DataFrame:
+    """One typed stay per valid line."""
+    return typed_lines(checked.where(is_valid())).select(*STAY_COLUMNS)
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, unchanged, with the ``reason``."""
-    return checked.where(F.col("status").isin(*FAULTS)).drop("fields").withColumnRenamed("status", "reason")
+    faulty = checked.where(F.col("status").isin(*FAULTS))
+    return faulty.drop("fields", *STAY_COLUMNS).withColumnRenamed("status", "reason")
 
 
 def line_tally(checked: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def line_tally(checked: DataFrame) -> DataFrame:
     status = F.col("status")
     return checked.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        F.count_if(status == VALID).alias("n_valid"),
+        F.count_if(is_valid()).alias("n_valid"),
         F.count_if(status.isin(*FAULTS)).alias("n_quarantined"),
         F.count_if(status == SKIPPED).alias("n_skipped"),
     )

@@ -13,10 +13,10 @@ from tests.helpers import run_sql
 REDUCED_FEATURES = ["discharge_disposition_id", "number_inpatient", "age", "time_in_hospital", "diag_1_group"]
 
 
-def clean_cohort(data_dir: str) -> pd.DataFrame:
-    """The cleaned cohort with diagnosis groups in place of the codes, indexed by stay."""
+def clean_cohort(data_dir: str, stays: str = COHORT) -> pd.DataFrame:
+    """The cleaned cohort, or other labelled stays, with diagnosis groups in place of the codes, indexed by stay."""
     columns = select_list(STANDARD_FEATURES | DIAGNOSIS_GROUPS)
-    cohort = run_sql(data_dir, f"SELECT encounter_id, {columns}, label FROM {COHORT} ORDER BY 1").to_pandas()
+    cohort = run_sql(data_dir, f"SELECT encounter_id, {columns}, label FROM {stays} ORDER BY 1").to_pandas()
     return cohort.drop(columns=list(DIAGNOSES)).set_index("encounter_id")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayrisk.models.training_set import TrainingSet
 from stayrisk.plans import linear_models, tuning
+from stayrisk.plans.inputs_sql import NEWEST_MESSAGES
 from stayrisk.sources.job_folder import JobFolder
 from tests import brute_force
 from tests.helpers import as_pandas, running
@@ -29,6 +30,7 @@ def results(spark, odd_dir, medium_dir, out):
         linear_models.logistic_l1_fit,
         linear_models.top_coefficients,
         linear_models.decode_coefficients,
+        linear_models.score_new_stays,
         tuning.grid_search_reduced_logistic,
     )
     on_medium = (linear_models.reduced_logistic, linear_models.logistic_oversampled, linear_models.logistic_smote)
@@ -90,6 +92,17 @@ def test_decoded_coefficients_carry_the_right_levels(results, cohort):
     np.testing.assert_allclose(found.coefficient, expected[found.feature], rtol=1e-4)
 
 
+def test_new_stays_are_scored_with_the_levels_and_coefficients_of_the_cohort(results, odd_dir, cohort):
+    matrix = brute_force.one_hot_matrix(cohort)
+    delivered = brute_force.clean_cohort(odd_dir, f"(SELECT *, 0 AS label FROM {NEWEST_MESSAGES})")
+    new = brute_force.one_hot_matrix(delivered)
+    known = new.reindex(columns=matrix.columns, fill_value=0)
+    assert set(new.columns) - set(matrix.columns)
+    expected = brute_force.logistic_prob(known, balanced_optimum(matrix, cohort.label, 0.1))
+    found = results["score_new_stays"].result().sort_values("encounter_id")
+    np.testing.assert_allclose(found.prob, expected, rtol=1e-4)
+
+
 def test_the_penalty_path_scores_like_a_separate_fit_per_strength(results, cohort):
     matrix, folds = brute_force.one_hot_matrix(cohort), brute_force.fold_numbers(cohort.label, 5)
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from stayrisk import limits
 from stayrisk.sources.scratch import materialize
@@ -18,6 +18,38 @@ def local_table(spark: SparkSession, records: Iterable[dict], schema: str | Stru
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
 
 
+def _value_bytes(value: str, data_type: DataType) -> str:
+    """SQL for roughly the bytes that a value takes in memory."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        return f"4L + zeroifnull(octet_length({value}))"
+    if isinstance(data_type, ArrayType):
+        return f"zeroifnull(aggregate({value}, 4L, (n, item) -> n + {_value_bytes('item', data_type.elementType)}))"
+    if isinstance(data_type, StructType):
+        return _fields_bytes(data_type, f"{value}.")
+    return "8L"
+
+
+def _fields_bytes(schema: StructType, prefix: str = "") -> str:
+    return " + ".join(_value_bytes(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in schema)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is within the bounds for a broadcast, as measured on the executors."""
+    n_rows, n_bytes = table.selectExpr("count(*)", f"zeroifnull(sum({_fields_bytes(table.schema)}))").first()
+    return n_rows <= limits.SMALL_TABLE_ROWS and n_bytes <= limits.SMALL_TABLE_BYTES
+
+
+def _fetch_if_small(summary: DataFrame) -> list[Row] | None:
+    """All rows if they are within the bounds. A row over its share of the bytes at first sends only its size."""
+    size, share = _fields_bytes(summary.schema), limits.SMALL_TABLE_BYTES // limits.SMALL_TABLE_ROWS
+    sized = summary.selectExpr(f"{size} AS size", f"if({size} <= {share}, struct(*), NULL) AS row")
+    fetched = sized.take(limits.SMALL_TABLE_ROWS + 1)
+    if len(fetched) > limits.SMALL_TABLE_ROWS or sum(n_bytes for n_bytes, _ in fetched) > limits.SMALL_TABLE_BYTES:
+        return None
+    rows = [row for _, row in fetched]
+    return summary.collect() if None in rows else rows
+
+
 def settle(summary: DataFrame) -> DataFrame:
     """Compute a summary once: in memory (``isLocal()``) if it proves small, else as a table in shared storage.
 
@@ -25,13 +57,12 @@ def settle(summary: DataFrame) -> DataFrame:
     """
     if summary.isLocal():
         return summary
-    rows = summary.take(limits.SMALL_TABLE_ROWS + 1)
-    if len(rows) <= limits.SMALL_TABLE_ROWS:
-        table = pa.Table.from_pylist([row.asDict(recursive=True) for row in rows], to_arrow_schema(summary.schema))
-        if table.nbytes <= limits.SMALL_TABLE_BYTES:
-            order = [(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)]
-            return summary.sparkSession.createDataFrame(table.sort_by(order) if order else table, summary.schema)
-    return materialize(summary)
+    rows = _fetch_if_small(summary)
+    if rows is None:
+        return materialize(summary)
+    table = pa.Table.from_pylist([row.asDict(recursive=True) for row in rows], to_arrow_schema(summary.schema))
+    order = [(field.name, "ascending") for field in table.schema if not pa.types.is_nested(field.type)]
+    return summary.sparkSession.createDataFrame(table.sort_by(order) if order else table, summary.schema)
 
 
 def collect_small(summary: DataFrame, what: str) -> list[Row]:

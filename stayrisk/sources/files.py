@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file an unused name on the same file system."""
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a new JSON file, which appears whole or not at all; an existing file is an error."""
     system, location = _locate(spark, path)

@@ -22,17 +22,16 @@ def join_counted(
     heaviest keys are dealt over salts by ``spread``; no other key can hold more than one in ``HOT_KEYS`` facts.
     """
     lookup = store(lookup)
-    if is_small(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-
+    small = is_small(lookup)
     key, n_salts = F.xxhash64(*on), F.least(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    heaviest = lookup.where(F.col(count) > ROWS_PER_SALT).orderBy(F.desc(count)).select(key, n_salts).take(HOT_KEYS)
-    records = ({"_key": hashed, "_salts": salts} for hashed, salts in dict(heaviest).items())
+    heavy = lookup.where(F.col(count) > ROWS_PER_SALT).orderBy(F.desc(count)).select(key, n_salts)
+    records = ({"_key": hashed, "_salts": n} for hashed, n in dict([] if small else heavy.take(HOT_KEYS)).items())
     hot = F.broadcast(local_table(facts.sparkSession, records, "_key bigint, _salts bigint"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(hot, key == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_salts")
 
+    dealt = salted(facts, F.pmod(F.xxhash64(spread), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted(facts, F.pmod(F.xxhash64(spread), salts)).join(repeated, [*on, "_salt"], how).drop("_salt")
+    return dealt.join(F.broadcast(repeated) if small else repeated, [*on, "_salt"], how).drop("_salt")

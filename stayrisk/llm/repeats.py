@@ -6,8 +6,8 @@ strings of that length, are first dealt to blocks such that equal windows always
 
 1. Each window has an anchor that depends on its content. A window whose anchor is unique has no equal.
 2. Each shared anchor has a *home*, one of the regions in which it stands. Copies of a passage thus travel in one piece.
-3. An anchor is *crowded* if too many places share it for one block. Its identical passages are reduced to the
-   earliest, and those that remain are dealt again by longer anchors, at last by the whole window.
+3. An anchor is *crowded* if too many places share it for one block. Its places are split over several blocks, and
+   the windows that come first in theirs are dealt again, now by all their bytes, until no anchor is crowded.
 
 Hashes only route; bytes decide. The result is exact and the same for every partitioning.
 """
@@ -37,7 +37,8 @@ _DOCUMENT_FIELDS = [(name, pa.int64()) for name in DOCUMENT]
 _RUNS = "doc bigint, twin bigint, offset int, start int, n_windows int, anchor bigint, recurs boolean"
 _SPAN = pa.struct([("offset", pa.int32()), ("length", pa.int32())])
 _SPANS = pa.schema([*_DOCUMENT_FIELDS, *_SPAN])
-_PASSAGES = pa.schema([*_SPANS, ("home", pa.int32()), ("bytes", pa.binary())])
+_FINDINGS = pa.schema([*_SPANS, ("bytes", pa.binary())])
+_PASSAGES = pa.schema([*_FINDINGS, ("home", pa.int32()), ("crowded", pa.bool_())])
 _CLEANED = pa.struct([("spans", pa.list_(_SPAN)), ("kept", pa.binary())])
 
 
@@ -54,8 +55,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 256) ->
     A null text is empty. A null id comes last, different texts under one id are ordered by their hash, and repeated
     rows are one document and share its result. Other columns are ignored, and an empty table gives no rows.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
+    if min_length < 1 or crowd < 4:
+        raise ValueError("min_length must be positive, and crowd at least 4")
     texts = docs.select("doc_id", *identity(), text_or_empty().cast("binary").alias("bytes"))
     spans = _repeated_spans(texts.select(*DOCUMENT, F.lit(0).alias("offset"), "bytes"), min_length, crowd)
     found = spans.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("offset", "length"))).alias("found"))
@@ -71,25 +72,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, crowd: int = 256) ->
 
 def _repeated_spans(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     """Byte ranges, possibly overlapping, that together cover just the repeated windows."""
-    homed, copies = [], []
-    for anchor_length, most_places in ((-(-window // 3), crowd), (window, crowd), (window, float("inf"))):
-        passages = store(_shared_passages(texts, window, anchor_length, most_places))
-        homed.append(passages.where(F.col("home").isNotNull()))
-        crowded = passages.where(F.col("home").isNull())
-        if crowded.isEmpty():
-            break
-        earliest = crowded.dropna(subset="bytes").groupBy("bytes").agg(F.min(F.struct(*_PLACE)).alias("place"))
-        texts = store(earliest.select("place.*", "bytes"))
-        originals = texts.select(*_PLACE, F.length("bytes").alias("length"))
-        copies.append(crowded.select(*_SPANS.names).join(originals, _SPANS.names, "left_anti"))
-
-    blocks = reduce(DataFrame.unionByName, homed).repartition("home").sortWithinPartitions("home")
-    repeats = blocks.mapInArrow(partial(_search_blocks, window=window), from_arrow_schema(_SPANS))
-    return reduce(DataFrame.unionByName, copies, repeats)
-
-
-def _shared_passages(texts: DataFrame, window: int, anchor_length: int, most_places: float) -> DataFrame:
-    """The passages whose anchors stand more than once, each with its home, or with none if it is crowded."""
+    spans, anchor_length = [], -(-window // 3)
+    while not spans or not texts.isEmpty():
+        blocks = _shared_passages(texts, window, anchor_length, crowd).repartition("home").sortWithinPartitions("home")
+        findings = store(blocks.mapInArrow(partial(_search_blocks, window=window), from_arrow_schema(_FINDINGS)))
+        spans.append(findings.where(F.isnull("bytes")).drop("bytes"))
+        texts, anchor_length = findings.dropna().drop("length"), window
+    return reduce(DataFrame.unionByName, spans)
+
+
+def _shared_passages(texts: DataFrame, window: int, anchor_length: int, crowd: int) -> DataFrame:
+    """The passages whose anchors stand more than once, each with its home."""
 
     def find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,71 +98,74 @@ def _shared_passages(texts: DataFrame, window: int, anchor_length: int, most_pla
     region = F.hash(*DOCUMENT, F.floor((F.col("offset") + F.col("start")) / REGION_BYTES))
     shared = (
         runs.groupBy("anchor")
-        .agg(F.sum(F.col("recurs").cast("int") + 1).alias("n_places"), F.min(region).alias("home"))
+        .agg(F.sum(F.col("recurs").cast("int") + 1).alias("n_places"), F.min(region).alias("region"))
         .where(F.col("n_places") > 1)
-        .withColumn("home", F.when(F.col("n_places") <= most_places, F.col("home")))
     )
+    # A power of two, so that neighbouring anchors with about as many places are split alike and stay in one passage.
+    n_splits = F.pow(F.lit(2), F.greatest(F.ceil(F.log2(F.col("n_places") / crowd)), F.lit(0))).cast("bigint")
+    home = F.hash("region", F.pmod(region, n_splits))
+    run = F.struct("start", "n_windows", home.alias("home"), (n_splits > 1).alias("crowded"))
     wanted = (
-        join_counted(runs, shared, ["anchor"], "n_places", F.struct(*_PLACE))
+        join_counted(runs, shared, ["anchor"], "n_places", region)
         .groupBy(*_PLACE)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "n_windows", "home"))).alias("runs"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
     )
     return texts.join(store_for_join(wanted), _PLACE).mapInArrow(cut_passages, from_arrow_schema(_PASSAGES))
 
 
 def _passages(batch: pa.RecordBatch, window: int) -> Iterator[dict]:
-    """Cut the wanted runs out of their texts, joining neighbours that go to the same home.
-
-    A crowded run that equals an earlier one of the batch is already known to repeat, and leaves without its bytes.
-    """
-    first_places: dict[bytes, tuple] = {}
-    batch = batch.sort_by([(name, "ascending") for name in _PLACE])
+    """Cut the wanted runs out of their texts, joining neighbours that go to the same home."""
     for doc, twin, offset, text, runs in zip(*(batch[name].to_pylist() for name in [*_PLACE, "bytes"]), batch["runs"]):
         stretches = []
-        for start, n_windows, home in zip(*(field.to_pylist() for field in runs.values.flatten())):
-            end, place = start + n_windows + window - 1, (doc, twin, offset + start)
+        for start, n_windows, *destination in zip(*(field.to_pylist() for field in runs.values.flatten())):
+            end = start + n_windows + window - 1
             if end > len(text):  # Repeated rows can leave two passages at one place; this run is of the longer one.
                 continue
-            is_copy = home is None and first_places.setdefault(text[start:end], place) < place
-            joinable = is_copy or home is not None
-            if joinable and stretches and stretches[-1][1:] == [start + window - 1, home, is_copy]:
+            if stretches and stretches[-1][1:] == [start + window - 1, destination]:
                 stretches[-1][1] = end
             else:
-                stretches.append([start, end, home, is_copy])
-        for start, end, home, is_copy in stretches:
-            values = doc, twin, offset + start, end - start, home, None if is_copy else text[start:end]
-            yield dict(zip(_PASSAGES.names, values))
+                stretches.append([start, end, destination])
+        for start, end, destination in stretches:
+            yield dict(zip(_PASSAGES.names, (doc, twin, offset + start, end - start, text[start:end], *destination)))
 
 
 def _search_blocks(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Pack whole homes, which arrive in order, into blocks and search each block."""
-    block, size = [], 0
+    """Pack whole homes, which arrive in order, into blocks and search each block. Repeated rows enter it once."""
+    block, size, span_of = {}, 0, itemgetter(*_SPANS.names)
     for _, passages in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("home")):
         if size >= BLOCK_BYTES:
-            yield _search_block(block, window)
-            block, size = [], 0
+            yield from _search_block([block[span] for span in sorted(block)], window)
+            block, size = {}, 0
         for passage in passages:
-            block.append(passage)
+            block[span_of(passage)] = passage
             size += passage["length"]
     if block:
-        yield _search_block(block, window)
+        yield from _search_block([block[span] for span in sorted(block)], window)
 
 
-def _search_block(passages: list[dict], window: int) -> pa.RecordBatch:
-    """The spans of the windows that have an earlier equal among these passages."""
-    block = pa.RecordBatch.from_pylist(sorted(passages, key=itemgetter(*DOCUMENT)), _PASSAGES)
+def _search_block(passages: list[dict], window: int) -> Iterator[pa.RecordBatch]:
+    """Search passages that are in document order.
+
+    Yields the spans of the windows that have an earlier equal here, without bytes; and with their bytes those crowded
+    windows that have none, since another block may hold one.
+    """
+    block = pa.RecordBatch.from_pylist(passages, _PASSAGES)
     docs, twins, offsets, lengths = (block[name].to_numpy() for name in _SPANS.names)
     text, bounds = byte_view(block["bytes"])
     within = count_up(lengths)
     is_window = within <= np.repeat(lengths - window, lengths)
+    is_crowded = np.repeat(block["crowded"].to_numpy(zero_copy_only=False), lengths)
     document_ranks = np.cumsum(np.append(False, (docs[1:] != docs[:-1]) | (twins[1:] != twins[:-1])))
     precedence = np.where(is_window, np.repeat((document_ranks << 32) + offsets, lengths) + within, 2**63 - 1)
-
-    repeated = np.flatnonzero(repeated_starts(text, precedence, window) & is_window)
-    run_starts = np.flatnonzero(np.diff(precedence[repeated], prepend=-2) != 1)
-    firsts, n_windows = repeated[run_starts], np.diff(run_starts, append=len(repeated))
-    rows = np.searchsorted(bounds, firsts, "right") - 1
-    return pa.record_batch([docs[rows], twins[rows], offsets[rows] + within[firsts], n_windows + window - 1], _SPANS)
+    is_repeated = repeated_starts(text, precedence, window)
+
+    for marked, is_open in ((is_repeated, False), (is_crowded & ~is_repeated, True)):
+        starts = np.flatnonzero(marked & is_window)
+        run_starts = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (within[starts] == 0))
+        firsts, sizes = starts[run_starts], np.diff(run_starts, append=len(starts)) + window - 1
+        rows = np.searchsorted(bounds, firsts, "right") - 1
+        contents = [text[first : first + size].tobytes() if is_open else None for first, size in zip(firsts, sizes)]
+        yield pa.record_batch([docs[rows], twins[rows], offsets[rows] + within[firsts], sizes, contents], _FINDINGS)
 
 
 def _cut_spans(texts: pa.Array, found: pa.Array) -> pa.Array:

@@ -11,10 +11,10 @@ candidates: the index is broadcast, in as many bounded portions as its size need
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, pairwise
+from itertools import batched, chain, combinations, pairwise, repeat
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from stayrisk import limits
 from stayrisk.llm.corpus import DOCUMENT, identity, store, store_for_join, text_or_empty, unpack_row, whole_row
 from stayrisk.llm.skew import join_counted
+from stayrisk.operators.bounded import is_small
 from stayrisk.session import keep_generated_code_compiled
 
 LONGEST_WINDOW = 64
 
 _BLOCKS, _BLOCK_BITS = 4, 16
-_LOW_BITS = 0x0101010101010101
+_WORDS_PER_STEP, _STEPS_PER_LOOP = 4, 4
 _WEIGHT_UNIT = 10**6
 
 
@@ -75,12 +76,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     keep_generated_code_compiled(docs.sparkSession)
-    worded = benchmark.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
-    items = store(worded.select("item", "words").where(F.size("words") >= matching.shingle_words).distinct())
+    items = store(
+        benchmark.groupBy(_words().alias("words"))
+        .agg(F.collect_set(F.struct("item_id")).alias("item_ids"))
+        .where(F.size("words") >= matching.shingle_words)
+        .withColumn("item", F.xxhash64("words"))
+    )
+    # Every table that is made from the items has at most one row for each of their words.
+    lookup = F.broadcast if is_small(items.select("item_ids", F.explode("words"))) else lambda rows: rows
+    item_ids, items = lookup(items.drop("words")), items.drop("item_ids")
     texts = docs.select(*identity(), "text")
     passages = store(_cut_passages(texts, _candidates(texts, items, matching)))
-    verified = join_counted(passages, _verified(passages, items, matching), ["item", "passage"], "count", F.col("doc"))
-    item_ids = store_for_join(worded.groupBy("item").agg(F.collect_set(F.struct("item_id")).alias("item_ids")))
+    similar = _similar_passages(passages, items, matching, lookup)
+    verified = join_counted(passages, similar, ["item", "passage"], "count", F.col("doc"))
     ranked = F.sort_array(F.collect_list(F.struct("best.rank", "item_id", "best.first_word")))
 
     def described(match: Column) -> Column:
@@ -138,44 +146,60 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """Replace ``words`` by the ``start``, ``size`` and SimHash ``fingerprint`` of each window of the ascending sizes.
 
-    A fingerprint bit is set if it is in more than half of the words' hashes. The 64 bit counts live in the bytes of
-    eight numbers, the *lanes*, so one addition counts eight bits, and each size only adds its further words.
+    A fingerprint bit is set if it is in more than half of the words' hashes. The 64 counts are kept bit-sliced: the
+    k-th *plane* holds bit k of each, so a few logical operations count a whole hash. Each size adds only its own words.
     """
-    carried = [name for name in rows.columns if name != "words"] + ["start"]
-    starts = f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride})) AS start"
-    loaded = (
-        rows.selectExpr(*carried[:-1], "transform(words, word -> xxhash64(word)) AS hashes")
-        .selectExpr("*", starts)
-        .selectExpr(
-            *carried,
-            "size(hashes) - start AS room",
-            *(f"coalesce(get(hashes, start + {place}), 0L) AS h{place}" for place in range(sizes[-1])),
-        )
+    carried = [name for name in rows.columns if name != "words"]
+    windows = (
+        rows.selectExpr(*carried, "transform(words, word -> xxhash64(word)) AS hashes")
+        .selectExpr("*", f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride})) AS start")
+        .selectExpr(*carried, "start", f"slice(hashes, start + 1, {sizes[-1]}) AS hashes")
     )
-    segment_counts = [
-        " + ".join(f"(shiftright(h{word}, {lane}) & {_LOW_BITS})" for word in range(low, high)) + f" AS n{high}_{lane}"
-        for low, high in pairwise([0, *sizes])
-        for lane in range(8)
-    ]
+    planes, kept = [], windows.columns
+    for step, (low, high) in enumerate(pairwise(sorted({*sizes, *range(0, sizes[-1], _WORDS_PER_STEP)}))):
+        hashes = {f"hash{word}": f"coalesce(get(hashes, {word}), 0L)" for word in range(low, high)}
+        windows = windows if step % _STEPS_PER_LOOP else _own_loop(windows)
+        windows = windows.selectExpr(*kept, *planes, *_named(hashes))
+        planes = dict(zip((f"plane{bit}" for bit in range(high.bit_length())), _add_to_planes(planes, hashes)))
+        windows = windows.selectExpr(*kept, *_named(planes))
+        if high in sizes:
+            windows = windows.selectExpr("*", f"{_at_least(planes, high // 2 + 1)} AS print{high}")
+            kept = [*kept, f"print{high}"]
 
-    def majority(size: int) -> str:
-        """Lift each count so that it reaches 64 just when it is over half, and gather those bits."""
-        lift = (63 - size // 2) * _LOW_BITS
-        counts = (" + ".join(f"n{high}_{lane}" for high in sizes if high <= size) for lane in range(8))
-        lanes = (f"shiftleft(shiftright({n} + {lift}, 6) & {_LOW_BITS}, {lane})" for lane, n in enumerate(counts))
-        return f"{' | '.join(lanes)} AS print{size}"
-
-    counted = _own_loop(loaded).selectExpr(*carried, "room", *segment_counts)
-    printed = _own_loop(counted.selectExpr(*carried, "room", *map(majority, sizes)))
     each = F.posexplode(F.array(*(f"print{size}" for size in sizes))).alias("place", "fingerprint")
     return (
-        printed.select(*carried, "room", each)
+        _own_loop(windows.select(*kept).withColumn("room", F.size("hashes")).drop("hashes"))
+        .select(*carried, "start", "room", each)
         .withColumn("size", F.lit(list(sizes))[F.col("place")])
         .where(F.col("size") <= F.col("room"))
         .drop("room", "place")
     )
 
 
+def _named(expressions: dict[str, str]) -> list[str]:
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]
+
+
+def _add_to_planes(planes: Iterable[str], hashes: Iterable[str]) -> Iterator[str]:
+    """SQL for the planes, lowest first, after counting more hashes: a carry-save adder."""
+    carries = list(hashes)
+    for plane in chain(planes, repeat("0L")):
+        addends, carries = carries, []
+        for group in batched(addends, 2):
+            both = f" | ({' & '.join(group)})" if len(group) == 2 else ""
+            carries.append(f"((({' ^ '.join(group)}) & {plane}){both})")
+            plane = f"({' ^ '.join(group)} ^ {plane})"
+        yield plane
+
+
+def _at_least(planes: Iterable[str], threshold: int) -> str:
+    """SQL for the bits whose count reaches a threshold, compared from the lowest plane up."""
+    reached = "-1L"
+    for bit, plane in enumerate(planes):
+        reached = f"({plane} {'&' if threshold >> bit & 1 else '|'} {reached})"
+    return reached
+
+
 def _own_loop(rows: DataFrame) -> DataFrame:
     """End a fused stage with an observation; all steps in one loop would be too long for the JVM to compile."""
     return rows.observe(f"window_starts_{uuid4().hex}", F.count(F.lit(1)))
@@ -184,7 +208,7 @@ def _own_loop(rows: DataFrame) -> DataFrame:
 def _with_block_keys(windows: DataFrame) -> DataFrame:
     """A row per window and block, whose ``key`` packs the window's size, the block's number and its bits."""
     keys = (
-        f"shiftleft(size * {_BLOCKS} + {block}, {_BLOCK_BITS}) | "
+        f"shiftleft(size, {_BLOCK_BITS + 2}) | {block << _BLOCK_BITS} | "
         f"(shiftright(fingerprint, {block * _BLOCK_BITS}) & {2**_BLOCK_BITS - 1})"
         for block in range(_BLOCKS)
     )
@@ -212,7 +236,7 @@ def _shingles(words: Column, width: int) -> Column:
     return F.array_distinct(F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0))), starting_at))
 
 
-def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _similar_passages(passages: DataFrame, items: DataFrame, matching: Matching, lookup: Callable) -> DataFrame:
     """The distinct pairs of ``item`` and ``passage`` that are similar enough, with ``similarity`` and ``count``."""
     n_items = F.lit(items.count())
 
@@ -222,10 +246,10 @@ def _verified(passages: DataFrame, items: DataFrame, matching: Matching) -> Data
     def shingled(rows: DataFrame) -> DataFrame:
         return rows.withColumn("shingle", F.explode(_shingles(F.col("words"), matching.shingle_words))).drop("words")
 
-    own = store(shingled(items))
-    weights = store_for_join(own.groupBy("shingle").agg(weight(F.count("*")).alias("weight")))
-    totals = store_for_join(own.join(weights, "shingle").groupBy("item").agg(F.sum("weight").alias("item_weight")))
-    in_item = store_for_join(own.withColumn("in_item", F.lit(True)))
+    own = shingled(items)
+    weights = lookup(own.groupBy("shingle").agg(weight(F.count("*")).alias("weight")))
+    totals = lookup(own.join(weights, "shingle").groupBy("item").agg(F.sum("weight").alias("item_weight")))
+    in_item = lookup(own.withColumn("in_item", F.lit(True)))
     pairs = passages.groupBy("item", "passage").count().withColumn("words", F.split("passage", " "))
     shared = F.zeroifnull(F.sum(F.when(F.col("in_item"), F.col("weight"))))
     passage_weight = F.sum(F.coalesce("weight", weight(F.lit(1))))

@@ -12,9 +12,9 @@ from stayrisk.sources.scratch import checkpoint
 
 WEIGHT = "weight"
 
-# Partitions grow with the square root of the rows, which balances work against task overhead, up to a size cap.
+# Partitions grow in proportion to the rows. Small sets get more, by their square root, which still pays for a task.
 _ROWS_FOR_ONE_PARTITION = 7000
-_MOST_ROWS_PER_PARTITION = 1_000_000
+_MOST_ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)

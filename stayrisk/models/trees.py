@@ -28,13 +28,13 @@ from stayrisk.sources.scratch import materialize, scratch_path
 # MLlib grows no deeper trees than this.
 DEEPEST = 30
 
-# A forest is grown in batches of about this many nodes, a few at a time, which bounds the memory it needs.
-_NODES_PER_BATCH = 120_000
+MAX_BINS = 32
+
 _BATCHES_AT_ONCE = 8
 
 # Deeper trees are not sent along with every level's tasks; each row remembers its node instead.
 _DEEPEST_SHIPPED = 10
-_LEVELS_PER_CHECKPOINT = 3
+_LEVELS_PER_CHECKPOINT = 5
 
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, rawCount: bigint, "
@@ -45,21 +45,40 @@ _SAVED_NODES = (
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_features`` are tried per split (a number, or 'sqrt'); a node needs ``min_split`` stays to be split."""
+    """``max_features`` are tried per split (a number, or 'sqrt'); a node needs ``min_split`` stays to be split.
+
+    A feature is cut only between ``max_bins`` ranges of about equal size. ``trees_per_fit`` trees share their passes
+    over the rows and their seed, and are in memory together; lower it for deep trees on very many stays.
+    """
 
     n_trees: int = 42
     max_depth: int = 6
     max_features: int | str = 6
     min_split: int = 2
+    max_bins: int = MAX_BINS
+    trees_per_fit: int = 100
+
+    @property
+    def batches(self) -> list[range]:
+        """The tree numbers of each fit."""
+        starts = range(0, self.n_trees, self.trees_per_fit)
+        return [range(start, min(start + self.trees_per_fit, self.n_trees)) for start in starts]
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The size and step of gradient boosting under log loss."""
+    """The size and step of gradient boosting under log loss.
+
+    A split must leave ``min_leaf`` stays on each side and explain ``min_variance`` of its node's targets. A feature is
+    cut only between ``max_bins`` ranges of about equal size.
+    """
 
     n_trees: int = 40
     learning_rate: float = 0.07
     max_depth: int = 3
+    min_leaf: int = 1
+    min_variance: float = 0.0
+    max_bins: int = MAX_BINS
 
 
 @dataclass(frozen=True)
@@ -121,25 +140,17 @@ def dense_training_set(rows: DataFrame, weight: Column | None = None) -> Trainin
 
 def fit_forest(training: TrainingSet, settings: ForestSettings, seed: int = DEFAULT_SEED) -> TreeModel:
     """Trees on bootstrap samples, whose leaves hold their share of positives."""
-    batches = forest_batches(training, settings.max_depth, settings.n_trees)
     nodes = map_together(
         training.rows.sparkSession,
-        lambda trees: grow_forest_trees(training, trees, settings.max_depth, settings.max_features, seed),
-        batches,
+        lambda trees: grow_forest_trees(training, trees, settings, seed),
+        settings.batches,
         at_once=_BATCHES_AT_ONCE,
     )
     return TreeModel(materialize(prune_forest(reduce(DataFrame.union, nodes), settings)))
 
 
-def forest_batches(training: TrainingSet, max_depth: int, n_trees: int) -> list[range]:
-    """Runs of tree numbers that are small enough to be grown in one fit."""
-    most_nodes = min(2 ** (min(max_depth, DEEPEST) + 1), training.n_rows)
-    step = max(_NODES_PER_BATCH // most_nodes, 1)
-    return [range(start, min(start + step, n_trees)) for start in range(0, n_trees, step)]
-
-
 def grow_forest_trees(
-    training: TrainingSet, trees: range, max_depth: int, max_features: int | str, seed: int = DEFAULT_SEED
+    training: TrainingSet, trees: range, settings: ForestSettings, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The nodes of one batch of a forest.
 
@@ -148,10 +159,11 @@ def grow_forest_trees(
     """
     forest = _Forest(
         numTrees=len(trees),
-        maxDepth=min(max_depth, DEEPEST),
-        featureSubsetStrategy=str(max_features),
+        maxDepth=min(settings.max_depth, DEEPEST),
+        maxBins=settings.max_bins,
+        featureSubsetStrategy=str(settings.max_features),
         weightCol=WEIGHT,
-        cacheNodeIds=max_depth > _DEEPEST_SHIPPED,
+        cacheNodeIds=settings.max_depth > _DEEPEST_SHIPPED,
         checkpointInterval=_LEVELS_PER_CHECKPOINT,
         # MLlib adds the partition number to its seed, so the batches' seeds are set far apart.
         seed=hash((seed, trees.start)),
@@ -177,7 +189,10 @@ def grow_boosted_trees(training: TrainingSet, settings: BoostingSettings) -> Dat
     boosted = _Booster(
         maxIter=settings.n_trees,
         stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
+        maxDepth=min(settings.max_depth, DEEPEST),
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf,
+        minInfoGain=settings.min_variance,
         weightCol=WEIGHT,
         seed=DEFAULT_SEED,
     ).fit(training.rows)

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrisk import recipes
 from stayrisk.concurrency import together
-from stayrisk.models.early_stopping import StoppedBoosting, StoppingSettings, boost_until_stalled
+from stayrisk.models.early_stopping import StoppedBoosting, StoppingSettings, boost_until_stalled, boosting_training_set
 from stayrisk.models.stacking import LeafEncoder, LeafStack
 from stayrisk.models.trees import (
     BoostingSettings,
@@ -19,7 +20,7 @@ from stayrisk.models.trees import (
 from stayrisk.operators.bounded import local_table
 from stayrisk.operators.sampling import LINEAR, TRAIN, TREES, VALIDATION
 from stayrisk.plans.experiment import Experiment, stacking_experiment, tuning_experiment
-from stayrisk.plans.inputs import stored_cohort
+from stayrisk.plans.inputs import stored_cohort_for
 from stayrisk.sources.job_folder import JobFolder
 
 FOREST, BOOSTING = "random_forest", "gradient_boosting"
@@ -43,7 +44,7 @@ def fit_stack(experiment: Experiment, trees: TreeModel, c_value: float) -> LeafS
 
 
 def _train_trees(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    experiment = stacking_experiment(stored_cohort(spark, data_dir))
+    experiment = stacking_experiment(stored_cohort_for(spark, data_dir, recipes.STACKING))
     return experiment.publish(JobFolder.open(spark, name, output_dir), {name: fit_trees(experiment, name)}, "auc")
 
 
@@ -59,7 +60,7 @@ def gradient_boosting(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _train_stack(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     out = JobFolder.open(spark, STACK_NAMES[name], output_dir)
-    experiment = stacking_experiment(stored_cohort(spark, data_dir))
+    experiment = stacking_experiment(stored_cohort_for(spark, data_dir, recipes.STACKING))
     trees = fit_trees(experiment, name)
     classifiers = {STACK_NAMES[name]: fit_stack(experiment, trees, STACK_C[name]), name: trees}
     return experiment.publish(out, classifiers, "auc", "classification_report", "lift_table", "top_decile_confusion")
@@ -85,7 +86,7 @@ def importance_table(experiment: Experiment, models: Mapping[str, TreeModel]) ->
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their share of the impurity reduction in the forest and in the boosted trees."""
-    experiment = stacking_experiment(stored_cohort(spark, data_dir))
+    experiment = stacking_experiment(stored_cohort_for(spark, data_dir, recipes.STACKING))
     forest, boosted = together(spark, lambda: fit_trees(experiment, FOREST), lambda: fit_trees(experiment, BOOSTING))
     ranked = importance_table(experiment, {FOREST: forest, BOOSTING: boosted})
     return ranked.withColumn("in_top_eight", F.col("importance_rank") <= TOP_FEATURES)
@@ -93,13 +94,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_stopped_boosting(experiment: Experiment, settings: StoppingSettings) -> StoppedBoosting:
     """Boost on the 'train' set until the AUC of the 'validation' set stalls."""
-    return boost_until_stalled(experiment.subset(TRAIN), experiment.subset(VALIDATION), settings)
+    return boost_until_stalled(boosting_training_set(experiment.subset(TRAIN)), experiment.subset(VALIDATION), settings)
 
 
 def boosting_early_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train class-weighted boosted trees until the validation AUC stops improving, and score the cohort."""
     out = JobFolder.open(spark, "boosting_early_stop", output_dir)
-    experiment = tuning_experiment(stored_cohort(spark, data_dir)).with_validation()
+    experiment = tuning_experiment(stored_cohort_for(spark, data_dir, recipes.TREE)).with_validation()
     boosted = fit_stopped_boosting(experiment, StoppingSettings())
     aucs = boosted.validation_aucs
     history = [{"round_no": number, "validation_auc": auc} for number, auc in enumerate(aucs, start=1)]

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
-from stayrisk.models.early_stopping import StoppingSettings, boost_until_stalled
+from stayrisk.models import early_stopping
+from stayrisk.models.early_stopping import StoppingSettings, boost_until_stalled, boosting_training_set
 from stayrisk.models.stacking import LeafEncoder
 from stayrisk.models.trees import (
     BoostingSettings,
@@ -98,23 +99,31 @@ def test_only_leaves_reached_while_fitting_have_slots(forest, rows):
     assert set(np.concatenate(slots)) == set(range(encoder.width))
 
 
-def test_boosting_stops_when_the_validation_auc_stalls(rows, validation):
-    boosted = boost_until_stalled(rows, validation, StoppingSettings(learning_rate=0.5, patience=3, max_rounds=30))
+def test_boosting_stops_when_the_validation_auc_stalls(rows, validation, monkeypatch):
+    weighted, settings = boosting_training_set(rows), StoppingSettings(learning_rate=0.5, patience=3, max_rounds=30)
+    boosted = boost_until_stalled(weighted, validation, settings)
     assert len(boosted.validation_aucs) == boosted.best_round + 3
     assert boosted.model.nodes.select("tree_no").distinct().count() == boosted.best_round
     scored = as_pandas(boosted.model.score(validation))
     assert brute_force.auc(scored.label, scored.prob) == pytest.approx(max(boosted.validation_aucs))
     assert max(boosted.validation_aucs) > 0.7
+    monkeypatch.setattr(early_stopping, "_FIRST_SIZE", 3)
+    assert boost_until_stalled(weighted, validation, settings).validation_aucs == boosted.validation_aucs
 
 
-def test_every_split_brings_the_minimum_drop_in_weighted_loss(rows, validation):
-    settings = StoppingSettings(learning_rate=1.0, max_depth=2000, min_gain=1.5, max_rounds=1)
-    nodes = as_pandas(boost_until_stalled(rows, validation, settings).model.nodes, "node_no")
-    assert nodes.gain.min() >= 1.5 and nodes.node_no.max() >= 16
+def test_the_root_splits_only_for_the_minimum_drop_in_loss_and_leaves_grow_with_it(rows, validation):
+    weighted = boosting_training_set(rows)
+    settings = StoppingSettings(learning_rate=0.3, max_depth=2000, min_gain=0.2)
+    nodes = as_pandas(fit_boosting(weighted, settings.for_mllib(weighted, 3)).nodes)
+    assert nodes.n_rows.min() == np.ceil(np.sqrt(2 * 0.2 * 500)) and nodes.node_no.max() >= 16
 
-    data, root = as_pandas(rows), nodes.iloc[0]
+    def second_root(min_gain):
+        stumps = replace(settings, max_depth=1, min_gain=min_gain).for_mllib(weighted, 2)
+        return fit_boosting(weighted, replace(stumps, min_leaf=1)).nodes.where("tree_no = 1 AND node_no = 1").first()
+
+    data, root = as_pandas(rows), second_root(40)
     weights = np.where(data.label == 1, (data.label == 0).sum() / data.label.sum(), 1)
-    is_right = np.stack(data.features)[:, int(root.feature_no)] > root.threshold
+    is_right = np.stack(data.features)[:, root.feature_no] > root.threshold
     slopes, curvatures = np.bincount(is_right, weights * (data.label - 0.5)), np.bincount(is_right, weights / 4)
-    assert root.gain == pytest.approx(sum(slopes**2 / (curvatures + 1) / 2))
-    assert boost_until_stalled(rows, validation, replace(settings, min_gain=root.gain + 1)).model.nodes.count() == 1
+    drop = sum(slopes**2 / curvatures / 2)
+    assert second_root(0.99 * drop).feature_no == root.feature_no and second_root(1.01 * drop).feature_no is None

@@ -1,7 +1,7 @@
 """Penalised logistic regression on sparse features."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from numpy.polynomial import chebyshev
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from stayrisk.concurrency import map_together
 from stayrisk.functions.constants import constant
 from stayrisk.functions.numeric import log_loss, sigmoid
 from stayrisk.functions.vectors import FEATURES, dot, to_mllib_vector
-from stayrisk.kernels.arrays import matrix_lists, sparse_product
+from stayrisk.kernels.arrays import matrix_lists, sparse_entries, sparse_product
 from stayrisk.models.training_set import WEIGHT, TrainingSet
 from stayrisk.operators.sampling import balanced_weight, class_counts
 from stayrisk.schema import KEY, LABEL
@@ -36,9 +37,13 @@ _TOLERANCE = 1e-9
 _LOSS_CURVATURE = 0.25
 _FAR_OUT = 1e12
 
-# A penalty path starts from this many intervals, and halves them until no coefficient is in doubt by more than this.
-_PATH_INTERVALS = 12
-_PATH_TOLERANCE = 5e-6
+# Slopes of the mean objective: a fit with more than the first has failed, and one with less than the second is exact.
+_LARGEST_GAP = 1e-3
+_NEGLIGIBLE_GAP = 1e-7
+
+# A penalty path guesses from this many fits. Interpolation through them magnifies their errors by at most the slack.
+_PATH_NODES = 13
+_GUESS_SLACK = 3
 
 
 @dataclass(frozen=True)
@@ -99,11 +104,21 @@ def pattern_training_set(rows: DataFrame, width: int, balanced: bool) -> Trainin
     return sparse_training_set(materialize(merge_equal_rows(rows)), width, weight, key="pattern")
 
 
-def fit_logistic(training: TrainingSet, c_value: float, penalty: Penalty = "l2") -> LogisticModel:
+def fit_logistic(
+    training: TrainingSet, c_value: float, penalty: Penalty = "l2", precondition: bool = True
+) -> LogisticModel:
     """Minimise the penalty plus ``c_value`` times the weighted sum of log losses; the intercept is free.
 
     The penalty is half the sum of the squared coefficients ('l2') or the sum of their absolute values ('l1').
+    ``precondition`` shortens an L2 fit with a synthetic row of next to no weight; see ``_scaling_row``. The result
+    is checked on the real rows alone, and one that is not their optimum is an error.
     """
+    model = _solve(training, c_value, penalty, precondition)
+    _require_optimum(optimality_gaps(training, [model], [c_value], penalty))
+    return model
+
+
+def _solve(training: TrainingSet, c_value: float, penalty: Penalty = "l2", precondition: bool = True) -> LogisticModel:
     fitted = LogisticRegression(
         regParam=1 / (c_value * training.total_weight),
         elasticNetParam=float(penalty == "l1"),
@@ -112,12 +127,53 @@ def fit_logistic(training: TrainingSet, c_value: float, penalty: Penalty = "l2")
         weightCol=WEIGHT,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(training.rows.union(_scaling_row(training, c_value)) if penalty == "l2" else training.rows)
+    ).fit(training.rows.union(_scaling_row(training, c_value)) if penalty == "l2" and precondition else training.rows)
     if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        log.warning("The logistic fit with C = %s had not converged after %s iterations", c_value, _MAX_ITERATIONS)
+        raise ArithmeticError(f"The logistic fit with C = {c_value} did not converge in {_MAX_ITERATIONS} iterations")
     return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 
+def _require_optimum(gaps: np.ndarray) -> None:
+    log.debug("Largest slope after %s logistic fits: %.1e", len(gaps), gaps.max())
+    if not gaps.max() <= _LARGEST_GAP:
+        raise ArithmeticError(f"A logistic fit did not converge: its mean objective still has a slope of {gaps.max()}")
+
+
+def optimality_gaps(
+    training: TrainingSet, models: Sequence[LogisticModel], c_values: Sequence[float], penalty: Penalty = "l2"
+) -> np.ndarray:
+    """Per model, the steepest slope that is left in its objective, per unit of weight; all from one pass.
+
+    It is zero at the optimum. A feature whose mean size exceeds 1 is measured in units of that size.
+    """
+    weights = np.array([model.coefficients for model in models])
+    intercepts, width = np.array([model.intercept for model in models]), training.width
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A line of slopes for each model, the intercept's first, and a last line of the features' sizes."""
+        totals = np.zeros((len(weights) + 1, width + 1))
+        for batch in batches:
+            rows, indices, values = sparse_entries(batch[FEATURES])
+            probs = (1 + np.tanh((sparse_product(batch[FEATURES], weights) + intercepts) / 2)) / 2
+            row_weights = batch[WEIGHT].to_numpy()
+            for line, residuals in zip(totals, row_weights * (probs.T - batch[LABEL].to_numpy())):
+                line += np.append(residuals.sum(), np.bincount(indices, values * residuals[rows], width))
+            totals[-1, 1:] += np.bincount(indices, np.abs(values) * row_weights[rows], width)
+        yield pa.record_batch({"line": np.arange(len(totals)), "totals": matrix_lists(totals)})
+
+    entries = F.unwrap_udt(F.col(FEATURES)).dropFields("type", "size")
+    partial = training.rows.withColumn(FEATURES, entries).mapInArrow(add_up, "line bigint, totals array<double>")
+    lines = dict(partial.groupBy("line").agg(Summarizer.sum(array_to_vector(F.col("totals")))).collect())
+    *slopes, sizes = (lines[line].toArray() / training.total_weight for line in range(len(lines)))
+
+    slopes, pull = np.array(slopes), 1 / (np.array(c_values)[:, None] * training.total_weight)
+    if penalty == "l2":
+        slopes[:, 1:] += pull * weights
+    else:
+        slopes[:, 1:] += np.where(weights == 0, -slopes[:, 1:].clip(-pull, pull), pull * np.sign(weights))
+    return np.abs(slopes / sizes.clip(min=1)).max(axis=1)
+
+
 def _scaling_row(training: TrainingSet, c_value: float) -> DataFrame:
     """A row so light that it leaves the optimum alone, yet so far out that it widens every feature's variance.
 
@@ -132,31 +188,31 @@ def _scaling_row(training: TrainingSet, c_value: float) -> DataFrame:
 
 
 def fit_penalty_path(training: TrainingSet, c_values: Sequence[float]) -> list[LogisticModel]:
-    """The L2 optimum for each of many ``c_values``, from far fewer fits.
+    """The L2 optimum for each of many ``c_values``, each either fitted or shown to be optimal on the training rows.
 
-    The optimum is an analytic function of log C, so its Chebyshev series converges geometrically. Fits at
-    Chebyshev nodes are added until the last term of the series is negligible for every coefficient. If
-    that would take as many fits as there are values, each value is fitted by itself.
+    The optimum is an analytic function of log C, so a Chebyshev series through a few fits gives a close first guess
+    for every value. One pass takes the slopes of all guesses. A guess stands if it is about as near to its optimum as
+    the solver's own results are; every other value is fitted by itself.
     """
 
-    def fit_all(values: Sequence[float]) -> list[LogisticModel]:
-        return map_together(training.rows.sparkSession, lambda c_value: fit_logistic(training, c_value), values)
+    def fit_all(values: Sequence[float]) -> tuple[list[LogisticModel], float]:
+        models = map_together(training.rows.sparkSession, lambda c_value: _solve(training, c_value), values)
+        _require_optimum(gaps := optimality_gaps(training, models, values))
+        return models, gaps.max()
 
     logs = np.log(c_values)
     middle, radius = (logs.max() + logs.min()) / 2, np.ptp(logs) / 2
-    fitted, intervals = {}, _PATH_INTERVALS
-    while intervals + 1 < len(set(c_values)):
-        turns = [turn for turn in np.linspace(0, 1, intervals + 1) if turn not in fitted]
-        fitted.update(zip(turns, fit_all(np.exp(middle + radius * np.cos(np.pi * np.array(turns))).tolist())))
-        optima = [[model.intercept, *model.coefficients] for model in fitted.values()]
-        series = chebyshev.chebfit(np.cos(np.pi * np.array(list(fitted))), optima, intervals)
-        last_term = np.abs(series[-1]).max()
-        log.debug("Penalty path from %s fits: last term %.1e", len(fitted), last_term)
-        if last_term <= _PATH_TOLERANCE:
-            path = chebyshev.chebval((logs - middle) / radius, series).T.tolist()
-            return [LogisticModel(intercept, coefficients) for intercept, *coefficients in path]
-        intervals *= 2
-    return fit_all(c_values)
+    nodes = np.cos(np.linspace(0, np.pi, min(_PATH_NODES, len(set(c_values)))))
+    fitted, solver_gap = fit_all(np.exp(middle + radius * nodes).tolist())
+    series = chebyshev.chebfit(nodes, [[model.intercept, *model.coefficients] for model in fitted], len(nodes) - 1)
+    guesses = chebyshev.chebval((logs - middle) / (radius or 1), series).T.tolist()
+    path = [LogisticModel(intercept, coefficients) for intercept, *coefficients in guesses]
+
+    allowed = np.clip(_GUESS_SLACK * solver_gap, _NEGLIGIBLE_GAP, _LARGEST_GAP)
+    missed = np.flatnonzero(~(optimality_gaps(training, path, c_values) <= allowed)).tolist()
+    log.info("Penalty path: %s of %s guesses have a slope above %.1e and are fitted", len(missed), len(path), allowed)
+    refitted = dict(zip(missed, fit_all([c_values[number] for number in missed])[0])) if missed else {}
+    return [refitted.get(number, guess) for number, guess in enumerate(path)]
 
 
 def score_candidates(rows: DataFrame, models: Sequence[LogisticModel]) -> DataFrame:

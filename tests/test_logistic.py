@@ -7,12 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stayrisk.models import logistic
 from stayrisk.models.training_set import TrainingSet
+from stayrisk.operators.bounded import local_table
 from stayrisk.plans import linear_models, tuning
 from stayrisk.plans.inputs_sql import NEWEST_MESSAGES
 from stayrisk.sources.job_folder import JobFolder
 from tests import brute_force
-from tests.helpers import as_pandas, running
+from tests.helpers import SPARSE, as_pandas, running
 
 
 @pytest.fixture(scope="module")
@@ -139,6 +141,38 @@ def test_only_training_stays_are_resampled(results, out, name):
     assert out.child(name).read_report("class_counts")["after"] == {"negatives": negatives, "positives": negatives}
 
 
+@pytest.fixture(scope="module")
+def problem(spark, cohort):
+    """The one-hot features of the cohort, as a matrix and as a training set."""
+    matrix = brute_force.one_hot_matrix(cohort)
+    records = [
+        {"encounter_id": key, "label": label, "features": {"indices": np.flatnonzero(row), "values": row[row != 0]}}
+        for key, label, row in zip(cohort.index, cohort.label, matrix.to_numpy(float))
+    ]
+    rows = local_table(spark, records, f"encounter_id bigint, label int, features {SPARSE}")
+    return matrix, logistic.sparse_training_set(rows, matrix.shape[1])
+
+
+def test_the_scaling_row_leaves_the_optimum_alone(problem):
+    fast, plain = (logistic.fit_logistic(problem[1], 0.5, precondition=switch) for switch in (True, False))
+    np.testing.assert_allclose(fast.coefficients, plain.coefficients, atol=1e-4)
+
+
+@pytest.mark.parametrize("setting, value", [("_MAX_ITERATIONS", 2), ("_TOLERANCE", 0.2)])
+def test_an_unconverged_fit_is_an_error(problem, monkeypatch, setting, value):
+    monkeypatch.setattr(logistic, setting, value)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.fit_logistic(problem[1], 10)
+
+
+def test_poor_guesses_on_the_penalty_path_are_fitted(problem, cohort, monkeypatch):
+    monkeypatch.setattr(logistic, "_PATH_NODES", 2)
+    (matrix, training), c_values = problem, [1.0, 0.2, 0.02, 0.001]
+    for c_value, model in zip(c_values, logistic.fit_penalty_path(training, c_values)):
+        expected = brute_force.newton_logistic(matrix, cohort.label, 1.0, c_value)
+        np.testing.assert_allclose([model.intercept, *model.coefficients], expected, atol=1e-5)
+
+
 def test_one_class_cannot_be_trained_on(spark):
     with pytest.raises(ValueError, match="both"):
         TrainingSet.of(spark.range(5).withColumn("label", F.lit(0)), F.lit(0), key="id")

@@ -62,10 +62,11 @@ def test_exact_search_over_many_cells_with_copies_and_outliers(spark, tight_limi
         assert_same_rows(results["shuffled"].result(), results["plain"].result())
 
 
-def test_approximate_search_reaches_its_recall_over_many_cells(spark, monkeypatch):
+@pytest.mark.parametrize("n_points", [600, 2500])
+def test_approximate_search_reaches_its_recall_at_any_size(spark, monkeypatch, n_points):
     monkeypatch.setattr(limits, "CELL_POINTS", 40)
     monkeypatch.setattr(limits, "BLOCK_POINTS", 200)
-    matrix = np.random.default_rng(2).normal(size=(2500, 6))
+    matrix = np.random.default_rng(2).normal(size=(n_points, 6))
     found = as_pandas(nearest_neighbours(as_points(spark, matrix), recall=0.93))
     assert 0.9 < recall_of(found, pd.DataFrame(matrix), 1e-9) < 0.97
 

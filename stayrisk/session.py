@@ -16,6 +16,13 @@ SETTINGS = {
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _LARGEST_COMPILED_METHOD = 8000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override the defaults above."""
@@ -32,3 +39,10 @@ def keep_generated_code_compiled(spark: SparkSession) -> None:
     """
     if spark.conf.get(_METHOD_LIMIT, None) is None:
         spark.conf.set(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
+
+
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Have new streams keep their state in RocksDB instead of on the heap, unless the session says otherwise."""
+    for name, value in _STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

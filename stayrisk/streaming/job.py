@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayrisk.operators.bounded import local_table
+from stayrisk.session import keep_stream_state_on_disk
 from stayrisk.sources import files
 from stayrisk.sources.job_folder import JobFolder
 
@@ -28,6 +29,7 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job; the keywords are those of ``DataStreamWriter.trigger``."""
+        keep_stream_state_on_disk(stream.sparkSession)
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.start(checkpointLocation=f"{self.folder.path}/{_CHECKPOINT}")

@@ -7,20 +7,26 @@ from stayrisk import limits
 from stayrisk.functions.conditions import first_match
 from stayrisk.operators.selection import MESSAGE_VERSION, distinct_stays, newest_messages, select_cohort
 from stayrisk.schema import FEED_SCHEMA, KEY, LABEL, PATIENT
+from stayrisk.sources.job_folder import JobFolder
 from stayrisk.sources.scratch import materialize
+from stayrisk.sources.tables import STAYS
 
 
 def as_stay_table(stays: DataFrame) -> DataFrame:
-    """One row per stay, with room for the version of the message that may later replace it."""
+    """One row per stay, with room for the version of the message that may later replace it.
+
+    Stays are laid out by ranges of their ids, so that a feed of recent stays touches few files.
+    """
     no_version = {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in MESSAGE_VERSION}
-    return distinct_stays(stays).withColumns({"origin": F.lit("kept"), **no_version})
+    return distinct_stays(stays).repartitionByRange(KEY).withColumns({"origin": F.lit("kept"), **no_version})
 
 
-def upsert_stays(table: DataFrame, feed: DataFrame) -> DataFrame:
-    """The stay table after the feed. A message replaces a row only if it is newer than the row's version.
+def upsert_stays(out: JobFolder, feed: DataFrame) -> DataFrame:
+    """Apply a feed to a folder's stay table, rewriting only the files that it touches, and return the new table.
 
-    So feeds may be applied repeatedly and in any order. ``origin`` tells whether a stay is as first
-    stored ('kept'), was replaced ('updated') or is known only from messages ('inserted').
+    A message replaces a row only if it is newer than the row's version, so feeds may be applied repeatedly and in any
+    order. ``origin`` tells whether a stay is as first stored ('kept'), was replaced ('updated') or is known only from
+    messages ('inserted').
     """
     newest = materialize(newest_messages(feed))
     are_few = newest.count() <= limits.BROADCAST_KEYS
@@ -28,42 +34,44 @@ def upsert_stays(table: DataFrame, feed: DataFrame) -> DataFrame:
     def keys_of(rows: DataFrame) -> DataFrame:
         return F.broadcast(rows.select(KEY)) if are_few else rows.select(KEY)
 
-    version = F.struct(*MESSAGE_VERSION)
-    stored = table.join(keys_of(newest), KEY, "left_semi").select(KEY, "origin", version.alias("stored_version"))
-    changes = (
-        newest.join(stored, KEY, "left")
-        .where(F.col("origin").isNull() | (version > F.col("stored_version")))
-        .withColumn("origin", F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted"))
-        .drop("stored_version")
-    )
-    return table.join(keys_of(changes), KEY, "left_anti").unionByName(changes)
+    def merged(table: DataFrame) -> DataFrame:
+        version = F.struct(*MESSAGE_VERSION)
+        stored = table.join(keys_of(newest), KEY, "left_semi").select(KEY, "origin", version.alias("stored_version"))
+        changes = (
+            newest.join(stored, KEY, "left")
+            .where(F.col("origin").isNull() | (version > F.col("stored_version")))
+            .withColumn("origin", F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted"))
+            .drop("stored_version")
+        )
+        return table.join(keys_of(changes), KEY, "left_anti").unionByName(changes)
 
+    return out.rewrite(STAYS, keys_of(newest), merged)
 
-def refreshed_cohort(cohort: DataFrame, stays: DataFrame, feed: DataFrame) -> DataFrame:
-    """The cohort of ``stays`` after all messages so far.
 
-    A feed of few stays re-selects only the patients it touches, as new or as former owner of a stay,
-    and shuffles nobody else. A larger one is cheaper to apply by selecting the whole cohort afresh.
-    """
-    newest = materialize(newest_messages(feed))
+def current_stays(stays: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per stay: its newest message, or else its stored row."""
+    return newest_messages(stays.unionByName(messages, allowMissingColumns=True)).drop(*MESSAGE_VERSION)
+
 
-    def reselect(known: DataFrame) -> DataFrame:
-        current = newest_messages(known.unionByName(newest, allowMissingColumns=True))
-        return select_cohort(current.drop(*MESSAGE_VERSION))
+def refreshed_cohort(cohort: DataFrame, stays: DataFrame, earlier: DataFrame, feed: DataFrame) -> DataFrame:
+    """The cohort after a feed, given the ``cohort`` of the ``stays`` after the ``earlier`` messages.
 
-    touched = _touched_patients(stays, feed, newest)
+    A feed of few stays re-selects only the patients it touches, as new or as former owner of a stay, and shuffles
+    nobody else's stored stays. A larger one is cheaper to apply by selecting the whole cohort afresh.
+    """
+    messages = earlier.unionByName(feed)
+    touched = _touched_patients(stays.select(KEY, PATIENT).union(messages.select(KEY, PATIENT)), feed)
     if touched is None:
-        return reselect(stays)
-    untouched = cohort.join(touched, PATIENT, "left_anti")
-    return untouched.unionByName(reselect(stays.join(touched, PATIENT, "left_semi"))).select(*cohort.columns)
+        return select_cohort(current_stays(stays, messages))
+    current = current_stays(stays.join(touched, PATIENT, "left_semi"), messages).join(touched, PATIENT, "left_semi")
+    return cohort.join(touched, PATIENT, "left_anti").unionByName(select_cohort(current)).select(*cohort.columns)
 
 
-def _touched_patients(stays: DataFrame, feed: DataFrame, newest: DataFrame) -> DataFrame | None:
+def _touched_patients(ownerships: DataFrame, feed: DataFrame) -> DataFrame | None:
     """Everyone who ever owned a stay of the feed, marked for broadcast; None if they are too many."""
-    if newest.count() > limits.BROADCAST_KEYS:
+    if feed.count() > limits.BROADCAST_KEYS:
         return None
-    first_owners = stays.join(F.broadcast(newest.select(KEY)), KEY, "left_semi").select(PATIENT)
-    owners = materialize(first_owners.union(feed.select(PATIENT)).distinct())
+    owners = materialize(ownerships.join(F.broadcast(feed.select(KEY)), KEY, "left_semi").select(PATIENT).distinct())
     return F.broadcast(owners) if owners.count() <= limits.BROADCAST_KEYS else None
 
 

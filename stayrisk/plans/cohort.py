@@ -8,12 +8,16 @@ from stayrisk.operators.changes import as_stay_table, cohort_changes, refreshed_
 from stayrisk.operators.confusion import PROB, is_usable_score
 from stayrisk.operators.preparation import Recipe
 from stayrisk.operators.profiling import positive_rates, rates_by_level
-from stayrisk.operators.selection import select_cohort, selection_funnel
+from stayrisk.operators.selection import newest_messages, select_cohort, selection_funnel
 from stayrisk.plans.inputs import read_cohort, read_scores, read_stays
 from stayrisk.schema import DIAGNOSIS_GROUPS, KEY, LABEL, PATIENT, STAY_COLUMNS
+from stayrisk.sources import files
 from stayrisk.sources.job_folder import JobFolder
 from stayrisk.sources.scratch import write_and_read
-from stayrisk.sources.tables import read_table
+from stayrisk.sources.tables import STAYS, read_table
+
+# Lies inside a version of the cohort, where the underscore hides it from readers of that table.
+_APPLIED_MESSAGES = "_applied/messages"
 
 
 def first_stay_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,17 +86,22 @@ def merge_feed_into_encounters(spark: SparkSession, data_dir: str, output_dir: s
     interrupted merge is finished by running it again, and further feeds can be merged in any order.
     """
     out = JobFolder.open(spark, "merge_feed_into_encounters", output_dir)
-    table = out.write_once("stays", lambda: as_stay_table(read_stays(spark, data_dir)))
-    merged = out.write("stays", upsert_stays(table, read_table(spark, data_dir, "encounter_feed")))
-    return merged.select(*STAY_COLUMNS, "origin")
+    out.write_once(STAYS, lambda: as_stay_table(read_stays(spark, data_dir)))
+    return upsert_stays(out, read_table(spark, data_dir, "encounter_feed")).select(*STAY_COLUMNS, "origin")
 
 
 def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored ``cohort`` up to date with all messages so far, and list the patients whose entry changed."""
+    """Bring the stored ``cohort`` up to date with a feed, and list the patients whose entry changed.
+
+    The folder remembers each stay's newest message, so a feed may hold only new messages, or all so far.
+    """
     out = JobFolder.open(spark, "refresh_cohort", output_dir)
-    stays = read_stays(spark, data_dir)
+    stays, feed = read_stays(spark, data_dir), read_table(spark, data_dir, "encounter_feed")
     old = out.write_once("cohort", lambda: select_cohort(stays))
-    refreshed = refreshed_cohort(old, stays, read_table(spark, data_dir, "encounter_feed"))
-    # The new cohort takes effect only after its changes are stored, so that a stop cannot lose them.
+    remembered = f"{out.locate('cohort')}/{_APPLIED_MESSAGES}"
+    earlier = spark.read.parquet(remembered) if files.exists(spark, remembered) else feed.limit(0)
+    # The new cohort takes effect together with its messages and after its changes, so that a stop loses neither.
     with out.publish("cohort") as path:
-        return out.write("changes", cohort_changes(old, write_and_read(refreshed, path)))
+        new = write_and_read(refreshed_cohort(old, stays, earlier, feed), path)
+        newest_messages(earlier.unionByName(feed)).write.parquet(f"{path}/{_APPLIED_MESSAGES}")
+        return out.write("changes", cohort_changes(old, new))

@@ -5,6 +5,11 @@ from pyspark.sql.types import StructType
 
 from stayrisk.schema import FEED_SCHEMA, LINE_SCHEMA, NODE_SCHEMA, SCORE_SCHEMA, STAY_SCHEMA, TERM_SCHEMA
 from stayrisk.session import keep_generated_code_compiled
+from stayrisk.sources import files
+from stayrisk.sources.job_folder import JobFolder
+
+# The output under which jobs publish a table of stays.
+STAYS = "stays"
 
 TABLE_SCHEMAS = {
     "encounters": STAY_SCHEMA,
@@ -30,9 +35,14 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    A folder without ``encounters`` may instead be the output of a job that ingested or merged stays.
+    """
     keep_generated_code_compiled(spark)
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLE_SCHEMAS[name])
+    path, published = f"{data_dir}/{name}.parquet", JobFolder(spark, str(data_dir))
+    is_output = name == "encounters" and not files.exists(spark, path) and published.latest(STAYS)
+    return conform(published.read(STAYS) if is_output else spark.read.parquet(path), TABLE_SCHEMAS[name])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

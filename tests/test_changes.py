@@ -1,24 +1,44 @@
 """Merging feeds and refreshing the cohort more than once."""
 
 import pyarrow.parquet as pq
+import pytest
 
+from stayrisk import limits
 from stayrisk.operators.changes import as_stay_table, upsert_stays
 from stayrisk.plans import cohort
 from stayrisk.plans.cohort_sql import MERGE_FEED_INTO_ENCOUNTERS_SQL
 from stayrisk.plans.inputs_sql import cohort_of
 from stayrisk.schema import STAY_COLUMNS
 from stayrisk.sources.job_folder import JobFolder
-from stayrisk.sources.scratch import materialize
-from stayrisk.sources.tables import read_table
+from stayrisk.sources.tables import STAYS, read_table
 from tests.helpers import assert_same_rows, run_sql, write_tables
 
+MERGED_COHORT = f"SELECT * EXCLUDE (origin) FROM {cohort_of(f'({MERGE_FEED_INTO_ENCOUNTERS_SQL})')}"
 
-def test_feeds_may_be_merged_in_any_order_and_repeatedly(spark, odd_dir):
-    feed = read_table(spark, odd_dir, "encounter_feed")
-    table = as_stay_table(read_table(spark, odd_dir, "encounters"))
-    for batch in ("message_id >= 120", "message_id < 120", "message_id % 2 = 0"):
-        table = materialize(upsert_stays(table, feed.where(batch)))
+
+def test_feeds_may_be_merged_in_any_order_and_a_small_one_leaves_other_files_alone(spark, odd_dir, tmp_path):
+    feed, out = read_table(spark, odd_dir, "encounter_feed"), JobFolder(spark, str(tmp_path))
+    stays = as_stay_table(read_table(spark, odd_dir, "encounters"))
+    seeded = out.write(STAYS, stays.repartitionByRange(6, "encounter_id"))
+    corrected = feed.join(seeded, "encounter_id", "left_semi").first().encounter_id
+    table = upsert_stays(out, feed.where(f"encounter_id = {corrected}"))
+    assert len(set(table.inputFiles()) & set(seeded.inputFiles())) == 5 and table.count() == seeded.count()
+
+    for batch in ("message_id >= 120", "false", "message_id < 120", "message_id % 2 = 0"):
+        table = upsert_stays(out, feed.where(batch))
     assert_same_rows(table.select(*STAY_COLUMNS, "origin"), run_sql(odd_dir, MERGE_FEED_INTO_ENCOUNTERS_SQL))
+    assert_same_rows(cohort.first_stay_cohort(spark, out.path), run_sql(odd_dir, MERGED_COHORT))
+
+
+@pytest.mark.parametrize("broadcast_keys", [limits.BROADCAST_KEYS, 5])
+def test_both_plans_remember_an_earlier_feed(spark, odd_dir, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(limits, "BROADCAST_KEYS", broadcast_keys)
+    stays, feed = (pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in ("encounters", "encounter_feed"))
+    out = JobFolder(spark, str(tmp_path / "out"))
+    for half in (0, 1):
+        data_dir = write_tables(tmp_path / str(half), encounters=stays, encounter_feed=feed[half::2])
+        cohort.refresh_cohort(spark, data_dir, out.path)
+    assert_same_rows(out.read("cohort"), run_sql(odd_dir, MERGED_COHORT))
 
 
 def test_the_cohort_follows_a_growing_feed_and_a_repeat_changes_nothing(spark, odd_dir, tmp_path):
@@ -27,5 +47,4 @@ def test_the_cohort_follows_a_growing_feed_and_a_repeat_changes_nothing(spark, o
     out = JobFolder(spark, str(tmp_path / "out"))
     changes = [cohort.refresh_cohort(spark, data_dir, out.path).count() for data_dir in (earlier_dir, odd_dir, odd_dir)]
     assert changes[0] > 0 and changes[1] > 0 and changes[2] == 0
-    expected = f"SELECT * EXCLUDE (origin) FROM {cohort_of(f'({MERGE_FEED_INTO_ENCOUNTERS_SQL})')}"
-    assert_same_rows(out.read("cohort"), run_sql(odd_dir, expected))
+    assert_same_rows(out.read("cohort"), run_sql(odd_dir, MERGED_COHORT))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from stayrisk.plans import (
     cohort,
     evaluation,
+    exploration,
     features,
     ingestion,
     linear_models,
@@ -29,6 +30,7 @@ _JOB_MODULES = (
     cohort,
     profiles,
     measures,
+    exploration,
     features,
     resampling,
     linear_models,

@@ -110,15 +110,20 @@ def position_in_slices(sliced: DataFrame, by: Sequence[str], order: Column, name
 
 
 def order_statistics(
-    rows: DataFrame, by: Sequence[str], value: str, positions: Callable[[Column], Sequence[Column]]
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    positions: Callable[[Column], Sequence[Column]],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group, its size ``n_values`` and the exact ``picked`` values at some 0-based sorted positions.
 
     ``positions`` maps the group size to the wanted positions. One pass counts the slices; a second
-    shuffles only the distinct values of those slices that hold a wanted position.
+    shuffles only the distinct values of those slices that hold a wanted position. A row stands for ``copies`` values.
     """
-    cell = [*by, SLICE]
-    sliced = with_slices(rows.select(*by, value).where(F.col(value).isNotNull()), F.col(value))
+    cell, count = [*by, SLICE], F.sum("_copies").alias("count")
+    weighted = rows.select(*by, value, (F.col(copies) if copies else F.lit(1)).alias("_copies"))
+    sliced = with_slices(weighted.where(F.col(value).isNotNull()), F.col(value))
     wanted = F.array(*positions(F.col("n_values")))
 
     def is_covered(position: Column) -> Column:
@@ -126,7 +131,7 @@ def order_statistics(
 
     holding = settle(
         sliced.groupBy(*cell)
-        .count()
+        .agg(count)
         .withColumn("first", sum_before("count", across_slices(by)))
         .withColumn("n_values", sum_of_all("count", across_slices(by)))
         .where(F.exists(wanted, is_covered))
@@ -135,7 +140,7 @@ def order_statistics(
     return (
         join_lookup(sliced, holding, cell)
         .groupBy(*cell, "first", "n_values", value)
-        .count()
+        .agg(count)
         .withColumn("first", F.col("first") + sum_before("count", within_slice(by, F.col(value))))
         .select("*", F.posexplode(wanted).alias("wanted_no", "position"))
         .where(is_covered(F.col("position")))
@@ -149,7 +154,7 @@ def quantile_position(n_values: Column, k: int, parts: int) -> Column:
     return F.call_function("div", (n_values - 1) * k, F.lit(parts))
 
 
-def exact_quartiles(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def exact_quartiles(rows: DataFrame, by: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
     """Per group, ``q25``, ``q50`` and ``q75``, interpolated linearly between neighbouring values."""
 
     def neighbours(n_values: Column) -> list[Column]:
@@ -160,5 +165,5 @@ def exact_quartiles(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame
         below, above = (F.col("picked")[place].cast("double") for place in (k - 1, k + 2))
         return below + (above - below) * ((F.col("n_values") - 1) * k % 4 / 4)
 
-    picked = order_statistics(rows, by, value, neighbours)
+    picked = order_statistics(rows, by, value, neighbours, copies)
     return picked.select(*by, *(quartile(k).alias(f"q{25 * k}") for k in (1, 2, 3)))

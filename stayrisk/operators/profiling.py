@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from stayrisk.operators.bounded import local_table, settle
 from stayrisk.operators.ordering import exact_quartiles, with_position
 from stayrisk.schema import LABEL
+from stayrisk.sources.scratch import materialize
 
 # Approximate quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 2000
@@ -112,11 +113,14 @@ def _summary_figures() -> list[Column]:
     ]
 
 
-_SUMMARY_COLUMNS = ("mean_value", "std_dev", "min_value", "q25", "q50", "q75", "max_value")
+SUMMARY_COLUMNS = ("mean_value", "std_dev", "min_value", "q25", "q50", "q75", "max_value")
 
 
 def describe_exactly(rows: DataFrame) -> DataFrame:
-    """Per column, its place, type and filled count, and for integer columns an exact summary with quartiles."""
+    """Per column, its place, type and filled count, and for integer columns an exact summary with quartiles.
+
+    The rows are read twice: to count filled cells, and for the value frequencies from which all else is taken.
+    """
     columns = local_table(
         rows.sparkSession,
         [
@@ -131,11 +135,20 @@ def describe_exactly(rows: DataFrame) -> DataFrame:
         .withColumn("column_no", F.col("place") + 1)
     )
     values = stack_columns(rows, numeric_columns(rows), "value", "bigint")
+    frequencies = materialize(values.groupBy("column_name", "value").agg(F.count("*").alias("n")))
+    n, value = F.col("n"), F.col("value").cast("double")
+    means = frequencies.groupBy("column_name").agg((F.sum(n * value) / F.sum(n)).alias("mean_value"))
+    variance = F.try_divide(F.sum(n * (value - F.col("mean_value")) ** 2), F.sum(n) - 1)
+    summary = (
+        frequencies.join(F.broadcast(means), "column_name")
+        .groupBy("column_name", "mean_value")
+        .agg(F.sqrt(variance).alias("std_dev"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
+    )
     return (
         columns.join(filled, "column_no")
-        .join(values.groupBy("column_name").agg(*_summary_figures()), "column_name", "left")
-        .join(exact_quartiles(values, ["column_name"], "value"), "column_name", "left")
-        .select(*columns.columns, "n_rows", "n_filled", *_SUMMARY_COLUMNS)
+        .join(summary, "column_name", "left")
+        .join(exact_quartiles(frequencies, ["column_name"], "value", copies="n"), "column_name", "left")
+        .select(*columns.columns, "n_rows", "n_filled", *SUMMARY_COLUMNS)
     )
 
 
@@ -149,7 +162,7 @@ def describe_approximately(rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_filled"), *_summary_figures(), quartiles.alias("quartiles"))
         .withColumns({f"q{25 * k}": F.col("quartiles")[k - 1] for k in (1, 2, 3)})
     )
-    return for_every_column(columns, summary, ["n_filled"]).select("column_name", "n_filled", *_SUMMARY_COLUMNS)
+    return for_every_column(columns, summary, ["n_filled"]).select("column_name", "n_filled", *SUMMARY_COLUMNS)
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:

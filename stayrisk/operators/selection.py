@@ -46,12 +46,21 @@ def select_cohort(stays: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     return first_stays.where(can_be_readmitted()).withColumn(LABEL, readmission_label())
 
 
-def selection_funnel(stays: DataFrame) -> DataFrame:
+def selection_funnel(stays: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """Rows, patients and readmissions after each step of ``select_cohort``, from one scan."""
-    per_stay = stays.groupBy(KEY, PATIENT, readmission_label().alias(LABEL), can_be_readmitted().alias("kept")).count()
+
+    def of_first_row(value: Column) -> Column:
+        return F.min_by(value, F.struct(*tie_break)) if tie_break else F.min(value)
+
+    per_stay = stays.groupBy(KEY, PATIENT).agg(
+        F.count("*").alias("count"),
+        F.sum(readmission_label()).alias("positive_rows"),
+        of_first_row(readmission_label()).alias(LABEL),
+        of_first_row(can_be_readmitted()).alias("kept"),
+    )
     per_patient = per_stay.groupBy(PATIENT).agg(
         F.sum("count").alias("rows"),
-        F.sum(F.col("count") * F.col(LABEL)).alias("positive_rows"),
+        F.sum("positive_rows").alias("positive_rows"),
         F.count("*").alias("stays"),
         F.sum(LABEL).alias("positive_stays"),
         F.min_by(LABEL, KEY).alias("first_label"),

@@ -11,9 +11,9 @@ from stayrisk.operators.bounded import join_lookup
 from stayrisk.operators.preparation import Preparation, Recipe
 from stayrisk.operators.scaling import extreme_rows
 from stayrisk.operators.selection import newest_messages, select_cohort, selection_funnel
+from stayrisk.plans.ingestion import load_exports
 from stayrisk.plans.inputs import read_cohort, read_stays, stored_cohort_for
 from stayrisk.schema import IDS, KEY, LABEL, OUTCOME, STAY_COLUMNS
-from stayrisk.sources.csv_exports import check_lines, is_valid, quarantined_lines, read_export_lines, typed_lines
 from stayrisk.sources.job_folder import JobFolder
 from stayrisk.sources.scratch import materialize
 from stayrisk.sources.tables import read_table
@@ -21,15 +21,22 @@ from stayrisk.sources.tables import read_table
 PREPARED = "prepared"
 PREPARATION = "preparation"
 
+_LONG_FORM = ("column_name", "feature", "feature_value")
 
-def _prepare(out: JobFolder, cohort: DataFrame, recipe: Recipe, ids: tuple[str, ...], target: str) -> DataFrame:
+
+def _prepare(
+    out: JobFolder, cohort: DataFrame, recipe: Recipe, ids: tuple[str, ...], target: str, long_form: bool = False
+) -> DataFrame:
     """Fit a recipe on the cohort, and store it beside the table of ids, features and target that it gives."""
     if recipe.deskew or recipe.standardize or recipe.encoding:
         cohort = materialize(cohort.select(*ids, target, *recipe.inputs))
     preparation = recipe.fit(cohort)
     if recipe.encoding == "dummies":
         out.write("feature_names", preparation.feature_names())
-    table = _target_last(preparation.transform(cohort, [*ids, target]), target)
+    if recipe.encoding == "dummies" and long_form:
+        table = preparation.long_dummies(cohort, [*ids, target]).select(*ids, *_LONG_FORM, target)
+    else:
+        table = _target_last(preparation.transform(cohort, [*ids, target]), target)
     return together(out.spark, lambda: out.write(PREPARED, table), lambda: out.save(PREPARATION, preparation))[0]
 
 
@@ -52,18 +59,18 @@ def prepare_standard(
     deskew: bool = False,
     standardize: bool = False,
     diagnosis_groups: bool = False,
+    long_form: bool = False,
     line_end: str | None = None,
 ) -> DataFrame:
     """Turn a folder of CSV exports into a stored model table; the switches are those of ``standard_recipe``.
 
     Faulty lines are quarantined. Where exports disagree about a stay, the line that sorts first is used.
+    Dummies are stored as sparse rows, or with ``long_form`` as a row per measure and per dummy that is 1.
     """
     out = JobFolder.open(spark, "prepare_standard", output_dir)
-    lines = materialize(typed_lines(check_lines(read_export_lines(spark, csv_dir, line_end))))
-    out.write("quarantine", quarantined_lines(lines))
-    stays = lines.where(is_valid())
+    stays = load_exports(out, csv_dir, line_end)
     recipe = recipes.standard_recipe(label_codes, dummies, deskew, standardize, diagnosis_groups)
-    prepared = _prepare(out, select_cohort(stays, tie_break=["raw_line"]), recipe, IDS, LABEL)
+    prepared = _prepare(out, select_cohort(stays, tie_break=["raw_line"]), recipe, IDS, LABEL, long_form)
     _report_shapes(out, before=stays.select(*STAY_COLUMNS), after=prepared)
     return prepared
 
@@ -82,7 +89,7 @@ def prepare_linear_features(spark: SparkSession, data_dir: str, output_dir: str
     out = JobFolder.open(spark, "prepare_linear_features", output_dir)
     cohort = stored_cohort_for(spark, data_dir, recipes.LINEAR)
     preparation = recipes.LINEAR.fit(cohort)
-    table = preparation.long_dummies(cohort, [KEY, LABEL]).select(KEY, "column_name", "feature", "feature_value", LABEL)
+    table = preparation.long_dummies(cohort, [KEY, LABEL]).select(KEY, *_LONG_FORM, LABEL)
     prepared, *_ = together(
         spark,
         lambda: out.write(PREPARED, table),
@@ -111,14 +118,19 @@ def prepare_exploratory(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     out = JobFolder.open(spark, "prepare_exploratory", output_dir)
     stays = read_stays(spark, data_dir)
-    cohort = materialize(select_cohort(stays).withColumn(OUTCOME, readmission_answer()))
+    return write_exploratory_tables(out, stays, materialize(select_cohort(stays)))
+
+
+def write_exploratory_tables(out: JobFolder, stays: DataFrame, cohort: DataFrame, *tie_break: str) -> DataFrame:
+    """The work of ``prepare_exploratory`` for some stays and their stored cohort."""
+    cohort = cohort.withColumn(OUTCOME, readmission_answer())
     preparation = recipes.EXPLORATORY.fit(cohort)
     out.save(PREPARATION, preparation)
     tables = out.write_all(
         prepared=lambda: _target_last(preparation.label_coded(cohort, [KEY, OUTCOME]), OUTCOME),
         dummies=lambda: preparation.sparse_features(cohort, [KEY, OUTCOME]),
         feature_names=preparation.feature_names,
-        funnel=lambda: selection_funnel(stays),
+        funnel=lambda: selection_funnel(stays, tie_break),
         outliers=lambda: extreme_rows(cohort, preparation.scales, IDS),
     )
     return tables[PREPARED]
@@ -137,12 +149,33 @@ def prepare_compact(
 
     The target is a yes/no ``readmitted``, or a 0/1 ``label`` if the other columns are label-coded too.
     """
-    out = JobFolder.open(spark, "prepare_compact", output_dir)
+    out, stays = JobFolder.open(spark, "prepare_compact", output_dir), read_stays(spark, data_dir)
     recipe = recipes.compact_recipe(label_codes, group_inpatient, deskew)
+    return _prepare_compact(out, stays, select_cohort(stays), recipe, (KEY,))
+
+
+def prepare_compact_exports(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    *,
+    label_codes: bool = False,
+    group_inpatient: bool = False,
+    deskew: bool = False,
+    line_end: str | None = None,
+) -> DataFrame:
+    """Run ``prepare_compact`` on a folder of CSV exports, which are read as in ``prepare_standard``; both ids stay."""
+    out = JobFolder.open(spark, "prepare_compact_exports", output_dir)
+    stays, recipe = load_exports(out, csv_dir, line_end), recipes.compact_recipe(label_codes, group_inpatient, deskew)
+    return _prepare_compact(out, stays.drop("raw_line"), select_cohort(stays, tie_break=["raw_line"]), recipe, IDS)
+
+
+def _prepare_compact(
+    out: JobFolder, stays: DataFrame, cohort: DataFrame, recipe: Recipe, ids: tuple[str, ...]
+) -> DataFrame:
     out.report("column_roles", {"numeric": recipe.measures, "categorical": recipe.categories})
-    stays = read_stays(spark, data_dir)
-    cohort = select_cohort(stays).withColumn(OUTCOME, readmission_answer())
-    prepared = _prepare(out, cohort, recipe, (KEY,), LABEL if label_codes else OUTCOME)
+    answered = cohort.withColumn(OUTCOME, readmission_answer())
+    prepared = _prepare(out, answered, recipe, ids, LABEL if recipe.encoding else OUTCOME)
     _report_shapes(out, before=stays, after=prepared)
     return prepared
 

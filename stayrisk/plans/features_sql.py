@@ -36,11 +36,11 @@ def label_codes(features: Mapping[str, str]) -> dict[str, str]:
 STANDARD_FEATURES = _features(
     ("examide", "citoglipton"), {name: filled(name) for name in ("race", "medical_specialty", *DIAGNOSES)}
 )
-_EXPLORATORY_FEATURES = _features(
+EXPLORATORY_FEATURES = _features(
     ("examide", "citoglipton", "medical_specialty"),
     {name: filled(name) for name in ("race", *DIAGNOSES)} | MERGED_LAB_RESULTS | DIAGNOSIS_GROUPS,
 )
-_COMPACT_FEATURES = _features(DIAGNOSES, {"age": COARSE_GROUPS["age_group"], "diabetic": COARSE_GROUPS["diabetic"]})
+COMPACT_FEATURES = _features(DIAGNOSES, {"age": COARSE_GROUPS["age_group"], "diabetic": COARSE_GROUPS["diabetic"]})
 _REDUCED_FEATURES = ["discharge_disposition_id", "number_inpatient", "age", "time_in_hospital", "diag_1_group"]
 
 _Z_SCORES = {m: f"({m} - avg({m}) OVER ()) / coalesce(nullif(stddev_pop({m}) OVER (), 0), 1)" for m in MEASURES}
@@ -51,13 +51,13 @@ PREPARE_TREE_FEATURES_SQL = f"""
 SELECT * REPLACE ({select_list(label_codes(STANDARD_FEATURES) | _Z_SCORES)}) FROM ({PREPARE_CLEAN_COHORT_SQL})
 """
 
-_EXPLORATORY = f"(SELECT encounter_id, {select_list(_EXPLORATORY_FEATURES)}, {ANSWER} AS readmitted FROM {COHORT})"
+_EXPLORATORY = f"(SELECT encounter_id, {select_list(EXPLORATORY_FEATURES)}, {ANSWER} AS readmitted FROM {COHORT})"
 
 PREPARE_EXPLORATORY_SQL = f"""
-SELECT * REPLACE ({select_list(label_codes(_EXPLORATORY_FEATURES) | _Z_SCORES)}) FROM {_EXPLORATORY}
+SELECT * REPLACE ({select_list(label_codes(EXPLORATORY_FEATURES) | _Z_SCORES)}) FROM {_EXPLORATORY}
 """
 
-PREPARE_COMPACT_SQL = f"SELECT encounter_id, {select_list(_COMPACT_FEATURES)}, {ANSWER} AS readmitted FROM {COHORT}"
+PREPARE_COMPACT_SQL = f"SELECT encounter_id, {select_list(COMPACT_FEATURES)}, {ANSWER} AS readmitted FROM {COHORT}"
 
 _LOGGED_IF_SKEWED = {
     m: f"""CASE WHEN (SELECT coalesce(abs(avg(pow(z, 3))), 0) <= 0.75 FROM (SELECT {_Z_SCORES[m]} AS z FROM compact))
@@ -66,8 +66,8 @@ _LOGGED_IF_SKEWED = {
 } | {"number_inpatient": COARSE_GROUPS["inpatient_group"]}
 
 PREPARE_COMPACT_ENCODED_SQL = f"""
-WITH compact AS (SELECT encounter_id, {select_list(_COMPACT_FEATURES)}, label FROM {COHORT})
-SELECT * REPLACE ({select_list(label_codes(_COMPACT_FEATURES) | _LOGGED_IF_SKEWED)}) FROM compact
+WITH compact AS (SELECT encounter_id, {select_list(COMPACT_FEATURES)}, label FROM {COHORT})
+SELECT * REPLACE ({select_list(label_codes(COMPACT_FEATURES) | _LOGGED_IF_SKEWED)}) FROM compact
 """
 
 LABEL_VOCABULARY_SQL = f"""
@@ -81,7 +81,7 @@ SELECT column_name, cell AS level_text, column_name || '_' || cell AS feature,
     (row_number() OVER (ORDER BY column_name, cell) - 1)::INT AS slot_no, n_ones
 FROM (
     SELECT column_name, cell, count(*) AS n_ones
-    FROM {cells_of(_EXPLORATORY, _categories(_EXPLORATORY_FEATURES))} WHERE cell IS NOT NULL GROUP BY 1, 2
+    FROM {cells_of(_EXPLORATORY, _categories(EXPLORATORY_FEATURES))} WHERE cell IS NOT NULL GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY n_ones DESC, cell) > 1)
 """
 

@@ -2,18 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayrisk.sources.csv_exports import check_lines, quarantined_lines, read_export_lines, valid_stays
+from stayrisk.schema import STAY_COLUMNS
+from stayrisk.sources.csv_exports import check_lines, is_valid, quarantined_lines, read_export_lines, typed_lines
 from stayrisk.sources.job_folder import JobFolder
-from stayrisk.sources.tables import read_table
+from stayrisk.sources.scratch import materialize
+from stayrisk.sources.tables import STAYS, read_table
+
+
+def load_exports(out: JobFolder, csv_dir: str, line_end: str | None) -> DataFrame:
+    """Parse exports once, publish their faulty lines as ``quarantine``, and give the stays with their ``raw_line``."""
+    lines = materialize(typed_lines(check_lines(read_export_lines(out.spark, csv_dir, line_end))))
+    out.write("quarantine", quarantined_lines(lines))
+    return lines.where(is_valid()).select(*STAY_COLUMNS, "raw_line")
 
 
 def ingest_exports(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, *, line_end: str | None = None
 ) -> DataFrame:
-    """Load a folder of headed CSV exports into a typed ``stays`` table, and the faulty lines into ``quarantine``."""
-    checked = check_lines(read_export_lines(spark, csv_dir, line_end))
+    """Load a folder of headed CSV exports into a typed ``stays`` table, and the faulty lines into ``quarantine``.
+
+    The output folder then serves as the data folder of any job that reads only stays.
+    """
     out = JobFolder.open(spark, "ingest_exports", output_dir)
-    return out.write_all(stays=lambda: valid_stays(checked), quarantine=lambda: quarantined_lines(checked))["stays"]
+    return out.write(STAYS, load_exports(out, csv_dir, line_end).select(*STAY_COLUMNS))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

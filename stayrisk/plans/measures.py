@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.concurrency import together
+from stayrisk.functions.constants import constant
 from stayrisk.operators.bounded import local_table, settle
 from stayrisk.operators.boxcox import fit_boxcox
 from stayrisk.operators.distributions import (
@@ -81,3 +82,26 @@ def deskew_comparison(spark: SparkSession, data_dir: str, output_dir: str | None
     stages = {"skew_raw": raw, "skew_log": logged, "skew_boxcox": powered}
     lines = [{"column_name": name, **{stage: stages[stage][name].skew for stage in stages}} for name in skewed]
     return local_table(spark, lines, "column_name string, skew_raw double, skew_log double, skew_boxcox double")
+
+
+def deskewed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give histogram, smoothed density and normal curve of three measures after Box-Cox, to judge its effect."""
+    return shapes_after_boxcox(read_cohort(spark, data_dir))
+
+
+def shapes_after_boxcox(cohort: DataFrame) -> DataFrame:
+    """The table of ``deskewed_histograms``. A measure that is not skewed keeps its values and has no exponent."""
+    frequencies = value_frequencies(cohort, CHARTED_AFTER_BOXCOX)
+    skewed = skewed_columns(moments_of(frequencies, CHARTED_AFTER_BOXCOX))
+    exponents = {name: fit.exponent for name, fit in fit_boxcox(frequencies, skewed).items()}
+    transformed = deskewed_frequencies(frequencies, exponents)
+    bins = histograms(transformed).withColumnRenamed("bin_no", "point_no").withColumn("series", F.lit("histogram"))
+    curves = (
+        density_curves(transformed)
+        .withColumnsRenamed({"kernel_density": "kernel", "normal_density": "normal"})
+        .unpivot(["column_name", "point_no", "z_point"], ["kernel", "normal"], "series", "density")
+    )
+    exponent = constant(exponents, "map<string,double>")[F.col("column_name")].alias("boxcox_lambda")
+    return bins.unionByName(curves, allowMissingColumns=True).select(
+        "column_name", "series", "point_no", "lower_edge", "upper_edge", "n_stays", "z_point", "density", exponent
+    )

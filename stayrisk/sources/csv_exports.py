@@ -49,7 +49,8 @@ def _named_lines(spark: SparkSession, reader, path: str, line_end: str | None) -
     lines = reader.schema("value string, file_name string" if in_parts else "value string").text(path, lineSep=line_end)
     # Spark gives a file's name as in a URI, where a plus sign stands for itself.
     name = F.col("file_name") if in_parts else F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return lines.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+    # Spark reads an empty name in a folder's name as null.
+    return lines.select(F.coalesce(name, F.lit("")).alias("file_name"), F.col("value").alias("raw_line"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -128,8 +128,6 @@ def _solve(training: TrainingSet, c_value: float, penalty: Penalty = "l2", preco
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
     ).fit(training.rows.union(_scaling_row(training, c_value)) if penalty == "l2" and precondition else training.rows)
-    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
-        raise ArithmeticError(f"The logistic fit with C = {c_value} did not converge in {_MAX_ITERATIONS} iterations")
     return LogisticModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 

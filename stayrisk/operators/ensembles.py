@@ -6,10 +6,9 @@ threshold, else left, and ends where the feature is null or the child is absent.
 the table prunes a tree. Trees without a root are ignored.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ FOREST = "forest"
 BOOSTED = "boosted"
 
 _NODE_ORDER = ("model_no", "tree_no", "node_no")
+_NO_SLOT = -1
 
 
 def number_features(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -49,9 +49,35 @@ def leaf_sums(trees: PackedTrees, spans: list[slice]) -> Column:
     return add_up(FEATURES)
 
 
+def _leaf_numbers(trees: PackedTrees) -> Column:
+    """For a row's dense ``features``, the integer value of the leaf reached in each tree."""
+
+    @F.arrow_udf("array<int>")
+    def look_up(features: pa.Array) -> pa.Array:
+        return matrix_lists(trees.value[np.vstack(list(trees.leaves(dense_matrix(features))))])
+
+    return look_up(FEATURES)
+
+
+def _reached_places(trees: PackedTrees, rows: DataFrame) -> pa.ChunkedArray:
+    """The ascending places of the nodes at which some row ends."""
+
+    def leaves_of_partition(batches):
+        is_reached = np.zeros(len(trees.value), bool)
+        for batch in batches:
+            for leaves in trees.leaves(dense_matrix(batch[FEATURES])):
+                is_reached[leaves] = True
+        yield pa.record_batch({"place": np.flatnonzero(is_reached)})
+
+    return rows.select(FEATURES).mapInArrow(leaves_of_partition, "place bigint").distinct().toArrow()["place"].sort()
+
+
 @dataclass(frozen=True)
 class Ensembles:
-    """The models in a node table, told apart by the ``by`` columns. Rows bring a dense ``features`` array."""
+    """The models in a node table, told apart by the ``by`` columns. Rows bring a dense ``features`` array.
+
+    Ensembles too large to broadcast are applied in portions of whole trees.
+    """
 
     nodes: DataFrame
     by: tuple[str, ...] = ("model_kind",)
@@ -60,19 +86,17 @@ class Ensembles:
         """Each row once per model, with the model's ``by`` columns, ``n_trees`` and ``prob``, in place of its features.
 
         A forest averages its leaves; any other model adds them up as log odds. With ``sizes``, each model
-        is also cut short to its trees numbered below each size, all from the same walk. Ensembles too
-        large to broadcast are applied in portions.
+        is also cut short to its trees numbered below each size, all from the same walk.
         """
         variants = [(model, size) for model in self._models for size in sizes]
-        n_portions = max(math.ceil(sum(model["n_nodes"] for model in self._models) / limits.BROADCAST_NODES), 1)
-        n_trees, summed = np.zeros(len(variants), int), rows
-        for portion in range(n_portions):
-            trees = PackedTrees(self._collect(self.nodes.where(F.pmod("tree_no", F.lit(n_portions)) == portion)))
+        n_trees, summed, portions = np.zeros(len(variants), int), rows, self._portions()
+        for portion, in_portion in enumerate(portions):
+            trees = PackedTrees(self._collect(self.nodes.where(in_portion)))
             spans = [trees.span(model["model_no"], size) for model, size in variants]
             n_trees += np.array([span.stop - span.start for span in spans], int)
             sums = leaf_sums(trees, spans) if spans else constant([], "array<double>")
             summed = summed.withColumn("_sums", F.zip_with("_sums", sums, lambda a, b: a + b) if portion else sums)
-            if n_portions > 1:
+            if len(portions) > 1:
                 summed = materialize(summed)
 
         described = [{**model, "n_trees": count} for (model, _), count in zip(variants, n_trees.tolist())]
@@ -86,21 +110,17 @@ class Ensembles:
 
     def reached_leaves(self, rows: DataFrame) -> DataFrame:
         """The leaves that some row reaches, each with a ``slot_no`` from 0 within its model, by tree and node."""
-        nodes = self._collect(self.nodes)
-        trees = PackedTrees(nodes)
-
-        def leaves_of_partition(batches):
-            is_reached = np.zeros(len(trees.value), bool)
-            for batch in batches:
-                for leaves in trees.leaves(dense_matrix(batch[FEATURES])):
-                    is_reached[leaves] = True
-            yield pa.record_batch({"place": np.flatnonzero(is_reached)})
-
-        places = rows.select(FEATURES).mapInArrow(leaves_of_partition, "place bigint").distinct().toArrow()["place"]
-        leaves = nodes.select(_NODE_ORDER).take(places.sort())
-        model_no = leaves["model_no"].to_numpy()
-        slot_no = pa.array(np.arange(len(leaves)) - np.searchsorted(model_no, model_no), pa.int32())
-        slots = rows.sparkSession.createDataFrame(leaves.append_column("slot_no", slot_no))
+        n_slots, numbered, portions = np.zeros(len(self._models), int), [], self._portions()
+        for in_portion in portions:
+            nodes = self._collect(self.nodes.where(in_portion))
+            leaves = nodes.select(_NODE_ORDER).take(_reached_places(PackedTrees(nodes), rows))
+            model_no = leaves["model_no"].to_numpy()
+            slot_no = n_slots[model_no] + np.arange(len(leaves)) - np.searchsorted(model_no, model_no)
+            n_slots += np.bincount(model_no, minlength=len(n_slots))
+            table = rows.sparkSession.createDataFrame(leaves.append_column("slot_no", pa.array(slot_no, pa.int32())))
+            numbered.append(materialize(table) if len(portions) > 1 else table)
+
+        slots = reduce(DataFrame.union, numbered)
         model = self._described(self._models, "model_no int")[F.col("model_no")]
         return slots.select(*(model[name].alias(name) for name in self.by), "tree_no", "node_no", "slot_no")
 
@@ -110,25 +130,25 @@ class Ensembles:
         ``leaves`` comes from ``reached_leaves``; a leaf that it does not list sets no slot.
         """
         slotted = self.nodes.join(leaves, [*self.by, "tree_no", "node_no"], "left")
-        nodes = self._collect(slotted.withColumn("leaf_value", F.coalesce("slot_no", F.lit(-1))))
-        trees = PackedTrees(nodes)
-        n_slots = np.bincount(nodes["model_no"].to_numpy()[trees.value >= 0], minlength=len(self._models)).tolist()
-        spans = [trees.span(model["model_no"]) for model in self._models]
-        described = [
-            {**model, "_first": span.start + 1, "_length": span.stop - span.start, "n_slots": count}
-            for model, span, count in zip(self._models, spans, n_slots)
-        ]
-
-        @F.arrow_udf("array<int>")
-        def slots_in_all_trees(features: pa.Array) -> pa.Array:
-            return matrix_lists(trees.value[np.vstack(list(trees.leaves(dense_matrix(features))))])
-
-        kept = rows.drop(FEATURES).columns
-        return (
-            rows.select(*kept, slots_in_all_trees(FEATURES).alias("_all"))
-            .select("*", F.inline(self._described(described, "_first int, _length int, n_slots int")))
-            .select(*kept, *self.by, F.array_remove(F.slice("_all", "_first", "_length"), -1).alias("slots"), "n_slots")
-        )
+        slotted = slotted.withColumn("leaf_value", F.coalesce("slot_no", F.lit(_NO_SLOT)))
+        n_slots, listed, portions = np.zeros(len(self._models), int), rows, self._portions()
+        for portion, in_portion in enumerate(portions):
+            nodes = self._collect(slotted.where(in_portion))
+            trees = PackedTrees(nodes)
+            n_slots += np.bincount(nodes["model_no"].to_numpy()[trees.value != _NO_SLOT], minlength=len(n_slots))
+            spans = (trees.span(model["model_no"]) for model in self._models)
+            own = (F.array_remove(F.slice("_all", span.start + 1, span.stop - span.start), _NO_SLOT) for span in spans)
+            slots = F.array(*own).cast("array<array<int>>")
+            slots = F.zip_with("_slots", slots, lambda a, b: F.concat(a, b)) if portion else slots
+            listed = listed.withColumn("_all", _leaf_numbers(trees)).withColumn("_slots", slots).drop("_all")
+            if len(portions) > 1:
+                listed = materialize(listed)
+
+        described = [{**model, "n_slots": count} for model, count in zip(self._models, n_slots.tolist())]
+        model, kept = self._described(described, "n_slots int")[F.col("_model")], rows.drop(FEATURES).columns
+        exploded = listed.select(*kept, F.posexplode_outer("_slots").alias("_model", "slots")).dropna(subset="_model")
+        names = (model[name].alias(name) for name in self.by)
+        return exploded.select(*kept, *names, "slots", model["n_slots"].alias("n_slots"))
 
     @cached_property
     def _models(self) -> list[dict]:
@@ -142,12 +162,26 @@ class Ensembles:
     def _described(self, models: list[dict], more_fields: str) -> Column:
         return constant(models, ArrayType(self._schema(more_fields)))
 
+    def _portions(self) -> list[Column]:
+        """Conditions for ascending runs of tree numbers, each with as many nodes as may be broadcast at a time.
+
+        The trees of one number stay together, and may by themselves have up to twice that many nodes.
+        """
+        if sum(model["n_nodes"] for model in self._models) <= limits.BROADCAST_NODES:
+            return [F.lit(True)]
+        runs, room = [], 0
+        for tree_no, n_nodes in self.nodes.groupBy("tree_no").count().orderBy("tree_no").toLocalIterator():
+            if n_nodes > 2 * limits.BROADCAST_NODES:
+                raise ValueError(f"Cannot broadcast the {n_nodes} nodes of tree number {tree_no} at once")
+            if n_nodes > room:
+                runs.append([tree_no, tree_no])
+                room = limits.BROADCAST_NODES
+            runs[-1][1], room = tree_no, room - n_nodes
+        return [F.col("tree_no").between(*run) for run in runs]
+
     def _collect(self, nodes: DataFrame) -> pa.Table:
-        """Sorted nodes for broadcast. Portions come out uneven, so each may be twice the aimed size."""
+        """The sorted nodes of one portion, for broadcast."""
         numbers = local_table(nodes.sparkSession, self._models, self._schema("model_no int"))
         numbered = nodes.join(F.broadcast(numbers), list(self.by))
-        most = 2 * limits.BROADCAST_NODES
-        if sum(model["n_nodes"] for model in self._models) > most and nodes.count() > most:
-            raise ValueError(f"Cannot broadcast more than {most} tree nodes at once")
         table = numbered.select(*_NODE_ORDER, "feature_no", "threshold", "leaf_value").toArrow()
         return table.sort_by([(name, "ascending") for name in _NODE_ORDER])

@@ -46,6 +46,7 @@ SIZE_AWARE = (
     "stratified_folds",
     "score_with_linear_models",
     "score_with_tree_models",
+    "leaf_features",
     "lift_table",
     "roc_curve",
     "roc_auc",

@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
+from stayrisk import limits
 from stayrisk.models import early_stopping
 from stayrisk.models.early_stopping import StoppingSettings, boost_until_stalled, boosting_training_set
 from stayrisk.models.stacking import LeafEncoder
@@ -99,6 +100,20 @@ def test_only_leaves_reached_while_fitting_have_slots(forest, rows):
     assert set(np.concatenate(slots)) == set(range(encoder.width))
 
 
+def test_a_forest_too_large_to_broadcast_gives_the_same_slots_and_scores(forest, rows, monkeypatch):
+    def slots():
+        encoder = LeafEncoder.fit(forest, rows.where("encounter_id < 20"))
+        return [row["indices"].tolist() for row in as_pandas(encoder.encode(rows), "encounter_id").features]
+
+    whole, scores = slots(), probs(forest, rows)
+    monkeypatch.setattr(limits, "BROADCAST_NODES", forest.nodes.count() // 2 - 1)
+    assert slots() == whole
+    np.testing.assert_allclose(probs(forest, rows), scores)
+    monkeypatch.setattr(limits, "BROADCAST_NODES", 2)
+    with pytest.raises(ValueError, match="tree number 0"):
+        forest.score(rows)
+
+
 def test_boosting_stops_when_the_validation_auc_stalls(rows, validation, monkeypatch):
     weighted, settings = boosting_training_set(rows), StoppingSettings(learning_rate=0.5, patience=3, max_rounds=30)
     boosted = boost_until_stalled(weighted, validation, settings)

@@ -80,7 +80,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     are repeated for just those salts that occur with their key, so only hot keys are multiplied.
     """
     lookup = settle(lookup)
-    if lookup.isLocal():
+    return _join_by_size(facts, lookup, on, how, lookup.isLocal())
+
+
+def join_stored(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a stored table, which is measured where it lies instead of being fetched."""
+    return _join_by_size(facts, lookup, on, how, is_small(lookup))
+
+
+def _join_by_size(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, small: bool) -> DataFrame:
+    if small:
         return facts.join(F.broadcast(lookup), list(on), how)
     salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(limits.JOIN_SALTS))
     salted = materialize(facts.withColumn("_salt", salt))

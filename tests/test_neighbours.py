@@ -79,6 +79,18 @@ def test_number_of_synthetic_rows(spark, negatives, positives, expected):
     assert all(row.base_id != row.neighbour_id and max(row.base_id, row.neighbour_id) < positives for row in rows)
 
 
+def test_synthetic_rows_when_one_stay_is_the_neighbour_of_all_and_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(limits, "SMALL_TABLE_ROWS", 12)
+    monkeypatch.setattr(limits, "JOIN_SALTS", 4)
+    matrix = np.vstack([np.ones(30), 1 + np.eye(30), np.zeros((90, 30))])
+    rows = synthetic_positives(as_points(spark, matrix, [1] * 31 + [0] * 90), k=1).collect()
+    assert sorted(row.synthetic_no for row in rows) == list(range(1, 60))
+    for row in rows:
+        assert (row.base_id == 0) != (row.neighbour_id == 0)
+        start, end = matrix[row.base_id], matrix[row.neighbour_id]
+        np.testing.assert_allclose(row.features["values"], start + row.gap * (end - start))
+
+
 @pytest.fixture(scope="module")
 def out(spark, tmp_path_factory):
     return JobFolder(spark, str(tmp_path_factory.mktemp("smote")))

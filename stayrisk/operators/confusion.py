@@ -1,4 +1,7 @@
-"""Confusion counts and the figures derived from them, for tables with a 0/1 ``label`` and a ``prob``."""
+"""Confusion counts and the figures derived from them, for tables with a 0/1 ``label`` and a ``prob``.
+
+``copies`` may name a column that says how many rows a row stands for.
+"""
 
 from collections.abc import Sequence
 
@@ -16,14 +19,18 @@ def is_usable_score() -> Column:
     return F.col(PROB).isNotNull() & F.col(PROB).between(0, 1)
 
 
-def confusion_cells(is_flagged: Column) -> list[Column]:
+def confusion_cells(is_flagged: Column, copies: str | None = None) -> list[Column]:
     """The aggregates ``tn``, ``fp``, ``fn`` and ``tp``. Rows whose flag is null fall in none of them."""
     is_positive = F.col(LABEL) == 1
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(copies)).otherwise(0)) if copies else F.count_if(condition)
+
     return [
-        F.count_if(~is_positive & ~is_flagged).alias("tn"),
-        F.count_if(~is_positive & is_flagged).alias("fp"),
-        F.count_if(is_positive & ~is_flagged).alias("fn"),
-        F.count_if(is_positive & is_flagged).alias("tp"),
+        count(~is_positive & ~is_flagged).alias("tn"),
+        count(~is_positive & is_flagged).alias("fp"),
+        count(is_positive & ~is_flagged).alias("fn"),
+        count(is_positive & is_flagged).alias("tp"),
     ]
 
 
@@ -32,12 +39,12 @@ def with_accuracy(cells: DataFrame) -> DataFrame:
     return cells.withColumn("accuracy", F.expr("try_divide(tp + tn, tp + tn + fp + fn)"))
 
 
-def confusion_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def confusion_counts(scored: DataFrame, by: Sequence[str], copies: str | None = None) -> DataFrame:
     """Per group, the four cells and the accuracy of predicting 1 above probability one half."""
-    return with_accuracy(scored.groupBy(*by).agg(*confusion_cells(F.col(PROB) > DECISION_THRESHOLD)))
+    return with_accuracy(scored.groupBy(*by).agg(*confusion_cells(F.col(PROB) > DECISION_THRESHOLD, copies)))
 
 
-def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def class_report(scored: DataFrame, by: Sequence[str], copies: str | None = None) -> DataFrame:
     """Per group, precision, recall, F1 and support of both classes, with their plain and weighted means."""
     tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
     negatives, positives = tn + fp, tp + fn
@@ -61,7 +68,7 @@ def class_report(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         line("macro", [(a + b) / 2 for a, b in zip(of_0, of_1)], n_rows),
         line("weighted", [(a * negatives + b * positives) / n_rows for a, b in zip(of_0, of_1)], n_rows),
     )
-    return confusion_counts(scored, by).select(*by, F.inline(lines))
+    return confusion_counts(scored, by, copies).select(*by, F.inline(lines))
 
 
 def split_balance(scored: DataFrame, model: str, split: str) -> DataFrame:

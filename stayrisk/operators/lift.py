@@ -1,4 +1,7 @@
-"""Score deciles and lift tables, for tables with a 0/1 ``label``, a usable ``prob`` and group columns."""
+"""Score deciles and lift tables, for tables with a 0/1 ``label``, a usable ``prob`` and group columns.
+
+``copies`` may name a column that says how many rows a row stands for.
+"""
 
 from collections.abc import Sequence
 
@@ -15,12 +18,13 @@ DECILES = 10
 LOWEST_HIGH_RISK_DECILE = 9
 
 
-def with_deciles(scored: DataFrame, by: Sequence[str], buckets: int = DECILES) -> DataFrame:
+def with_deciles(scored: DataFrame, by: Sequence[str], buckets: int = DECILES, copies: str | None = None) -> DataFrame:
     """Add each row's exact ``decile`` within its group, from 1 for the lowest scores.
 
     Buckets are closed on the right and ties share one, so heavy ties leave some buckets empty.
     """
-    edges = order_statistics(scored, by, PROB, lambda n: [quantile_position(n, k, buckets) for k in range(1, buckets)])
+    inner = range(1, buckets)
+    edges = order_statistics(scored, by, PROB, lambda n: [quantile_position(n, k, buckets) for k in inner], copies)
     return _bucketed(scored, edges.select(*by, F.col("picked").alias("edges")), by, buckets)
 
 
@@ -34,8 +38,9 @@ def is_high_risk() -> Column:
     return F.col("decile") >= LOWEST_HIGH_RISK_DECILE
 
 
-def _sizes() -> list[Column]:
-    return [F.count("*").alias("amount"), F.sum(LABEL).alias("readmitted")]
+def _sizes(copies: str | None = None) -> list[Column]:
+    weight = F.col(copies) if copies else F.lit(1)
+    return [F.sum(weight).alias("amount"), F.sum(weight * F.col(LABEL)).alias("readmitted")]
 
 
 def _with_lift(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,10 +50,11 @@ def _with_lift(buckets: DataFrame, by: Sequence[str]) -> DataFrame:
     return rated.withColumn("lift", F.try_divide("pct_readmitted", mean_rate))
 
 
-def exact_lift(scored: DataFrame, by: Sequence[str], buckets: int = DECILES) -> DataFrame:
+def exact_lift(scored: DataFrame, by: Sequence[str], buckets: int = DECILES, copies: str | None = None) -> DataFrame:
     """Per group and non-empty decile: size, positives, score range, rate and lift."""
     score_range = [F.min(PROB).alias("min_prob"), F.max(PROB).alias("max_prob")]
-    return _with_lift(with_deciles(scored, by, buckets).groupBy(*by, "decile").agg(*_sizes(), *score_range), by)
+    deciles = with_deciles(scored, by, buckets, copies).groupBy(*by, "decile")
+    return _with_lift(deciles.agg(*_sizes(copies), *score_range), by)
 
 
 def approximate_lift(scored: DataFrame, by: Sequence[str], buckets: int = DECILES) -> DataFrame:
@@ -63,7 +69,7 @@ def approximate_lift(scored: DataFrame, by: Sequence[str], buckets: int = DECILE
     return _with_lift(every_bucket.join(sizes, [*by, "decile"], "left").fillna(0, ["amount", "readmitted"]), by)
 
 
-def high_risk_confusion(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def high_risk_confusion(scored: DataFrame, by: Sequence[str], copies: str | None = None) -> DataFrame:
     """Per group, the confusion counts when the top two deciles are taken as predicted positives."""
-    cells = with_deciles(scored, by).groupBy(*by).agg(*confusion_cells(is_high_risk()))
+    cells = with_deciles(scored, by, copies=copies).groupBy(*by).agg(*confusion_cells(is_high_risk(), copies))
     return cells.select(*by, "tp", "fp", "fn", "tn")

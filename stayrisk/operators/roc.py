@@ -99,13 +99,14 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], tolerance: float = AUC
     return trusted.union(exact_auc(join_lookup(scored, doubtful.select(*by), by), by))
 
 
-def roc_points(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_points(scored: DataFrame, by: Sequence[str], copies: str | None = None) -> DataFrame:
     """Per group, the ROC curve from the origin (``point_no`` 0) through its thresholds in descending order.
 
     An inner threshold is left out when its step equals the next one, which puts it on a straight line.
+    ``copies`` is as in ``exact_auc``.
     """
     cell, order, step = [*by, SLICE], _highest_first(), F.struct(*_CLASSES)
-    counts = _score_counts(scored, by)
+    counts = _score_counts(scored, by, copies)
     next_slices = (
         counts.groupBy(*cell)
         .agg(F.max_by(step, PROB).alias("first_step"))

@@ -5,15 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrisk.operators.confusion import class_report, confusion_counts
+from stayrisk.functions.numeric import DECISION_THRESHOLD
+from stayrisk.operators.confusion import PROB, class_report, confusion_counts
 from stayrisk.operators.lift import exact_lift, high_risk_confusion
 from stayrisk.operators.roc import exact_auc, roc_points
 from stayrisk.operators.sampling import SET_NAME, TEST, class_counts
 from stayrisk.schema import LABEL
 from stayrisk.sources.job_folder import JobFolder
+from stayrisk.sources.scratch import materialize
 
 MODEL_NAME = "model_name"
 
+_COPIES = "n_copies"
+
 TEST_REPORTS = {
     "auc": exact_auc,
     "roc_curve": roc_points,
@@ -47,9 +51,17 @@ def report_classes(out: JobFolder, **stages: DataFrame) -> None:
 
 
 def write_test_reports(out: JobFolder, scores: DataFrame, *names: str) -> None:
-    """Store each model's confusion counts and accuracy per set, and the named ``TEST_REPORTS`` for its test stays."""
-    tested = scores.where(F.col(SET_NAME) == TEST)
+    """Store each model's confusion counts and accuracy per set, and the named ``TEST_REPORTS`` for its test stays.
+
+    The scores are read once, into counts of equal rows from which every report follows. Only the rows that a report
+    ranks keep their probability; of the others, the predicted class is enough.
+    """
+    is_test = F.col(SET_NAME) == TEST
+    predicted = (F.col(PROB) > DECISION_THRESHOLD).cast("double")
+    prob = F.when(is_test, F.col(PROB)).otherwise(predicted) if names else predicted
+    counts = scores.groupBy(MODEL_NAME, SET_NAME, LABEL, prob.alias(PROB)).agg(F.count("*").alias(_COPIES))
+    counts = materialize(counts) if names else counts
     out.write_all(
-        confusion=partial(confusion_counts, scores, [MODEL_NAME, SET_NAME]),
-        **{name: partial(TEST_REPORTS[name], tested, [MODEL_NAME]) for name in names},
+        confusion=partial(confusion_counts, counts, [MODEL_NAME, SET_NAME], _COPIES),
+        **{name: partial(TEST_REPORTS[name], counts.where(is_test), [MODEL_NAME], copies=_COPIES) for name in names},
     )

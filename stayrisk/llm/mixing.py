@@ -53,6 +53,10 @@ class Mixture:
         if min(weights, default=0) < 0 or min(self.token_share, self.max_epochs) <= 0:
             raise ValueError("Weights must not be negative, and token_share and max_epochs must be positive")
 
+    def named_weights(self, dimension: str) -> dict[str, float]:
+        """The targets of a dimension that has some, with its levels as text."""
+        return {str(level): float(weight) for level, weight in self.targets[dimension].items()}
+
 
 DEFAULT_MIXTURE = Mixture()
 
@@ -95,13 +99,7 @@ def rake(cells: DataFrame, mixture: Mixture) -> DataFrame:
 
     Cells that prove few are raked in memory, and others by Spark jobs; both give the same rates.
     """
-    budget = mixture.token_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    aimed = cells
-    for number, dimension in enumerate(mixture.dimensions):
-        targets = _level_targets(cells, number, mixture.targets.get(dimension), mixture.smoothing, budget)
-        aimed = join_counted(aimed, targets, [_level(number)], "n_cells", _cell(mixture)).drop("n_cells")
-    aimed = store(aimed)
-    raked, change = (_rake_in_memory if is_small(aimed) else _rake_in_jobs)(aimed, mixture)
+    raked, change = (_rake_in_memory if is_small(cells) else _rake_in_jobs)(cells, mixture)
     if change > mixture.tolerance:
         log.warning("Rates still moved by %.2g in the last sweep; the targets may be out of reach", change)
     return raked
@@ -115,25 +113,24 @@ def _cell(mixture: Mixture) -> Column:
     return F.struct(*map(_level, range(len(mixture.dimensions))))
 
 
-def _level_targets(
-    cells: DataFrame, number: int, weights: Mapping[str, float] | None, smoothing: float, budget: float
-) -> DataFrame:
-    level = _level(number)
-    levels = cells.groupBy(level).agg(F.pow(F.sum("tokens"), smoothing).alias("wish"), F.count("*").alias("n_cells"))
-    if weights is not None:
-        records = ({level: str(name), "wish": float(weight)} for name, weight in weights.items())
-        wishes = local_table(cells.sparkSession, records, f"{level} string, wish double")
-        levels = levels.drop("wish").join(F.broadcast(wishes), level, "left")
-    total = levels.agg(F.sum("wish")).first()[0] or 1.0
-    return levels.select(level, "n_cells", (F.zeroifnull("wish") * budget / total).alias(f"target{number}"))
+def _targets_in_memory(levels: pa.DictionaryArray, tokens: np.ndarray, dimension: str, mixture: Mixture) -> np.ndarray:
+    """Per cell, the tokens that its level in one dimension should have in the mix."""
+    codes = levels.indices.to_numpy()
+    if dimension in mixture.targets:
+        weights = mixture.named_weights(dimension)
+        wishes = np.array([weights.get(level, 0.0) for level in levels.dictionary.to_pylist()])
+    else:
+        wishes = np.bincount(codes, tokens) ** mixture.smoothing
+    return wishes[codes] * mixture.token_share * tokens.sum() / (wishes.sum() or 1.0)
 
 
 def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
     numbers = range(len(mixture.dimensions))
     table = cells.toArrow().sort_by([(_level(number), "ascending") for number in numbers])
-    codes = [table[_level(number)].combine_chunks().dictionary_encode().indices.to_numpy() for number in numbers]
-    targets = [table[f"target{number}"].to_numpy() for number in numbers]
     tokens, weights = table["tokens"].to_numpy(), np.full(len(table), float(mixture.token_share))
+    levels = [table[_level(number)].combine_chunks().dictionary_encode() for number in numbers]
+    codes = [level.indices.to_numpy() for level in levels]
+    targets = [_targets_in_memory(level, tokens, name, mixture) for level, name in zip(levels, mixture.dimensions)]
     rates, change = np.minimum(weights, mixture.max_epochs), np.inf
     for _ in range(mixture.max_sweeps):
         before = rates
@@ -147,9 +144,25 @@ def _rake_in_memory(cells: DataFrame, mixture: Mixture) -> tuple[DataFrame, floa
     return cells.sparkSession.createDataFrame(table.append_column("rate", pa.array(rates))), change
 
 
+def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add ``target0``, ``target1``, ...: the tokens that each of a cell's levels should have in the mix."""
+    budget, aimed = mixture.token_share * cells.agg(F.sum("tokens")).first()[0], cells
+    for number, dimension in enumerate(mixture.dimensions):
+        level, smoothed = _level(number), F.pow(F.sum("tokens"), mixture.smoothing)
+        levels = cells.groupBy(level).agg(smoothed.alias("wish"), F.count("*").alias("n_cells"))
+        if dimension in mixture.targets:
+            records = ({level: name, "wish": weight} for name, weight in mixture.named_weights(dimension).items())
+            wishes = local_table(cells.sparkSession, records, f"{level} string, wish double")
+            levels = levels.drop("wish").join(F.broadcast(wishes), level, "left")
+        target = F.zeroifnull("wish") * budget / (levels.agg(F.sum("wish")).first()[0] or 1.0)
+        targets = levels.select(level, "n_cells", target.alias(f"target{number}"))
+        aimed = join_counted(aimed, targets, [level], "n_cells", _cell(mixture)).drop("n_cells")
+    return store(aimed)
+
+
 def _rake_in_jobs(cells: DataFrame, mixture: Mixture) -> tuple[DataFrame, float]:
     rate, change = F.least("weight", F.lit(mixture.max_epochs)), np.inf
-    cells = cells.withColumn("weight", F.lit(float(mixture.token_share)))
+    cells = _with_targets(cells, mixture).withColumn("weight", F.lit(float(mixture.token_share)))
     for _ in range(mixture.max_sweeps):
         cells = cells.withColumn("before", rate)
         for number in range(len(mixture.dimensions)):

@@ -56,6 +56,20 @@ def test_both_plans_give_the_rates_that_independent_dimensions_call_for(spark, m
         assert math.floor(rates[doc_id]) <= n_copies <= math.ceil(rates[doc_id])
 
 
+@pytest.mark.parametrize("small_rows", [limits.SMALL_TABLE_ROWS, 1])
+def test_both_plans_smooth_a_dimension_without_targets(spark, monkeypatch, small_rows):
+    monkeypatch.setattr(limits, "SMALL_TABLE_ROWS", small_rows)
+    docs = documents(spark, [(1, "", "web", None, None, 900), (2, "", None, None, None, 100)], **TYPES)
+    weighed = weigh_documents(docs, Mixture(("source",), smoothing=0.5, token_share=0.2)).collect()
+    assert {row.doc_id: row.rate for row in weighed} == pytest.approx({1: 150 / 900, 2: 50 / 100})
+
+
+def test_a_corpus_without_rows_or_without_tokens_gives_an_empty_mix(spark):
+    assert weigh_documents(documents(spark, [], **TYPES), MIXTURE).count() == 0
+    wordless = weigh_documents(documents(spark, [(1, None, "web", "en", "law", None)], **TYPES))
+    assert [(row.rate, row.n_copies) for row in wordless.collect()] == [(0, 0)]
+
+
 def test_a_level_that_is_too_small_gives_all_it_has(spark, rows):
     mixture = replace(MIXTURE, targets={"source": {"web": 1, "code": 1}}, token_share=0.5)
     weighed = weigh_documents(documents(spark, rows, **TYPES), mixture).toPandas()

@@ -6,10 +6,11 @@ reader understands them.
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from stayrisk.functions.constants import constant
 
@@ -57,12 +58,10 @@ def interpolate(start: Column, end: Column, fraction: Column) -> Column:
 
 
 def to_mllib_vector(row: Column, width: int) -> Column:
-    """A sparse row as an MLlib vector. JSON is the one way to build a sparse vector without a Python UDF."""
-    fields = F.struct(
-        F.lit(_SPARSE_VECTOR_TAG).alias("type"),
-        F.lit(width).alias("size"),
-        row["indices"].alias("indices"),
-        row["values"].alias("values"),
-    )
-    wrapper = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), wrapper)["vector"]
+    """A sparse row as an MLlib vector. SQL cannot build one, but Arrow only has to put two fields in front."""
+
+    def as_vectors(rows: pa.Array) -> pa.Array:
+        tags, widths = np.full(len(rows), _SPARSE_VECTOR_TAG, np.int8), np.full(len(rows), width, np.int32)
+        return pa.StructArray.from_arrays([tags, widths, *rows.flatten()], VectorUDT.sqlType().names)
+
+    return F.arrow_udf(as_vectors, VectorUDT())(row)

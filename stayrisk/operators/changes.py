@@ -34,7 +34,7 @@ def upsert_stays(out: JobFolder, feed: DataFrame) -> DataFrame:
     def keys_of(rows: DataFrame) -> DataFrame:
         return F.broadcast(rows.select(KEY)) if are_few else rows.select(KEY)
 
-    def merged(table: DataFrame) -> DataFrame:
+    with out.rewrite(STAYS, keys_of(newest)) as (table, path):
         version = F.struct(*MESSAGE_VERSION)
         stored = table.join(keys_of(newest), KEY, "left_semi").select(KEY, "origin", version.alias("stored_version"))
         changes = (
@@ -43,9 +43,8 @@ def upsert_stays(out: JobFolder, feed: DataFrame) -> DataFrame:
             .withColumn("origin", F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted"))
             .drop("stored_version")
         )
-        return table.join(keys_of(changes), KEY, "left_anti").unionByName(changes)
-
-    return out.rewrite(STAYS, keys_of(newest), merged)
+        table.join(keys_of(changes), KEY, "left_anti").unionByName(changes).write.parquet(path)
+    return out.read(STAYS)
 
 
 def current_stays(stays: DataFrame, messages: DataFrame) -> DataFrame:
@@ -53,28 +52,27 @@ def current_stays(stays: DataFrame, messages: DataFrame) -> DataFrame:
     return newest_messages(stays.unionByName(messages, allowMissingColumns=True)).drop(*MESSAGE_VERSION)
 
 
-def refreshed_cohort(cohort: DataFrame, stays: DataFrame, earlier: DataFrame, feed: DataFrame) -> DataFrame:
-    """The cohort after a feed, given the ``cohort`` of the ``stays`` after the ``earlier`` messages.
-
-    A feed of few stays re-selects only the patients it touches, as new or as former owner of a stay, and shuffles
-    nobody else's stored stays. A larger one is cheaper to apply by selecting the whole cohort afresh.
-    """
-    messages = earlier.unionByName(feed)
-    touched = _touched_patients(stays.select(KEY, PATIENT).union(messages.select(KEY, PATIENT)), feed)
-    if touched is None:
-        return select_cohort(current_stays(stays, messages))
-    current = current_stays(stays.join(touched, PATIENT, "left_semi"), messages).join(touched, PATIENT, "left_semi")
-    return cohort.join(touched, PATIENT, "left_anti").unionByName(select_cohort(current)).select(*cohort.columns)
-
-
-def _touched_patients(ownerships: DataFrame, feed: DataFrame) -> DataFrame | None:
+def touched_patients(stays: DataFrame, messages: DataFrame, feed: DataFrame) -> DataFrame | None:
     """Everyone who ever owned a stay of the feed, marked for broadcast; None if they are too many."""
     if feed.count() > limits.BROADCAST_KEYS:
         return None
+    ownerships = stays.select(KEY, PATIENT).union(messages.select(KEY, PATIENT))
     owners = materialize(ownerships.join(F.broadcast(feed.select(KEY)), KEY, "left_semi").select(PATIENT).distinct())
     return F.broadcast(owners) if owners.count() <= limits.BROADCAST_KEYS else None
 
 
+def refreshed_cohort(entries: DataFrame, stays: DataFrame, messages: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """What takes the place of some cohort ``entries``, which include those of all ``touched_patients``.
+
+    Only these patients are selected again, from their ``stays`` after all ``messages``, and nobody else's stored stays
+    are shuffled. If they are too many to list, the whole cohort is selected afresh, which is then cheaper.
+    """
+    if touched is None:
+        return select_cohort(current_stays(stays, messages))
+    current = current_stays(stays.join(touched, PATIENT, "left_semi"), messages).join(touched, PATIENT, "left_semi")
+    return entries.join(touched, PATIENT, "left_anti").unionByName(select_cohort(current)).select(*entries.columns)
+
+
 def cohort_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per patient who entered or left the cohort, or whose stay or label in it changed."""
 

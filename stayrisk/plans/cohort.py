@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.functions.recodes import COARSE_RECODES, DIABETES_GROUP, diagnosis_group
-from stayrisk.operators.changes import as_stay_table, cohort_changes, refreshed_cohort, upsert_stays
+from stayrisk.operators.changes import as_stay_table, cohort_changes, refreshed_cohort, touched_patients, upsert_stays
 from stayrisk.operators.confusion import PROB, is_usable_score
 from stayrisk.operators.preparation import Recipe
 from stayrisk.operators.profiling import positive_rates, rates_by_level
@@ -93,15 +93,17 @@ def merge_feed_into_encounters(spark: SparkSession, data_dir: str, output_dir: s
 def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored ``cohort`` up to date with a feed, and list the patients whose entry changed.
 
-    The folder remembers each stay's newest message, so a feed may hold only new messages, or all so far.
+    The folder remembers each stay's newest message, so a feed may hold only new messages, or all so far. A feed of few
+    stays rewrites and compares only those files of the cohort that hold its patients.
     """
     out = JobFolder.open(spark, "refresh_cohort", output_dir)
     stays, feed = read_stays(spark, data_dir), read_table(spark, data_dir, "encounter_feed")
-    old = out.write_once("cohort", lambda: select_cohort(stays))
+    out.write_once("cohort", lambda: select_cohort(stays))
     remembered = f"{out.locate('cohort')}/{_APPLIED_MESSAGES}"
-    earlier = spark.read.parquet(remembered) if files.exists(spark, remembered) else feed.limit(0)
+    messages = spark.read.parquet(remembered).unionByName(feed) if files.exists(spark, remembered) else feed
+    touched = touched_patients(stays, messages, feed)
     # The new cohort takes effect together with its messages and after its changes, so that a stop loses neither.
-    with out.publish("cohort") as path:
-        new = write_and_read(refreshed_cohort(old, stays, earlier, feed), path)
-        newest_messages(earlier.unionByName(feed)).write.parquet(f"{path}/{_APPLIED_MESSAGES}")
+    with out.rewrite("cohort", touched) as (old, path):
+        new = write_and_read(refreshed_cohort(old, stays, messages, touched), path)
+        newest_messages(messages).write.parquet(f"{path}/{_APPLIED_MESSAGES}")
         return out.write("changes", cohort_changes(old, new))

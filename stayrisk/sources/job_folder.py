@@ -89,22 +89,24 @@ class JobFolder:
         kept = files.read_json(self.spark, manifest) if files.exists(self.spark, manifest) else []
         return self.spark.read.parquet(path, *(f"{self.path}/{name}/{file}" for file in kept))
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Publish a version of a table in which only the files that hold one of the ``keys`` are replaced.
+    @contextmanager
+    def rewrite(self, name: str, keys: DataFrame | None) -> Iterator[tuple[DataFrame, str]]:
+        """``publish`` for a table in which only the files that hold one of the ``keys`` are replaced; all, if None.
 
-        ``change`` maps the rows of those files to the rows that take their place. The version's manifest lists the
-        other files, which stay where they are.
+        Yields the rows of those files, and the path for the rows that take their place. The version's manifest lists
+        the other files, which stay where they are.
         """
-        table = self.read(name)
-        holding = table.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "left_semi")
-        touched = {row.file_name for row in holding.select("file_name").distinct().collect()}
-        stored = [file.split("/")[-2:] for file in table.inputFiles()]
-        replaced = [f"{self.path}/{name}/{version}/{file}" for version, file in stored if file in touched]
-        with self.publish(name) as path:
-            change(self.spark.read.parquet(*replaced) if replaced else table.limit(0)).write.parquet(path)
+        replaced, kept = self.read(name), []
+        if keys is not None:
+            holding = replaced.select(*keys.columns, "_metadata.file_name").join(keys, keys.columns, "left_semi")
+            touched = {row.file_name for row in holding.select("file_name").distinct().collect()}
+            stored = [file.split("/")[-2:] for file in replaced.inputFiles()]
             kept = sorted(f"{version}/{file}" for version, file in stored if file not in touched)
+            paths = [f"{self.path}/{name}/{version}/{file}" for version, file in stored if file in touched]
+            replaced = self.spark.read.schema(replaced.schema).parquet(*paths) if paths else replaced.limit(0)
+        with self.publish(name) as path:
+            yield replaced, path
             files.write_json(self.spark, f"{path}/{_MANIFEST}", kept)
-        return self.read(name)
 
     def write_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, built first if no earlier run completed it."""

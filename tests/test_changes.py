@@ -7,6 +7,7 @@ from stayrisk import limits
 from stayrisk.operators.changes import as_stay_table, upsert_stays
 from stayrisk.plans import cohort
 from stayrisk.plans.cohort_sql import MERGE_FEED_INTO_ENCOUNTERS_SQL
+from stayrisk.plans.inputs import read_cohort
 from stayrisk.plans.inputs_sql import cohort_of
 from stayrisk.schema import STAY_COLUMNS
 from stayrisk.sources.job_folder import JobFolder
@@ -48,3 +49,17 @@ def test_the_cohort_follows_a_growing_feed_and_a_repeat_changes_nothing(spark, o
     changes = [cohort.refresh_cohort(spark, data_dir, out.path).count() for data_dir in (earlier_dir, odd_dir, odd_dir)]
     assert changes[0] > 0 and changes[1] > 0 and changes[2] == 0
     assert_same_rows(out.read("cohort"), run_sql(odd_dir, MERGED_COHORT))
+
+
+def test_a_small_feed_leaves_the_cohort_files_of_other_patients_alone(spark, odd_dir, tmp_path):
+    stays, feed = (pq.read_table(f"{odd_dir}/{name}.parquet").to_pylist() for name in ("encounters", "encounter_feed"))
+    out = JobFolder(spark, str(tmp_path / "out"))
+    seeded = out.write("cohort", read_cohort(spark, odd_dir).repartitionByRange(6, "patient_nbr"))
+    entry = seeded.where("label = 0").first()
+    correction = {**feed[0], **entry.asDict(), "readmitted": "<30"}
+    data_dir = write_tables(tmp_path / "data", encounters=stays, encounter_feed=[correction])
+
+    changes = cohort.refresh_cohort(spark, data_dir, out.path)
+    assert changes.select("patient_nbr", "change_kind").collect() == [(entry.patient_nbr, "relabelled")]
+    assert len(set(out.read("cohort").inputFiles()) & set(seeded.inputFiles())) == 5
+    assert_same_rows(out.read("cohort"), run_sql(data_dir, MERGED_COHORT))

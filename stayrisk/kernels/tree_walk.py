@@ -1,6 +1,6 @@
 """Following a batch of rows down decision trees whose node n has the children 2n and 2n + 1."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,14 +39,41 @@ class PackedTrees:
 
     def leaves(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """The node that each row ends at in each tree, for consecutive runs of rows. NaN goes left."""
-        step = max(_PAIRS_AT_ONCE // max(len(self.roots), 1), 1)
-        for start in range(0, len(matrix), step):
-            yield self._walk(matrix[start : start + step])
+        return map(self._walk, self._runs(matrix))
+
+    def sums(self, matrix: np.ndarray, terms: Sequence[tuple[np.ndarray, slice]]) -> np.ndarray:
+        """Per row and term, which is a value for each node and a span of trees, the sum over the leaves reached."""
+        runs = ([values[leaves[:, span]].sum(axis=1) for values, span in terms] for leaves in self.leaves(matrix))
+        return np.vstack(list(map(np.column_stack, runs)))
+
+    def pruned_sums(self, matrix: np.ndarray, sizes: np.ndarray, min_splits: range, depths: range) -> np.ndarray:
+        """Per row, the sum over all trees under each pruning, by ``min_split`` and then by depth.
+
+        A row stops at that depth, or before it at the first node whose size is below ``min_split``.
+        """
+        levels = np.minimum(depths, self.depth)
 
-    def sums(self, matrix: np.ndarray, spans: list[slice]) -> np.ndarray:
-        """Per row and span of trees, the sum of the values of the leaves reached."""
-        values = (self.value[leaves] for leaves in self.leaves(matrix))
-        return np.vstack([np.column_stack([run[:, span].sum(axis=1) for span in spans]) for run in values])
+        def of_run(rows: np.ndarray) -> Iterator[np.ndarray]:
+            path = self._path(rows)
+            path_sizes, at_depth = sizes[path[:-1]], self.value[path[levels]]
+            for min_split in min_splits:
+                stop = (path_sizes >= min_split).sum(axis=0, keepdims=True)
+                at_stop = self.value[np.take_along_axis(path, stop, axis=0)]
+                yield np.where(stop < levels[:, None, None], at_stop, at_depth).sum(axis=2).T
+
+        return np.block([list(of_run(rows)) for rows in self._runs(matrix)])
+
+    def _runs(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        step = max(_PAIRS_AT_ONCE // max(len(self.roots), 1), 1)
+        return (matrix[start : start + step] for start in range(0, len(matrix), step))
+
+    def _path(self, matrix: np.ndarray) -> np.ndarray:
+        """The node at each level, for each row and tree."""
+        path = [np.tile(self.roots, (len(matrix), 1))]
+        for _ in range(self.depth):
+            goes_right = np.take_along_axis(matrix, self.feature[path[-1]], axis=1) > self.threshold[path[-1]]
+            path.append(self.children[2 * path[-1] + goes_right])
+        return np.stack(path)
 
     def _walk(self, matrix: np.ndarray) -> np.ndarray:
         cells = matrix.ravel()

@@ -6,9 +6,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrisk.functions.numeric import sigmoid
 from stayrisk.functions.vectors import FEATURES, numbers_and_indicators
 from stayrisk.models.logistic import LogisticModel, fit_logistic, sparse_training_set
 from stayrisk.models.trees import TreeModel
+from stayrisk.operators.ensembles import Ensembles
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,21 @@ class LeafStack:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the probability ``prob`` of label 1."""
-        return self.logistic.score(self.encoder.encode(rows))
+        return self.score_with_trees(rows).drop("tree_prob")
+
+    def score_with_trees(self, rows: DataFrame) -> DataFrame:
+        """``score``, and the trees' own probability as ``tree_prob``.
+
+        Each leaf carries its coefficient beside its value, so one walk gives both and no indicators are built.
+        """
+        trees = self.encoder.trees.ensemble
+        weighted = self.logistic.name_coefficients(self.encoder.leaves.withColumnRenamed("slot_no", "feature_no"))
+        nodes = trees.nodes.join(weighted, [*trees.by, "tree_no", "node_no"], "left")
+        return Ensembles(nodes).probabilities(rows, totals=["coefficient"]).select(
+            *rows.drop(FEATURES).columns,
+            sigmoid(F.col("coefficient") + self.logistic.intercept).alias("prob"),
+            F.col("prob").alias("tree_prob"),
+        )
 
     def save(self, path: str) -> None:
         """Store trees, leaf slots and coefficients."""

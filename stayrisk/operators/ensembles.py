@@ -6,9 +6,10 @@ threshold, else left, and ends where the feature is null or the child is absent.
 the table prunes a tree. Trees without a root are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -43,10 +44,9 @@ def number_features(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def leaf_sums(trees: PackedTrees, spans: list[slice]) -> Column:
-    """For a row's dense ``features``, the sum of the leaf values reached in each span of trees."""
-    add_up = F.arrow_udf(lambda features: matrix_lists(trees.sums(dense_matrix(features), spans)), "array<double>")
-    return add_up(FEATURES)
+def _per_row(step: Callable[[np.ndarray], np.ndarray]) -> Column:
+    """A step from a matrix of dense ``features`` to a matrix of numbers, as a column of arrays."""
+    return F.arrow_udf(lambda features: matrix_lists(step(dense_matrix(features))), "array<double>")(FEATURES)
 
 
 def _leaf_numbers(trees: PackedTrees) -> Column:
@@ -82,31 +82,52 @@ class Ensembles:
     nodes: DataFrame
     by: tuple[str, ...] = ("model_kind",)
 
-    def probabilities(self, rows: DataFrame, sizes: Sequence[int | None] = (None,)) -> DataFrame:
+    def probabilities(
+        self, rows: DataFrame, sizes: Sequence[int | None] = (None,), totals: Sequence[str] = ()
+    ) -> DataFrame:
         """Each row once per model, with the model's ``by`` columns, ``n_trees`` and ``prob``, in place of its features.
 
         A forest averages its leaves; any other model adds them up as log odds. With ``sizes``, each model
-        is also cut short to its trees numbered below each size, all from the same walk.
+        is also cut short to its trees numbered below each size. ``totals`` names further columns of the nodes, which
+        are added up over the row's leaves. All this takes one walk.
         """
         variants = [(model, size) for model in self._models for size in sizes]
-        n_trees, summed, portions = np.zeros(len(variants), int), rows, self._portions()
-        for portion, in_portion in enumerate(portions):
-            trees = PackedTrees(self._collect(self.nodes.where(in_portion)))
+        n_trees = np.zeros(len(variants), int)
+
+        def sums(nodes: pa.Table) -> Column:
+            trees = PackedTrees(nodes)
             spans = [trees.span(model["model_no"], size) for model, size in variants]
-            n_trees += np.array([span.stop - span.start for span in spans], int)
-            sums = leaf_sums(trees, spans) if spans else constant([], "array<double>")
-            summed = summed.withColumn("_sums", F.zip_with("_sums", sums, lambda a, b: a + b) if portion else sums)
-            if len(portions) > 1:
-                summed = materialize(summed)
+            n_trees[:] += np.array([span.stop - span.start for span in spans], int)
+            terms = list(product([trees.value, *(nodes[name].fill_null(0).to_numpy() for name in totals)], spans))
+            return _per_row(partial(trees.sums, terms=terms)) if terms else constant([], "array<double>")
 
+        summed = self._add_up(rows, sums, totals)
         described = [{**model, "n_trees": count} for (model, _), count in zip(variants, n_trees.tolist())]
         variant = self._described(described, "is_forest boolean, n_trees int")[F.col("_variant")]
-        total, kept = F.col("_total"), rows.drop(FEATURES).columns
+        total, kept = F.col("_total.leaf_value"), rows.drop(FEATURES).columns
         prob = F.when(variant["is_forest"], F.try_divide(total, variant["n_trees"])).otherwise(sigmoid(total))
+        per_column = (
+            F.slice("_sums", number * len(variants) + 1, len(variants)).alias(name)
+            for number, name in enumerate(("leaf_value", *totals))
+        )
         # The outer form keeps the optimizer from walking the trees a second time to test for an empty array.
-        exploded = summed.select(*kept, F.posexplode_outer("_sums").alias("_variant", "_total"))
+        exploded = summed.select(*kept, F.posexplode_outer(F.arrays_zip(*per_column)).alias("_variant", "_total"))
         names = (variant[name].alias(name) for name in (*self.by, "n_trees"))
-        return exploded.dropna(subset="_variant").select(*kept, *names, prob.alias("prob"))
+        added = (F.col("_total")[name].alias(name) for name in totals)
+        return exploded.dropna(subset="_variant").select(*kept, *names, prob.alias("prob"), *added)
+
+    def pruned_sums(self, rows: DataFrame, min_splits: range, depths: range) -> DataFrame:
+        """Replace each row's features by the ``sums`` of its leaves under every pruning, all from one walk.
+
+        The nodes are those of one model, and each has a value and its training ``n_rows``. The sums are ordered by the
+        rows that a node needs to be split, and then by the greatest depth.
+        """
+
+        def sums(nodes: pa.Table) -> Column:
+            trees, sizes = PackedTrees(nodes), nodes["n_rows"].to_numpy()
+            return _per_row(lambda matrix: trees.pruned_sums(matrix, sizes, min_splits, depths))
+
+        return self._add_up(rows, sums, ["n_rows"]).drop(FEATURES).withColumnRenamed("_sums", "sums")
 
     def reached_leaves(self, rows: DataFrame) -> DataFrame:
         """The leaves that some row reaches, each with a ``slot_no`` from 0 within its model, by tree and node."""
@@ -179,9 +200,19 @@ class Ensembles:
             runs[-1][1], room = tree_no, room - n_nodes
         return [F.col("tree_no").between(*run) for run in runs]
 
-    def _collect(self, nodes: DataFrame) -> pa.Table:
-        """The sorted nodes of one portion, for broadcast."""
+    def _add_up(self, rows: DataFrame, sums_of: Callable[[pa.Table], Column], more: Sequence[str]) -> DataFrame:
+        """Give the rows ``_sums``: the arrays that each portion of the nodes yields for them, added up."""
+        portions = self._portions()
+        for portion, in_portion in enumerate(portions):
+            sums = sums_of(self._collect(self.nodes.where(in_portion), more))
+            rows = rows.withColumn("_sums", F.zip_with("_sums", sums, lambda a, b: a + b) if portion else sums)
+            if len(portions) > 1:
+                rows = materialize(rows)
+        return rows
+
+    def _collect(self, nodes: DataFrame, more: Sequence[str] = ()) -> pa.Table:
+        """The sorted nodes of one portion, for broadcast, with ``more`` columns than a walk needs."""
         numbers = local_table(nodes.sparkSession, self._models, self._schema("model_no int"))
         numbered = nodes.join(F.broadcast(numbers), list(self.by))
-        table = numbered.select(*_NODE_ORDER, "feature_no", "threshold", "leaf_value").toArrow()
+        table = numbered.select(*_NODE_ORDER, "feature_no", "threshold", "leaf_value", *more).toArrow()
         return table.sort_by([(name, "ascending") for name in _NODE_ORDER])

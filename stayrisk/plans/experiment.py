@@ -53,19 +53,20 @@ class Experiment:
         """Every stay's ``prob`` and ``prediction``."""
         return predict(classifier, self.rows)
 
-    def publish(self, out: JobFolder, classifiers: Mapping[str, Classifier], *reports: str) -> DataFrame:
-        """Save the first classifier as the job's ``model`` and return its scores.
+    def publish(
+        self, out: JobFolder, name: str, classifier: Classifier, *reports: str, scores: DataFrame | None = None
+    ) -> DataFrame:
+        """Save a classifier as the job's ``model``, store its scores and the named test reports, and return the scores.
 
-        The stored scores and the named test reports also cover any further classifiers, for comparison.
+        ``scores`` may bring them ready-made, as ``named_scores`` and together with those of other models to compare.
         """
-        main = next(iter(classifiers))
-        scores, _ = together(
-            out.spark,
-            lambda: out.write("scores", named_scores({name: self.scores(one) for name, one in classifiers.items()})),
-            lambda: out.save("model", self.model(classifiers[main])),
-        )
-        write_test_reports(out, scores, *reports)
-        return scores.where(F.col(MODEL_NAME) == main).drop(MODEL_NAME)
+
+        def write_scores() -> DataFrame:
+            return out.write("scores", named_scores({name: self.scores(classifier)}) if scores is None else scores)
+
+        stored, _ = together(out.spark, write_scores, lambda: out.save("model", self.model(classifier)))
+        write_test_reports(out, stored, *reports)
+        return stored.where(F.col(MODEL_NAME) == name).drop(MODEL_NAME)
 
 
 def whole_cohort_experiment(recipe: Recipe, cohort: DataFrame) -> Experiment:

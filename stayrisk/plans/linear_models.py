@@ -126,7 +126,7 @@ def reduced_logistic(spark: SparkSession, data_dir: str, output_dir: str | None
     """Train a small, explainable logistic model on five one-hot features, and score the cohort."""
     out = JobFolder.open(spark, "reduced_logistic", output_dir)
     experiment = reduced_experiment(stored_cohort_for(spark, data_dir, recipes.REDUCED))
-    return experiment.publish(out, {"reduced_logistic": fit_reduced(experiment)}, *_TEST_REPORTS)
+    return experiment.publish(out, "reduced_logistic", fit_reduced(experiment), *_TEST_REPORTS)
 
 
 def _balance(rows: DataFrame, width: int, resampling: str) -> tuple[DataFrame, TrainingSet]:
@@ -153,7 +153,7 @@ def logistic_oversampled(spark: SparkSession, data_dir: str, output_dir: str | N
     """Train a logistic model on randomly oversampled training stays, and score the cohort."""
     out = JobFolder.open(spark, "logistic_oversampled", output_dir)
     experiment = linear_experiment(stored_cohort_for(spark, data_dir, recipes.LINEAR))
-    return experiment.publish(out, {"logistic_oversampled": fit_resampled(experiment, OVERSAMPLE, out)})
+    return experiment.publish(out, "logistic_oversampled", fit_resampled(experiment, OVERSAMPLE, out))
 
 
 def logistic_smote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def logistic_smote(spark: SparkSession, data_dir: str, output_dir: str | None =
     experiment = linear_experiment(stored_cohort_for(spark, data_dir, recipes.LINEAR))
     fitted = fit_resampled(experiment, SMOTE, out)
     out.write("top_coefficients", extreme_coefficients(experiment, fitted))
-    return experiment.publish(out, {"logistic_smote": fitted}, *_TEST_REPORTS)
+    return experiment.publish(out, "logistic_smote", fitted, *_TEST_REPORTS)
 
 
 def cross_validated_accuracy(cohort: DataFrame, progress: JobFolder) -> DataFrame:

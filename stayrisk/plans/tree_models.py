@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayrisk import recipes
 from stayrisk.concurrency import together
+from stayrisk.functions.numeric import predicted_class
 from stayrisk.models.early_stopping import StoppedBoosting, StoppingSettings, boost_until_stalled, boosting_training_set
 from stayrisk.models.stacking import LeafEncoder, LeafStack
 from stayrisk.models.trees import (
@@ -18,9 +19,11 @@ from stayrisk.models.trees import (
     fit_forest,
 )
 from stayrisk.operators.bounded import local_table
-from stayrisk.operators.sampling import LINEAR, TRAIN, TREES, VALIDATION
+from stayrisk.operators.sampling import LINEAR, SET_NAME, TRAIN, TREES, VALIDATION
 from stayrisk.plans.experiment import Experiment, stacking_experiment, tuning_experiment
 from stayrisk.plans.inputs import stored_cohort_for
+from stayrisk.plans.reports import MODEL_NAME
+from stayrisk.schema import KEY, LABEL
 from stayrisk.sources.job_folder import JobFolder
 
 FOREST, BOOSTING = "random_forest", "gradient_boosting"
@@ -31,6 +34,8 @@ STACK_C = {FOREST: 0.00298, BOOSTING: 0.00595}
 
 TOP_FEATURES = 8
 
+_STACK_REPORTS = ("auc", "classification_report", "lift_table", "top_decile_confusion")
+
 
 def fit_trees(experiment: Experiment, name: str) -> TreeModel:
     """The named tree model with its standard settings, grown on the 'trees' set."""
@@ -45,7 +50,7 @@ def fit_stack(experiment: Experiment, trees: TreeModel, c_value: float) -> LeafS
 
 def _train_trees(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     experiment = stacking_experiment(stored_cohort_for(spark, data_dir, recipes.STACKING))
-    return experiment.publish(JobFolder.open(spark, name, output_dir), {name: fit_trees(experiment, name)}, "auc")
+    return experiment.publish(JobFolder.open(spark, name, output_dir), name, fit_trees(experiment, name), "auc")
 
 
 def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,9 +66,14 @@ def gradient_boosting(spark: SparkSession, data_dir: str, output_dir: str | None
 def _train_stack(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     out = JobFolder.open(spark, STACK_NAMES[name], output_dir)
     experiment = stacking_experiment(stored_cohort_for(spark, data_dir, recipes.STACKING))
-    trees = fit_trees(experiment, name)
-    classifiers = {STACK_NAMES[name]: fit_stack(experiment, trees, STACK_C[name]), name: trees}
-    return experiment.publish(out, classifiers, "auc", "classification_report", "lift_table", "top_decile_confusion")
+    stack = fit_stack(experiment, fit_trees(experiment, name), STACK_C[name])
+    both = F.stack(F.lit(2), F.lit(STACK_NAMES[name]), "prob", F.lit(name), "tree_prob").alias(MODEL_NAME, "prob")
+    scores = (
+        stack.score_with_trees(experiment.rows)
+        .select(KEY, SET_NAME, LABEL, both)
+        .select(MODEL_NAME, KEY, SET_NAME, LABEL, "prob", predicted_class(F.col("prob")).alias("prediction"))
+    )
+    return experiment.publish(out, STACK_NAMES[name], stack, *_STACK_REPORTS, scores=scores)
 
 
 def forest_logistic_stack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,5 +116,5 @@ def boosting_early_stop(spark: SparkSession, data_dir: str, output_dir: str | No
     history = [{"round_no": number, "validation_auc": auc} for number, auc in enumerate(aucs, start=1)]
     out.write("validation_aucs", local_table(spark, history, "round_no int, validation_auc double"))
     outcome = {"best_round": boosted.best_round, "rounds_run": len(aucs), "validation_auc": max(aucs)}
-    scores = experiment.publish(out, {"boosting_early_stop": boosted.model})
+    scores = experiment.publish(out, "boosting_early_stop", boosted.model)
     return scores.drop("prediction").withColumns({name: F.lit(value) for name, value in outcome.items()})

@@ -10,7 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from stayrisk import limits
 from stayrisk.models import early_stopping
 from stayrisk.models.early_stopping import StoppingSettings, boost_until_stalled, boosting_training_set
-from stayrisk.models.stacking import LeafEncoder
+from stayrisk.models.forest_stock import ForestStock
+from stayrisk.models.logistic import LogisticModel
+from stayrisk.models.stacking import LeafEncoder, LeafStack
 from stayrisk.models.trees import (
     BoostingSettings,
     ForestSettings,
@@ -73,6 +75,16 @@ def test_a_pruned_forest_equals_one_grown_less_deep(training, rows, forest):
     np.testing.assert_allclose(probs(pruned, rows), probs(fit_forest(training, shallow), rows))
 
 
+def test_a_stock_scores_like_the_forest_pruned_to_each_candidate(training, validation):
+    largest = ForestSettings(n_trees=7, max_depth=8, max_features=2, trees_per_fit=3)
+    stock = ForestStock(training, validation, largest, min_splits=range(2, 41), depths=range(1, 31))
+    nodes = fit_forest(training, largest).nodes
+    for n_trees, max_depth, min_split in [(2, 1, 2), (7, 150, 2), (6, 5, 40), (4, 8, 9)]:
+        pruned = TreeModel(prune_forest(nodes, ForestSettings(n_trees, max_depth, min_split=min_split)))
+        found = as_pandas(stock.scores(n_trees, max_depth, min_split), "encounter_id")
+        np.testing.assert_allclose(found.prob, probs(pruned, validation))
+
+
 def test_no_node_below_the_minimum_is_split(forest):
     nodes = as_pandas(prune_forest(forest.nodes, ForestSettings(n_trees=3, max_depth=99, min_split=40)))
     splits = nodes.dropna(subset="feature_no")
@@ -100,6 +112,14 @@ def test_only_leaves_reached_while_fitting_have_slots(forest, rows):
     assert set(np.concatenate(slots)) == set(range(encoder.width))
 
 
+def test_one_walk_scores_a_stack_and_its_trees(forest, rows):
+    encoder = LeafEncoder.fit(forest, rows.where("encounter_id < 20"))
+    logistic = LogisticModel(0.3, np.random.default_rng(3).normal(size=encoder.width).tolist())
+    both = as_pandas(LeafStack(encoder, logistic).score_with_trees(rows), "encounter_id")
+    np.testing.assert_allclose(both.prob, probs(logistic, encoder.encode(rows)))
+    assert (both.tree_prob == probs(forest, rows)).all()
+
+
 def test_a_forest_too_large_to_broadcast_gives_the_same_slots_and_scores(forest, rows, monkeypatch):
     def slots():
         encoder = LeafEncoder.fit(forest, rows.where("encounter_id < 20"))

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk.functions.draws import DEFAULT_SEED, draw
+from stayrisk.functions.vectors import to_mllib_vector
 from stayrisk.kernels.arrays import ragged_lists
 from stayrisk.llm.corpus import store, text_or_empty
 
@@ -64,12 +64,7 @@ def fit_logistic(rows: DataFrame, width: int, ridge: float, noise_floor: float =
     residual than ``noise_floor`` standard errors, which matters where features far outnumber the rows.
     Where all targets are equal there is nothing to tell apart, and the model gives their smoothed mean.
     """
-
-    def as_vectors(features: pa.Array) -> pa.Array:
-        tags, widths = np.zeros(len(features), np.int8), np.full(len(features), width, np.int32)
-        return pa.StructArray.from_arrays([tags, widths, *features.flatten()], VectorUDT.sqlType().names)
-
-    rows = store(rows.select("target", F.arrow_udf(as_vectors, VectorUDT())("features").alias("features")))
+    rows = store(rows.select("target", to_mllib_vector(F.col("features"), width).alias("features")))
     n_entries = F.sum(F.size(F.unwrap_udt(F.col("features"))["indices"]) + 1)
     n_rows, total, spread, n_entries = rows.agg(
         F.count("*"), F.zeroifnull(F.sum("target")), F.max("target") - F.min("target"), n_entries

@@ -7,7 +7,7 @@
 
 Windows start at every ``stride``-th word. They are shorter than their item by less than two strides, and items are
 indexed at every offset, so a verbatim copy is always found wherever it starts. The corpus is not shuffled to find
-candidates: the index is broadcast, in as many bounded portions as its size needs.
+candidates: the index is broadcast, one bounded portion at a time.
 """
 
 import math
@@ -140,7 +140,10 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
             .select(*DOCUMENT, "item", "n_words", (F.col("start") - F.col("offset")).alias("start"))
         )
 
-    return reduce(DataFrame.unionByName, map(probe, range(n_portions)))
+    if n_portions == 1:
+        return probe(0)
+    # One job per portion; in a single plan, every executor would have to hold all of them at once.
+    return reduce(DataFrame.unionByName, (store(probe(number).distinct()) for number in range(n_portions)))
 
 
 def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:

@@ -14,6 +14,7 @@ from stayrisk.llm.corpus import store, text_or_empty, unpack_row, whole_row
 from stayrisk.llm.kernels.batches import by_slices
 from stayrisk.llm.kernels.ngrams import ngram_families
 from stayrisk.llm.linear import SPARSE_ROW, LinearModel, fit_logistic, labelled_sample, sigmoid, sparse_rows
+from stayrisk.llm.saved_model import SavedModel
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 8
@@ -36,7 +37,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(SavedModel):
     """A logistic model on the relative frequencies of ``2 ** bits`` buckets of n-grams."""
 
     linear: LinearModel

@@ -19,6 +19,7 @@ from stayrisk.llm.corpus import identity, store, text_or_empty, unpack_row, whol
 from stayrisk.llm.kernels.batches import by_slices
 from stayrisk.llm.label_model import LabelModel
 from stayrisk.llm.linear import SPARSE_ROW, LinearModel, fit_logistic, labelled_sample, sigmoid
+from stayrisk.llm.saved_model import SavedModel
 from stayrisk.llm.voters import Voters, mine_lexicons
 
 THRESHOLD = 0.7
@@ -26,7 +27,7 @@ DEFAULT_VOTERS = Voters({name: terms.split() for name, terms in LEXICONS.items()
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(SavedModel):
     """The voters, what was learnt about them, and the classifier that was trained on their posterior labels."""
 
     voters: Voters

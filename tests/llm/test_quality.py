@@ -68,3 +68,10 @@ def test_no_labels_one_class_and_an_empty_table(spark):
     assert bag(assess_quality(docs, untrained), "probability", "kept") == {(0.5, True): 9}
     optimist = QualityModel.fit(docs, labels(spark, [(n, 1) for n in range(9)]))
     assert bag(assess_quality(docs, optimist), "kept") == {(True,): 9}
+
+
+def test_a_saved_model_gives_the_same_log_odds(spark, tmp_path):
+    model = QualityModel(LinearModel(np.random.default_rng(1).normal(size=2**8), 0.1), bits=8)
+    model.save(str(tmp_path))
+    texts = pa.array(["", prose(1, 40)])
+    assert (QualityModel.load(spark, str(tmp_path)).log_odds(texts) == model.log_odds(texts)).all()

@@ -48,6 +48,18 @@ def test_labels_teach_an_unknown_language_and_odd_rows_stay_clean(spark):
     assert bag(drop_toxic(late, model), "doc_id") == {(2,): 1}
 
 
+def test_a_model_that_was_trained_on_a_draw_scores_alike_after_saving(spark, tmp_path):
+    docs = documents(spark, [(n, abusive(n, INSULTS) if n < 40 else prose(n, 50)) for n in range(200)])
+    model = ToxicityModel.fit(docs, labels(spark, []), training_rows=80)
+    model.save(str(tmp_path))
+    loaded = ToxicityModel.load(spark, str(tmp_path))
+    before, after = (bag(score_toxicity(docs, one), "doc_id", "score", "predicted") for one in (model, loaded))
+
+    assert before == after and loaded.describe_voters() == model.describe_voters()
+    assert {doc_id for doc_id, _, predicted in after if predicted} == set(range(40))
+    assert model.label_model.prior == pytest.approx(0.2, abs=0.005)
+
+
 def test_voters_alone_suffice(spark):
     docs = documents(spark, [(n, abusive(n, INSULTS) if n < 2 else prose(n, 50)) for n in range(12)])
     kept = drop_toxic(docs, ToxicityModel.fit(docs, labels(spark, [])))

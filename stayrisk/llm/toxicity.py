@@ -61,14 +61,15 @@ class ToxicityModel(SavedModel):
             return pa.StructArray.from_arrays([matrix_lists(votes), features], ["votes", "features"])
 
         reading = F.arrow_udf(by_slices(read), f"votes array<tinyint>, features {SPARSE_ROW}")(text_or_empty())
-        lot = draw_fraction(F.struct(*identity()), "toxicity training", DEFAULT_SEED)
-        corpus = store(docs.select(lot.alias("lot"), reading.alias("reading")).select("lot", "reading.*"))
+        trains = draw_fraction(F.struct(*identity()), "toxicity training", DEFAULT_SEED) * docs.count() < training_rows
+        readings = docs.select(trains.alias("trains"), reading.alias("reading"))
+        corpus = store(readings.selectExpr("reading.votes", "if(trains, reading.features, NULL) AS features"))
         label_model = _fit_label_model(corpus, sample.select("label", reading["votes"].alias("votes")), voters)
 
         def posterior(votes: pa.Array) -> pa.Array:
             return pa.array(label_model.posterior(votes.flatten().to_numpy().reshape(-1, len(voters.names))))
 
-        drawn = corpus.where(F.col("lot") * corpus.count() < training_rows)
+        drawn = corpus.where(F.col("features").isNotNull())
         training = drawn.select("features", F.arrow_udf(posterior, "double")("votes").alias("target"))
         return cls(voters, label_model, fit_logistic(training, voters.n_features, ridge=1e-3))
 

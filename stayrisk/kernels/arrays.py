@@ -13,7 +13,7 @@ def sparse_entries(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.nda
     """Row number, index and value of every entry of some sparse rows."""
     indices, values = rows.flatten()
     row_numbers = np.repeat(np.arange(len(rows)), indices.value_lengths().to_numpy())
-    return row_numbers, indices.flatten().to_numpy(), values.flatten().to_numpy()
+    return row_numbers, indices.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
 
 
 def densify(rows: pa.StructArray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

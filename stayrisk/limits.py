@@ -29,7 +29,11 @@ CONCURRENT_STEPS = 16
 # Widest feature vector for which a linear model is fitted.
 MODEL_WIDTH = 1_000_000
 
+# The fits of a penalty path share their passes from this many rows on, up to a width whose square one task can hold.
+JOINT_FIT_ROWS = 5000
+JOINT_FIT_WIDTH = 3000
+
 # Neighbour search: points per cell, cells made by cutting one region, and points on either side of one task step.
-CELL_POINTS = 1000
+CELL_POINTS = 32_000
 CELLS_PER_CUT = 512
-BLOCK_POINTS = 10_000
+BLOCK_POINTS = 100_000

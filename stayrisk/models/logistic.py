@@ -20,6 +20,7 @@ from stayrisk.functions.constants import constant
 from stayrisk.functions.numeric import log_loss, sigmoid
 from stayrisk.functions.vectors import FEATURES, dot, to_mllib_vector
 from stayrisk.kernels.arrays import matrix_lists, sparse_entries, sparse_product
+from stayrisk.models.joint_fit import LOSS_CURVATURE, fit_jointly
 from stayrisk.models.training_set import WEIGHT, TrainingSet
 from stayrisk.operators.sampling import balanced_weight, class_counts
 from stayrisk.schema import KEY, LABEL
@@ -33,8 +34,7 @@ Penalty = Literal["l1", "l2"]
 _MAX_ITERATIONS = 2000
 _TOLERANCE = 1e-9
 
-# The curvature of the log loss at even odds, and the feature value of the scaling row.
-_LOSS_CURVATURE = 0.25
+# The feature value of the scaling row.
 _FAR_OUT = 1e12
 
 # Slopes of the mean objective: a fit with more than the first has failed, and one with less than the second is exact.
@@ -144,8 +144,19 @@ def optimality_gaps(
 
     It is zero at the optimum. A feature whose mean size exceeds 1 is measured in units of that size.
     """
-    weights = np.array([model.coefficients for model in models])
-    intercepts, width = np.array([model.intercept for model in models]), training.width
+    lines = np.array([[model.intercept, *model.coefficients] for model in models])
+    slopes, sizes = _loss_slopes(training, lines)
+    weights, pull = lines[:, 1:], 1 / (np.array(c_values)[:, None] * training.total_weight)
+    if penalty == "l2":
+        slopes[:, 1:] += pull * weights
+    else:
+        slopes[:, 1:] += np.where(weights == 0, -slopes[:, 1:].clip(-pull, pull), pull * np.sign(weights))
+    return np.abs(slopes / sizes.clip(min=1)).max(axis=1)
+
+
+def _loss_slopes(training: TrainingSet, models: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slopes of the mean log loss at each line of intercept and coefficients, and the features' mean sizes."""
+    intercepts, weights, width = models[:, 0], models[:, 1:], training.width
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A line of slopes for each model, the intercept's first, and a last line of the features' sizes."""
@@ -159,17 +170,10 @@ def optimality_gaps(
             totals[-1, 1:] += np.bincount(indices, np.abs(values) * row_weights[rows], width)
         yield pa.record_batch({"line": np.arange(len(totals)), "totals": matrix_lists(totals)})
 
-    entries = F.unwrap_udt(F.col(FEATURES)).dropFields("type", "size")
-    partial = training.rows.withColumn(FEATURES, entries).mapInArrow(add_up, "line bigint, totals array<double>")
+    partial = training.sparse_rows.mapInArrow(add_up, "line bigint, totals array<double>")
     lines = dict(partial.groupBy("line").agg(Summarizer.sum(array_to_vector(F.col("totals")))).collect())
     *slopes, sizes = (lines[line].toArray() / training.total_weight for line in range(len(lines)))
-
-    slopes, pull = np.array(slopes), 1 / (np.array(c_values)[:, None] * training.total_weight)
-    if penalty == "l2":
-        slopes[:, 1:] += pull * weights
-    else:
-        slopes[:, 1:] += np.where(weights == 0, -slopes[:, 1:].clip(-pull, pull), pull * np.sign(weights))
-    return np.abs(slopes / sizes.clip(min=1)).max(axis=1)
+    return np.array(slopes), sizes
 
 
 def _scaling_row(training: TrainingSet, c_value: float) -> DataFrame:
@@ -181,7 +185,7 @@ def _scaling_row(training: TrainingSet, c_value: float) -> DataFrame:
     """
     spark = training.rows.sparkSession
     far_out = array_to_vector(F.array_repeat(F.lit(_FAR_OUT), training.width))
-    weight = 1 / (_LOSS_CURVATURE * c_value * _FAR_OUT**2)
+    weight = 1 / (LOSS_CURVATURE * c_value * _FAR_OUT**2)
     return spark.range(1, numPartitions=1).select(far_out, F.lit(0), F.lit(weight))
 
 
@@ -190,7 +194,7 @@ def fit_penalty_path(training: TrainingSet, c_values: Sequence[float]) -> list[L
 
     The optimum is an analytic function of log C, so a Chebyshev series through a few fits gives a close first guess
     for every value. One pass takes the slopes of all guesses. A guess stands if it is about as near to its optimum as
-    the solver's own results are; every other value is fitted by itself.
+    the solver's own results are; every other value is fitted by itself. On many rows the few fits share their passes.
     """
 
     def fit_all(values: Sequence[float]) -> tuple[list[LogisticModel], float]:
@@ -201,8 +205,13 @@ def fit_penalty_path(training: TrainingSet, c_values: Sequence[float]) -> list[L
     logs = np.log(c_values)
     middle, radius = (logs.max() + logs.min()) / 2, np.ptp(logs) / 2
     nodes = np.cos(np.linspace(0, np.pi, min(_PATH_NODES, len(set(c_values)))))
-    fitted, solver_gap = fit_all(np.exp(middle + radius * nodes).tolist())
-    series = chebyshev.chebfit(nodes, [[model.intercept, *model.coefficients] for model in fitted], len(nodes) - 1)
+    at_nodes, lines, solver_gap = np.exp(middle + radius * nodes).tolist(), None, 0.0
+    if training.n_rows >= limits.JOINT_FIT_ROWS and 0 < training.width <= limits.JOINT_FIT_WIDTH:
+        lines = fit_jointly(training, at_nodes, lambda models: _loss_slopes(training, models)[0])
+    if lines is None:
+        fitted, solver_gap = fit_all(at_nodes)
+        lines = [[model.intercept, *model.coefficients] for model in fitted]
+    series = chebyshev.chebfit(nodes, lines, len(nodes) - 1)
     guesses = chebyshev.chebval((logs - middle) / (radius or 1), series).T.tolist()
     path = [LogisticModel(intercept, coefficients) for intercept, *coefficients in guesses]
 

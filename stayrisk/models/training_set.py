@@ -30,6 +30,11 @@ class TrainingSet:
     total_weight: float
     width: int
 
+    @property
+    def sparse_rows(self) -> DataFrame:
+        """The rows with their sparse vectors as plain ``indices`` and ``values``."""
+        return self.rows.withColumn(FEATURES, F.unwrap_udt(F.col(FEATURES)).dropFields("type", "size"))
+
     @classmethod
     def of(cls, rows: DataFrame, features: Column, weight: Column | None = None, key: str = KEY) -> "TrainingSet":
         """Lay out rows that have a unique ``key``. Rows of only one class are an error."""

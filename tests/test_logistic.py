@@ -176,3 +176,12 @@ def test_poor_guesses_on_the_penalty_path_are_fitted(problem, cohort, monkeypatc
 def test_one_class_cannot_be_trained_on(spark):
     with pytest.raises(ValueError, match="both"):
         TrainingSet.of(spark.range(5).withColumn("label", F.lit(0)), F.lit(0), key="id")
+
+
+def test_a_path_on_many_rows_reaches_every_optimum_without_separate_fits(problem, cohort, monkeypatch):
+    monkeypatch.setattr(logistic.limits, "JOINT_FIT_ROWS", 10)
+    monkeypatch.setattr(logistic, "_solve", lambda *_: pytest.fail("a strength was fitted by itself"))
+    (matrix, training), c_values = problem, tuning.C_VALUES[::5]
+    for c_value, model in zip(c_values, logistic.fit_penalty_path(training, c_values), strict=True):
+        expected = brute_force.newton_logistic(matrix, cohort.label, 1.0, c_value)
+        np.testing.assert_allclose([model.intercept, *model.coefficients], expected, atol=1e-5)

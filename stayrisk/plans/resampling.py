@@ -101,15 +101,14 @@ def smote_rows(
     cohort = stored_cohort_for(spark, data_dir, recipes.LINEAR)
     preparation = recipes.LINEAR.fit(cohort)
     real = materialize(preparation.sparse_features(cohort, [KEY, LABEL]))
-    synthetic = materialize(synthetic_positives(real, seed=seed))
-    tables = out.write_all(
-        balanced=lambda: with_synthetic_rows(real, synthetic), feature_names=preparation.feature_names
-    )
+    balanced = with_synthetic_rows(real, synthetic_positives(real, seed=seed), ("synthetic_no", "neighbour_id", "gap"))
+    tables = out.write_all(balanced=lambda: balanced, feature_names=preparation.feature_names)
     report_classes(out, after=tables["balanced"])
 
     values, measures = F.col(FEATURES)["values"], preparation.recipe.measures
+    synthetic = tables["balanced"].where(F.col("synthetic_no").isNotNull())
     return synthetic.select(
-        *synthetic.drop(FEATURES).columns,
+        *("synthetic_no", F.col(KEY).alias("base_id"), "neighbour_id", "gap"),
         *(values[place].alias(name) for place, name in enumerate(measures)),
         array_sum(F.slice(values, len(measures) + 1, F.size(values))).alias("dummy_sum"),
     )

@@ -135,3 +135,18 @@ def test_synthetic_rows_lie_between_near_positives(results, positives, out):
     np.testing.assert_allclose(rows.gap.quantile([0.1, 0.5, 0.9]), [0.1, 0.5, 0.9], atol=0.03)
     draws = rows.base_id.value_counts().reindex(positives.index, fill_value=0)
     assert 0.7 < draws.var() / draws.mean() < 1.3
+
+
+def test_synthetic_rows_are_stored_once_with_how_they_came_about(results, out):
+    rows, stored = results["synthetic"].result(), out.read("balanced").where("synthetic_no IS NOT NULL")
+    draws = stored.selectExpr("synthetic_no", "encounter_id AS base_id", "neighbour_id", "gap")
+    assert as_pandas(draws, "synthetic_no").equals(rows[draws.columns])
+
+
+def test_a_much_wanted_neighbour_is_spread_over_blocks_without_changing_a_row(spark, monkeypatch):
+    points = as_points(spark, np.vstack([np.ones(30), 1 + np.eye(30), np.zeros((90, 30))]), [1] * 31 + [0] * 90)
+    whole = synthetic_positives(points, k=1).where("base_id > 0").toArrow()
+    monkeypatch.setattr(limits, "BLOCK_POINTS", 12)
+    assert_same_rows(
+        synthetic_positives(points, k=1).where("base_id > 0").drop("features"), whole.drop_columns("features")
+    )

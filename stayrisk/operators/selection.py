@@ -1,4 +1,8 @@
-"""Choosing rows by key: distinct stays, newest messages and the first-stay cohort."""
+"""Choosing rows by key: distinct stays, newest messages and the first-stay cohort.
+
+With ``in_place``, a table that is read straight from Parquet is not shuffled whole; see ``choose_in_place``. That pays
+when many of its columns are wanted.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrisk.functions.recodes import readmission_label
+from stayrisk.operators.in_place import choose_in_place
 from stayrisk.schema import DISCHARGE, KEY, LABEL, PATIENT
 
 # Discharge codes for death or hospice care, after which no readmission is expected.
@@ -30,8 +35,10 @@ def distinct_stays(stays: DataFrame) -> DataFrame:
     return first_per_key(stays, [KEY], [PATIENT])
 
 
-def newest_messages(feed: DataFrame) -> DataFrame:
+def newest_messages(feed: DataFrame, in_place: bool = False) -> DataFrame:
     """Each stay's newest message, whatever the order of arrival. A row without a version is the oldest."""
+    if in_place:
+        return choose_in_place(newest_messages, feed)
     return first_per_key(feed, [KEY], [F.desc_nulls_last(name) for name in MESSAGE_VERSION])
 
 
@@ -40,8 +47,11 @@ def can_be_readmitted() -> Column:
     return F.col(DISCHARGE).isNull() | ~F.col(DISCHARGE).isin(*DEATH_OR_HOSPICE)
 
 
-def select_cohort(stays: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
+def select_cohort(stays: DataFrame, tie_break: Sequence[str] = (), in_place: bool = False) -> DataFrame:
     """Each patient's first stay with its ``label``. If that stay is excluded, no later one takes its place."""
+    if in_place:
+        members = choose_in_place(lambda rows: select_cohort(rows, tie_break), stays)
+        return members.withColumn(LABEL, readmission_label())
     first_stays = first_per_key(stays, [PATIENT], [KEY, *tie_break])
     return first_stays.where(can_be_readmitted()).withColumn(LABEL, readmission_label())
 

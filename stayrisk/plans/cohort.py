@@ -22,7 +22,8 @@ _APPLIED_MESSAGES = "_applied/messages"
 
 def first_stay_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the study cohort: each patient's first stay, unless it ended in death or hospice, with its label."""
-    return JobFolder.open(spark, "first_stay_cohort", output_dir).write("cohort", read_cohort(spark, data_dir))
+    out = JobFolder.open(spark, "first_stay_cohort", output_dir)
+    return out.write("cohort", read_cohort(spark, data_dir, wide=True))
 
 
 def cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

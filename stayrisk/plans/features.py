@@ -79,7 +79,7 @@ def prepare_clean_cohort(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store a readable cohort: no sparse or constant columns, and unknown values spelled 'Missing'."""
     out = JobFolder.open(spark, "prepare_clean_cohort", output_dir)
     stays = read_stays(spark, data_dir)
-    prepared = _prepare(out, select_cohort(stays), recipes.CLEAN, (KEY,), LABEL)
+    prepared = _prepare(out, select_cohort(stays, in_place=True), recipes.CLEAN, (KEY,), LABEL)
     _report_shapes(out, before=stays, after=prepared)
     return prepared
 
@@ -102,13 +102,13 @@ def prepare_linear_features(spark: SparkSession, data_dir: str, output_dir: str
 def prepare_tree_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tuned tree models' features: standardised measures and label codes, raw diagnoses included."""
     out = JobFolder.open(spark, "prepare_tree_features", output_dir)
-    return _prepare(out, read_cohort(spark, data_dir), recipes.TREE, (KEY,), LABEL)
+    return _prepare(out, read_cohort(spark, data_dir, wide=True), recipes.TREE, (KEY,), LABEL)
 
 
 def prepare_stacking_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the stacked models' features: Box-Cox measures and label codes, with diagnosis groups."""
     out = JobFolder.open(spark, "prepare_stacking_features", output_dir)
-    return _prepare(out, read_cohort(spark, data_dir), recipes.STACKING, (KEY,), LABEL)
+    return _prepare(out, read_cohort(spark, data_dir, wide=True), recipes.STACKING, (KEY,), LABEL)
 
 
 def prepare_exploratory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,7 +118,7 @@ def prepare_exploratory(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     out = JobFolder.open(spark, "prepare_exploratory", output_dir)
     stays = read_stays(spark, data_dir)
-    return write_exploratory_tables(out, stays, materialize(select_cohort(stays)))
+    return write_exploratory_tables(out, stays, materialize(select_cohort(stays, in_place=True)))
 
 
 def write_exploratory_tables(out: JobFolder, stays: DataFrame, cohort: DataFrame, *tie_break: str) -> DataFrame:
@@ -151,7 +151,7 @@ def prepare_compact(
     """
     out, stays = JobFolder.open(spark, "prepare_compact", output_dir), read_stays(spark, data_dir)
     recipe = recipes.compact_recipe(label_codes, group_inpatient, deskew)
-    return _prepare_compact(out, stays, select_cohort(stays), recipe, (KEY,))
+    return _prepare_compact(out, stays, select_cohort(stays, in_place=True), recipe, (KEY,))
 
 
 def prepare_compact_exports(
@@ -187,7 +187,7 @@ def prepare_compact_encoded(spark: SparkSession, data_dir: str, output_dir: str
 
 def label_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the label codes of ``prepare_tree_features`` as a lookup table, for reuse and decoding."""
-    vocabulary = recipes.standard_recipe().fit(read_cohort(spark, data_dir)).vocabulary
+    vocabulary = recipes.standard_recipe().fit(read_cohort(spark, data_dir, wide=True)).vocabulary
     return JobFolder.open(spark, "label_vocabulary", output_dir).write("levels", vocabulary.levels)
 
 

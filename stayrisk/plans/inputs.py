@@ -10,20 +10,24 @@ from stayrisk.schema import KEY, LABEL
 from stayrisk.sources.scratch import materialize
 from stayrisk.sources.tables import read_table
 
+# Up to this many columns are cheaper to shuffle with the stays than to fetch in a second scan.
+_FEW_COLUMNS = 12
+
 
 def read_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the stay table, repeats included."""
     return read_table(spark, data_dir, "encounters")
 
 
-def read_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled first-stay cohort, for jobs that pass over it once."""
-    return select_cohort(read_stays(spark, data_dir))
+def read_cohort(spark: SparkSession, data_dir: str, *, wide: bool = False) -> DataFrame:
+    """The labelled first-stay cohort, for jobs that pass over it once; ``wide`` suits those that read most columns."""
+    return select_cohort(read_stays(spark, data_dir), in_place=wide)
 
 
 def stored_cohort(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The cohort, or some of its columns, selected once for jobs that pass over it several times."""
-    return materialize(read_cohort(spark, data_dir).select(*columns or "*"))
+    wide = not columns or len(columns) > _FEW_COLUMNS
+    return materialize(read_cohort(spark, data_dir, wide=wide).select(*columns or "*"))
 
 
 def stored_cohort_for(spark: SparkSession, data_dir: str, recipe: Recipe) -> DataFrame:

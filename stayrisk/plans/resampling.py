@@ -28,7 +28,7 @@ def train_test_split(
     """Split the cohort at random, repeatably and with exact sizes, and store it partitioned by set."""
     out = JobFolder.open(spark, "train_test_split", output_dir)
     is_test = sampling.random_share(stored_cohort(spark, data_dir, KEY), test_share, TEST, seed)
-    cohort = read_cohort(spark, data_dir).withColumn(SET_NAME, F.when(is_test, TEST).otherwise(TRAIN))
+    cohort = read_cohort(spark, data_dir, wide=True).withColumn(SET_NAME, F.when(is_test, TEST).otherwise(TRAIN))
     assigned = out.write("stays", cohort, partition_by=SET_NAME)
     report_sets(out, assigned)
     return assigned.select(KEY, LABEL, SET_NAME)
@@ -56,7 +56,8 @@ def undersample_majority(
     out = JobFolder.open(spark, "undersample_majority", output_dir)
     labels = stored_cohort(spark, data_dir, KEY, LABEL)
     is_kept = sampling.undersampling(labels, ratio, seed)
-    report_classes(out, before=labels, after=out.write("balanced", read_cohort(spark, data_dir).where(is_kept)))
+    balanced = out.write("balanced", read_cohort(spark, data_dir, wide=True).where(is_kept))
+    report_classes(out, before=labels, after=balanced)
     return labels.withColumn("is_kept", is_kept)
 
 

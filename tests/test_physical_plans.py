@@ -6,8 +6,10 @@ import pytest
 
 from stayrisk import recipes
 from stayrisk.cli import jobs
-from stayrisk.plans.inputs import read_stays, stored_cohort
+from stayrisk.operators.changes import refreshed_cohort
+from stayrisk.plans.inputs import read_cohort, read_stays, stored_cohort
 from stayrisk.schema import DISCHARGE, IDS, OUTCOME
+from stayrisk.sources.tables import read_table
 
 
 @pytest.fixture
@@ -49,3 +51,7 @@ def test_a_fitted_preparation_is_applied_in_the_scan_stage(spark, small_dir, pla
     preparation = recipes.TREE.fit(stored_cohort(spark, small_dir))
     plan = plan_of(preparation.transform(read_stays(spark, small_dir)))
     assert shuffles(plan) == 0 and not re.search("Python|from_json", plan)
+
+
+def test_the_wide_cohort_is_a_filtered_scan(spark, small_dir, plan_of):
+    assert shuffles(plan_of(read_cohort(spark, small_dir, wide=True))) == 0

@@ -108,3 +108,9 @@ def test_the_feed_beats_the_files_and_the_files_beat_the_table(spark, results, o
     members = as_pandas(cohort.first_stay_cohort(spark, out.child("study").path))
     assert sorted(scores.encounter_id) == sorted(members.encounter_id.tolist() * 5)
     assert (scores.origin == scores.encounter_id.map(origins)).all()
+
+
+def test_the_stored_scores_need_no_join_to_name_patient_and_origin(results, out):
+    returned, order = results["study"].result(), ["model_name", "encounter_id"]
+    stored = as_pandas(out.child("study").read("scores"), *order)
+    assert stored[returned.columns].equals(returned.sort_values(order, ignore_index=True))

@@ -1,10 +1,15 @@
-"""Applying new, late and corrected stays to the stored stay table and to the stored cohort."""
+"""Applying new, late and corrected stays to the stored stay table and to the stored cohort.
+
+``in_place`` says that the given tables are read straight from Parquet, as ``choose_in_place`` needs them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrisk import limits
 from stayrisk.functions.conditions import first_match
+from stayrisk.functions.recodes import readmission_label
+from stayrisk.operators.in_place import choose_in_place
 from stayrisk.operators.selection import MESSAGE_VERSION, distinct_stays, newest_messages, select_cohort
 from stayrisk.schema import FEED_SCHEMA, KEY, LABEL, PATIENT
 from stayrisk.sources.job_folder import JobFolder
@@ -61,12 +66,17 @@ def touched_patients(stays: DataFrame, messages: DataFrame, feed: DataFrame) ->
     return F.broadcast(owners) if owners.count() <= limits.BROADCAST_KEYS else None
 
 
-def refreshed_cohort(entries: DataFrame, stays: DataFrame, messages: DataFrame, touched: DataFrame | None) -> DataFrame:
+def refreshed_cohort(
+    entries: DataFrame, stays: DataFrame, messages: DataFrame, touched: DataFrame | None, in_place: bool = False
+) -> DataFrame:
     """What takes the place of some cohort ``entries``, which include those of all ``touched_patients``.
 
     Only these patients are selected again, from their ``stays`` after all ``messages``, and nobody else's stored stays
     are shuffled. If they are too many to list, the whole cohort is selected afresh, which is then cheaper.
     """
+    if touched is None and in_place:
+        members = choose_in_place(lambda versions: select_cohort(newest_messages(versions)), stays, messages)
+        return members.drop(*MESSAGE_VERSION).withColumn(LABEL, readmission_label())
     if touched is None:
         return select_cohort(current_stays(stays, messages))
     current = current_stays(stays.join(touched, PATIENT, "left_semi"), messages).join(touched, PATIENT, "left_semi")

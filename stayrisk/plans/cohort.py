@@ -1,11 +1,14 @@
 """Selecting, recoding and maintaining the study cohort."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrisk.functions.recodes import COARSE_RECODES, DIABETES_GROUP, diagnosis_group
 from stayrisk.operators.changes import as_stay_table, cohort_changes, refreshed_cohort, touched_patients, upsert_stays
 from stayrisk.operators.confusion import PROB, is_usable_score
+from stayrisk.operators.in_place import choose_in_place
 from stayrisk.operators.preparation import Recipe
 from stayrisk.operators.profiling import positive_rates, rates_by_level
 from stayrisk.operators.selection import newest_messages, select_cohort, selection_funnel
@@ -13,7 +16,7 @@ from stayrisk.plans.inputs import read_cohort, read_scores, read_stays
 from stayrisk.schema import DIAGNOSIS_GROUPS, KEY, LABEL, PATIENT, STAY_COLUMNS
 from stayrisk.sources import files
 from stayrisk.sources.job_folder import JobFolder
-from stayrisk.sources.scratch import write_and_read
+from stayrisk.sources.scratch import materialize, write_and_read
 from stayrisk.sources.tables import STAYS, read_table
 
 # Lies inside a version of the cohort, where the underscore hides it from readers of that table.
@@ -99,12 +102,13 @@ def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = JobFolder.open(spark, "refresh_cohort", output_dir)
     stays, feed = read_stays(spark, data_dir), read_table(spark, data_dir, "encounter_feed")
-    out.write_once("cohort", lambda: select_cohort(stays))
+    out.write_once("cohort", lambda: select_cohort(stays, in_place=True))
     remembered = f"{out.locate('cohort')}/{_APPLIED_MESSAGES}"
-    messages = spark.read.parquet(remembered).unionByName(feed) if files.exists(spark, remembered) else feed
-    touched = touched_patients(stays, messages, feed)
+    messages = [spark.read.parquet(remembered), feed] if files.exists(spark, remembered) else [feed]
+    touched = touched_patients(stays, reduce(DataFrame.unionByName, messages), feed)
+    newest = materialize(choose_in_place(newest_messages, *messages))
     # The new cohort takes effect together with its messages and after its changes, so that a stop loses neither.
     with out.rewrite("cohort", touched) as (old, path):
-        new = write_and_read(refreshed_cohort(old, stays, messages, touched), path)
-        newest_messages(messages).write.parquet(f"{path}/{_APPLIED_MESSAGES}")
+        new = write_and_read(refreshed_cohort(old, stays, newest, touched, in_place=True), path)
+        newest.write.parquet(f"{path}/{_APPLIED_MESSAGES}")
         return out.write("changes", cohort_changes(old, new))

@@ -55,3 +55,12 @@ def test_a_fitted_preparation_is_applied_in_the_scan_stage(spark, small_dir, pla
 
 def test_the_wide_cohort_is_a_filtered_scan(spark, small_dir, plan_of):
     assert shuffles(plan_of(read_cohort(spark, small_dir, wide=True))) == 0
+
+
+def test_new_stays_are_prepared_without_being_shuffled(spark, small_dir, plan_of):
+    assert shuffles(plan_of(jobs()["prepare_new_stays"](spark, small_dir))) == 0
+
+
+def test_a_cohort_selected_afresh_shuffles_no_whole_stay(spark, small_dir, plan_of):
+    stays, feed = read_stays(spark, small_dir), read_table(spark, small_dir, "encounter_feed")
+    assert shuffles(plan_of(refreshed_cohort(read_cohort(spark, small_dir), stays, feed, None, in_place=True))) == 0

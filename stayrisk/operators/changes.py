@@ -17,23 +17,24 @@ from stayrisk.sources.scratch import materialize
 from stayrisk.sources.tables import STAYS
 
 
-def as_stay_table(stays: DataFrame) -> DataFrame:
+def as_stay_table(stays: DataFrame, in_place: bool = False) -> DataFrame:
     """One row per stay, with room for the version of the message that may later replace it.
 
     Stays are laid out by ranges of their ids, so that a feed of recent stays touches few files.
     """
     no_version = {name: F.lit(None).cast(FEED_SCHEMA[name].dataType) for name in MESSAGE_VERSION}
-    return distinct_stays(stays).repartitionByRange(KEY).withColumns({"origin": F.lit("kept"), **no_version})
+    distinct = choose_in_place(distinct_stays, stays) if in_place else distinct_stays(stays)
+    return distinct.repartitionByRange(KEY).withColumns({"origin": F.lit("kept"), **no_version})
 
 
-def upsert_stays(out: JobFolder, feed: DataFrame) -> DataFrame:
+def upsert_stays(out: JobFolder, feed: DataFrame, in_place: bool = False) -> DataFrame:
     """Apply a feed to a folder's stay table, rewriting only the files that it touches, and return the new table.
 
     A message replaces a row only if it is newer than the row's version, so feeds may be applied repeatedly and in any
     order. ``origin`` tells whether a stay is as first stored ('kept'), was replaced ('updated') or is known only from
     messages ('inserted').
     """
-    newest = materialize(newest_messages(feed))
+    newest = materialize(newest_messages(feed, in_place))
     are_few = newest.count() <= limits.BROADCAST_KEYS
 
     def keys_of(rows: DataFrame) -> DataFrame:
@@ -42,13 +43,18 @@ def upsert_stays(out: JobFolder, feed: DataFrame) -> DataFrame:
     with out.rewrite(STAYS, keys_of(newest)) as (table, path):
         version = F.struct(*MESSAGE_VERSION)
         stored = table.join(keys_of(newest), KEY, "left_semi").select(KEY, "origin", version.alias("stored_version"))
-        changes = (
+        changes = materialize(
             newest.join(stored, KEY, "left")
             .where(F.col("origin").isNull() | (version > F.col("stored_version")))
             .withColumn("origin", F.when(F.col("origin").isin("kept", "updated"), "updated").otherwise("inserted"))
             .drop("stored_version")
         )
-        table.join(keys_of(changes), KEY, "left_anti").unionByName(changes).write.parquet(path)
+
+        def unchanged(rows: DataFrame) -> DataFrame:
+            return rows.join(keys_of(changes), KEY, "left_anti")
+
+        kept = unchanged(table) if are_few else choose_in_place(unchanged, table)
+        kept.unionByName(changes).write.parquet(path)
     return out.read(STAYS)
 
 

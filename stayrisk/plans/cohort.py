@@ -90,8 +90,9 @@ def merge_feed_into_encounters(spark: SparkSession, data_dir: str, output_dir: s
     interrupted merge is finished by running it again, and further feeds can be merged in any order.
     """
     out = JobFolder.open(spark, "merge_feed_into_encounters", output_dir)
-    out.write_once(STAYS, lambda: as_stay_table(read_stays(spark, data_dir)))
-    return upsert_stays(out, read_table(spark, data_dir, "encounter_feed")).select(*STAY_COLUMNS, "origin")
+    out.write_once(STAYS, lambda: as_stay_table(read_stays(spark, data_dir), in_place=True))
+    feed = read_table(spark, data_dir, "encounter_feed")
+    return upsert_stays(out, feed, in_place=True).select(*STAY_COLUMNS, "origin")
 
 
 def refresh_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -63,3 +63,12 @@ def test_a_small_feed_leaves_the_cohort_files_of_other_patients_alone(spark, odd
     assert changes.select("patient_nbr", "change_kind").collect() == [(entry.patient_nbr, "relabelled")]
     assert len(set(out.read("cohort").inputFiles()) & set(seeded.inputFiles())) == 5
     assert_same_rows(out.read("cohort"), run_sql(data_dir, MERGED_COHORT))
+
+
+def test_a_feed_too_large_to_broadcast_is_merged_in_place(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(limits, "BROADCAST_KEYS", 5)
+    feed, out = read_table(spark, odd_dir, "encounter_feed"), JobFolder(spark, str(tmp_path))
+    out.write(STAYS, as_stay_table(read_table(spark, odd_dir, "encounters"), in_place=True))
+    for batch in ("message_id >= 120", "true"):
+        table = upsert_stays(out, feed.where(batch), in_place=True)
+    assert_same_rows(table.select(*STAY_COLUMNS, "origin"), run_sql(odd_dir, MERGE_FEED_INTO_ENCOUNTERS_SQL))

@@ -185,3 +185,10 @@ def test_a_path_on_many_rows_reaches_every_optimum_without_separate_fits(problem
     for c_value, model in zip(c_values, logistic.fit_penalty_path(training, c_values), strict=True):
         expected = brute_force.newton_logistic(matrix, cohort.label, 1.0, c_value)
         np.testing.assert_allclose([model.intercept, *model.coefficients], expected, atol=1e-5)
+
+
+def test_patterns_merged_per_fold_train_like_the_stays_behind_them(spark):
+    features = "named_struct('indices', array(int(id % 3)), 'values', array(1D)) AS features"
+    rows = spark.range(100).selectExpr("id % 5 AS fold_no", "int(id % 7 = 0) AS label", features)
+    merged = logistic.pattern_training_set(logistic.merge_equal_rows(rows, ["fold_no"]), 3, True, "n_copies")
+    assert merged.rows.collect() == logistic.pattern_training_set(rows, 3, True).rows.collect()

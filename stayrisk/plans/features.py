@@ -202,15 +202,15 @@ def dummy_columns(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return tables["slots"]
 
 
-def _new_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return newest_messages(read_table(spark, data_dir, "encounter_feed"))
+def _new_stays(spark: SparkSession, data_dir: str, *, wide: bool = False) -> DataFrame:
+    return newest_messages(read_table(spark, data_dir, "encounter_feed"), in_place=wide)
 
 
 def prepare_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the tree preparation on the cohort, then load it to prepare the feed's stays without refitting."""
     out = JobFolder.open(spark, "prepare_new_stays", output_dir)
-    saved = out.save(PREPARATION, recipes.TREE.fit(read_cohort(spark, data_dir)))
-    return Preparation.load(spark, saved).transform(_new_stays(spark, data_dir), [KEY])
+    saved = out.save(PREPARATION, recipes.TREE.fit(read_cohort(spark, data_dir, wide=True)))
+    return Preparation.load(spark, saved).transform(_new_stays(spark, data_dir, wide=True), [KEY])
 
 
 def one_hot_new_stays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ def exploration_report(
     """
     out = JobFolder.open(spark, "exploration_report", output_dir)
     loaded = load_exports(out, csv_dir, line_end)
-    stays, cohort = loaded.select(*STAY_COLUMNS), materialize(select_cohort(loaded, ["raw_line"]).drop("raw_line"))
+    stays = loaded.select(*STAY_COLUMNS)
+    cohort = materialize(select_cohort(loaded, ["raw_line"], in_place=True).drop("raw_line"))
     frequencies = value_frequencies(cohort, CHARTED)
 
     def columns() -> DataFrame:

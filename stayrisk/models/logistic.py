@@ -107,19 +107,32 @@ def pattern_training_set(rows: DataFrame, width: int, balanced: bool, copies: st
 
 
 def fit_logistic(
-    training: TrainingSet, c_value: float, penalty: Penalty = "l2", precondition: bool = True
+    training: TrainingSet, c_value: float, penalty: Penalty = "l2", precondition: bool = True, overlapping: bool = False
 ) -> LogisticModel:
     """Minimise the penalty plus ``c_value`` times the weighted sum of log losses; the intercept is free.
 
     The penalty is half the sum of the squared coefficients ('l2') or the sum of their absolute values ('l1').
     ``precondition`` shortens an L2 fit with a synthetic row of next to no weight; see ``_scaling_row``. The result
     is checked on the real rows alone, and one that is not their optimum is an error.
+
+    ``overlapping`` features, such as the leaves of many trees, get the L2 steps of ``fit_jointly`` on many rows.
     """
-    model = _solve(training, c_value, penalty, precondition)
+    lines = _joint_lines(training, [c_value]) if overlapping and penalty == "l2" else None
+    if lines is None:
+        model = _solve(training, c_value, penalty, precondition)
+    else:
+        model = LogisticModel(float(lines[0, 0]), lines[0, 1:].tolist())
     _require_optimum(optimality_gaps(training, [model], [c_value], penalty))
     return model
 
 
+def _joint_lines(training: TrainingSet, c_values: Sequence[float]) -> np.ndarray | None:
+    """The result of ``fit_jointly``, or None for a training set that is too short or too wide for it."""
+    if training.n_rows >= limits.JOINT_FIT_ROWS and 0 < training.width <= limits.JOINT_FIT_WIDTH:
+        return fit_jointly(training, c_values, lambda models: _loss_slopes(training, models)[0])
+    return None
+
+
 def _solve(training: TrainingSet, c_value: float, penalty: Penalty = "l2", precondition: bool = True) -> LogisticModel:
     fitted = LogisticRegression(
         regParam=1 / (c_value * training.total_weight),
@@ -207,9 +220,8 @@ def fit_penalty_path(training: TrainingSet, c_values: Sequence[float]) -> list[L
     logs = np.log(c_values)
     middle, radius = (logs.max() + logs.min()) / 2, np.ptp(logs) / 2
     nodes = np.cos(np.linspace(0, np.pi, min(_PATH_NODES, len(set(c_values)))))
-    at_nodes, lines, solver_gap = np.exp(middle + radius * nodes).tolist(), None, 0.0
-    if training.n_rows >= limits.JOINT_FIT_ROWS and 0 < training.width <= limits.JOINT_FIT_WIDTH:
-        lines = fit_jointly(training, at_nodes, lambda models: _loss_slopes(training, models)[0])
+    at_nodes = np.exp(middle + radius * nodes).tolist()
+    lines, solver_gap = _joint_lines(training, at_nodes), 0.0
     if lines is None:
         fitted, solver_gap = fit_all(at_nodes)
         lines = [[model.intercept, *model.coefficients] for model in fitted]

@@ -46,7 +46,8 @@ class LeafStack:
     @classmethod
     def fit(cls, encoder: LeafEncoder, rows: DataFrame, c_value: float) -> "LeafStack":
         """Fit the logistic layer, on rows that the trees were not grown on."""
-        return cls(encoder, fit_logistic(sparse_training_set(encoder.encode(rows), encoder.width), c_value))
+        training = sparse_training_set(encoder.encode(rows), encoder.width)
+        return cls(encoder, fit_logistic(training, c_value, overlapping=True))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by the probability ``prob`` of label 1."""

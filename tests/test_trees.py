@@ -162,3 +162,15 @@ def test_the_root_splits_only_for_the_minimum_drop_in_loss_and_leaves_grow_with_
     slopes, curvatures = np.bincount(is_right, weights * (data.label - 0.5)), np.bincount(is_right, weights / 4)
     drop = sum(slopes**2 / curvatures / 2)
     assert second_root(0.99 * drop).feature_no == root.feature_no and second_root(1.01 * drop).feature_no is None
+
+
+def assert_stack_is_fitted_in_few_passes(trees, rows, monkeypatch):
+    encoder = LeafEncoder.fit(trees, rows)
+    expected = probs(LeafStack.fit(encoder, rows, 0.05), rows)
+    monkeypatch.setattr(limits, "JOINT_FIT_ROWS", 10)
+    monkeypatch.setattr("stayrisk.models.logistic._solve", lambda *_: pytest.fail("the plain solver was used"))
+    np.testing.assert_allclose(probs(LeafStack.fit(encoder, rows, 0.05), rows), expected, atol=1e-4)
+
+
+def test_a_boosting_stack_on_many_rows_reaches_the_same_optimum_in_few_passes(training, rows, monkeypatch):
+    assert_stack_is_fitted_in_few_passes(fit_boosting(training, BoostingSettings(2, max_depth=1)), rows, monkeypatch)

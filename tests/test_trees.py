@@ -174,3 +174,16 @@ def assert_stack_is_fitted_in_few_passes(trees, rows, monkeypatch):
 
 def test_a_boosting_stack_on_many_rows_reaches_the_same_optimum_in_few_passes(training, rows, monkeypatch):
     assert_stack_is_fitted_in_few_passes(fit_boosting(training, BoostingSettings(2, max_depth=1)), rows, monkeypatch)
+
+
+def test_an_ensemble_whose_auc_still_rises_skips_a_size(training, rows, monkeypatch):
+    sizes = []
+
+    def counted(training, settings):
+        sizes.append(settings.n_trees)
+        return fit_boosting(training, settings)
+
+    monkeypatch.setattr(early_stopping, "_FIRST_SIZE", 2)
+    monkeypatch.setattr(early_stopping, "fit_boosting", counted)
+    boost_until_stalled(training, rows, StoppingSettings(max_rounds=8))
+    assert sizes == [2, 8]

@@ -13,6 +13,7 @@ from stayrisk.operators.bounded import settle
 from stayrisk.operators.lookup import look_up_levels
 from stayrisk.operators.ordering import with_position
 from stayrisk.operators.profiling import level_counts, most_frequent
+from stayrisk.sources.scratch import materialize
 
 
 def indicator_name() -> Column:
@@ -44,7 +45,8 @@ class Vocabulary:
         """Number each column's non-null levels from 0 by code point, or by value in the ``numeric`` columns."""
         as_number = F.when(F.col("column_name").isin(list(numeric)), F.col("level_text").try_cast("double"))
         order = F.struct(as_number.alias("number"), "level_text")
-        coded = with_position(settle(level_counts(rows, columns)), ["column_name"], order)
+        # Stored first: ``settle`` evaluates a table twice if it has many rows or one long one.
+        coded = with_position(settle(materialize(level_counts(rows, columns))), ["column_name"], order)
         code = F.col("position").cast("int").alias("level_code")
         return cls.of(coded.select("column_name", "level_text", code, F.col("n_rows").alias("n_stays")), columns)
 
@@ -60,11 +62,8 @@ class Vocabulary:
 
     def label_encode(self, rows: DataFrame) -> DataFrame:
         """Replace levels by their codes. An unseen level gets the column's next free code; null stays null."""
-        unseen_codes = (f"IF(`{name}` IS NULL, NULL, {self.summary[name].n_levels})" for name in self.columns)
-        flagged = rows.withColumn("_unseen", F.expr(f"array({', '.join(unseen_codes)})"))
-        codes = {name: f"coalesce(`{name}`, _unseen[{place}]) AS `{name}`" for place, name in enumerate(self.columns)}
-        known = look_up_levels(flagged, self.columns, self.levels, "level_code")
-        return known.selectExpr(*(codes.get(name, f"`{name}`") for name in rows.columns))
+        unseen_codes = {name: self.summary[name].n_levels for name in self.columns}
+        return look_up_levels(rows, self.columns, self.levels, "level_code", unseen_codes)
 
     def one_hot(self) -> "Indicators":
         """An indicator for every level, with the columns in their given order."""

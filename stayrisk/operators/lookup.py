@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,20 @@ from stayrisk.operators.bounded import join_lookup, settle
 _LEVELS_PER_MAP = 6
 
 
-def look_up_levels(rows: DataFrame, columns: Sequence[str], table: DataFrame, value: str) -> DataFrame:
+def look_up_levels(
+    rows: DataFrame, columns: Sequence[str], table: DataFrame, value: str, unlisted: Mapping[str, int] | None = None
+) -> DataFrame:
     """Replace each text column by the ``value`` listed for its ``column_name`` and ``level_text``, else null.
 
     Columns with few levels become literal maps in a single projection. The others are joined, by
-    broadcast or with salt as their size requires.
+    broadcast or with salt as their size requires. ``unlisted`` may give each column a value for its other texts.
     """
+
+    def completed(name: str, found: Column) -> Column:
+        if unlisted:
+            found = F.when(F.col(name).isNotNull(), F.coalesce(found, F.lit(unlisted[name])))
+        return found.alias(name)
+
     table = settle(table)
     inlined = _short_level_lists(table, columns, value)
     map_type = MapType(StringType(), table.schema[value].dataType)
@@ -29,10 +37,10 @@ def look_up_levels(rows: DataFrame, columns: Sequence[str], table: DataFrame, va
     for name in columns:
         if name not in inlined:
             levels = table.where(F.col("column_name") == name).select("level_text", value).toDF(name, "_found")
-            result = join_lookup(result, levels, [name], "left").drop(name).withColumnRenamed("_found", name)
-    return result.select(
-        *(_from_literal(name, inlined[name], map_type) if name in inlined else name for name in rows.columns)
-    )
+            joined = join_lookup(result, levels, [name], "left")
+            result = joined.withColumn(name, completed(name, F.col("_found"))).drop("_found")
+    literals = {name: completed(name, _from_literal(name, levels, map_type)) for name, levels in inlined.items()}
+    return result.select(*(literals.get(name, name) for name in rows.columns))
 
 
 def _short_level_lists(table: DataFrame, columns: Sequence[str], value: str) -> dict[str, list[list]]:
@@ -52,4 +60,4 @@ def _from_literal(name: str, levels: list[list], map_type: MapType) -> Column:
     for level, value, level_hash in levels:
         maps[level_hash % len(maps)][level] = value
     place = F.expr(f"pmod(hash(`{name}`), {len(maps)})") if len(maps) > 1 else 0
-    return F.get(constant(maps, ArrayType(map_type)), place)[F.col(name)].alias(name)
+    return F.get(constant(maps, ArrayType(map_type)), place)[F.col(name)]

@@ -24,6 +24,8 @@ from stayrisk.models.trees import (
 )
 from stayrisk.operators.bounded import local_table
 from stayrisk.operators.ensembles import Ensembles
+from stayrisk.plans.experiment import Experiment, named_scores
+from stayrisk.plans.tree_models import stack_and_tree_scores
 from tests import brute_force
 from tests.helpers import as_pandas
 
@@ -187,3 +189,13 @@ def test_an_ensemble_whose_auc_still_rises_skips_a_size(training, rows, monkeypa
     monkeypatch.setattr(early_stopping, "fit_boosting", counted)
     boost_until_stalled(training, rows, StoppingSettings(max_rounds=8))
     assert sizes == [2, 8]
+
+
+def test_named_scores_of_a_stack_and_its_trees_take_one_pass_and_keep_carried_columns(forest, rows, capsys):
+    encoder, experiment = LeafEncoder.fit(forest, rows), Experiment(None, rows.selectExpr("*", "'feed' AS origin"))
+    stack = LeafStack(encoder, LogisticModel(0.3, np.linspace(-1, 1, encoder.width).tolist()))
+    both = stack_and_tree_scores(experiment, stack, "random_forest")
+    apart = {"random_forest": experiment.scores(forest), "forest_logistic_stack": experiment.scores(stack)}
+    both.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(both.collect()) == sorted(named_scores(apart).collect())

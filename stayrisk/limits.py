@@ -33,6 +33,9 @@ MODEL_WIDTH = 1_000_000
 JOINT_FIT_ROWS = 5000
 JOINT_FIT_WIDTH = 3000
 
+# A single fit on leaves takes such steps from this many rows per feature on; with fewer, preparing them does not pay.
+JOINT_FIT_ROWS_PER_FEATURE = 100
+
 # The learning rates of a boosting grid share their passes from this many on; a shared pass costs several plain ones.
 JOINT_BOOSTING_RATES = 4
 

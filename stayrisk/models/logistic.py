@@ -117,7 +117,8 @@ def fit_logistic(
 
     ``overlapping`` features, such as the leaves of many trees, get the L2 steps of ``fit_jointly`` on many rows.
     """
-    lines = _joint_lines(training, [c_value]) if overlapping and penalty == "l2" else None
+    is_long = training.n_rows >= limits.JOINT_FIT_ROWS_PER_FEATURE * training.width
+    lines = _joint_lines(training, [c_value]) if overlapping and is_long and penalty == "l2" else None
     if lines is None:
         model = _solve(training, c_value, penalty, precondition)
     else:

@@ -199,3 +199,11 @@ def test_named_scores_of_a_stack_and_its_trees_take_one_pass_and_keep_carried_co
     both.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert sorted(both.collect()) == sorted(named_scores(apart).collect())
+
+
+def test_a_forest_stack_takes_few_passes_only_where_its_rows_outweigh_its_leaves(training, forest, rows, monkeypatch):
+    with monkeypatch.context() as patch:
+        assert_stack_is_fitted_in_few_passes(fit_forest(training, ForestSettings(2, 1, 2)), rows, patch)
+    monkeypatch.setattr(limits, "JOINT_FIT_ROWS", 10)
+    monkeypatch.setattr("stayrisk.models.logistic.fit_jointly", lambda *_: pytest.fail("too many leaves per row"))
+    LeafStack.fit(LeafEncoder.fit(forest, rows), rows, 0.05)

@@ -191,6 +191,26 @@ def test_an_ensemble_whose_auc_still_rises_skips_a_size(training, rows, monkeypa
     assert sizes == [2, 8]
 
 
+def test_a_slow_learner_on_many_rows_grows_its_trees_once_and_stops_alike(training, rows, monkeypatch):
+    settings, sizes = StoppingSettings(learning_rate=0.03, max_depth=2, max_rounds=6), []
+
+    def counted(training, settings):
+        sizes.append(settings.n_trees)
+        return fit_boosting(training, settings)
+
+    monkeypatch.setattr(early_stopping, "_FIRST_SIZE", 2)
+    regrown = boost_until_stalled(training, rows, settings)
+    monkeypatch.setattr(early_stopping, "fit_boosting", counted)
+    at_once = boost_until_stalled(replace(training, n_rows=200_000), rows, settings)
+    assert sizes == [6] and at_once.validation_aucs == regrown.validation_aucs
+    assert (probs(at_once.model, rows) == probs(regrown.model, rows)).all()
+
+
+def test_deep_trees_with_long_steps_start_small_on_many_rows_too(training):
+    many = replace(training, n_rows=200_000)
+    assert [StoppingSettings(rate, 30, 10).first_size(many) for rate in (0.35, 0.08, 0.03)] == [25, 50, 100]
+
+
 def test_named_scores_of_a_stack_and_its_trees_take_one_pass_and_keep_carried_columns(forest, rows, capsys):
     encoder, experiment = LeafEncoder.fit(forest, rows), Experiment(None, rows.selectExpr("*", "'feed' AS origin"))
     stack = LeafStack(encoder, LogisticModel(0.3, np.linspace(-1, 1, encoder.width).tolist()))

@@ -19,6 +19,8 @@ from stayrisk.models.trees import ForestSettings, TreeModel, deep_forest, dense_
 from stayrisk.models.validation import Folds
 from stayrisk.operators.ensembles import Ensembles
 from stayrisk.operators.sampling import balanced_weight, class_counts
+from stayrisk.plans.experiment import Experiment
+from stayrisk.plans.tuning import tune_balanced_forest
 from stayrisk.sources.job_folder import JobFolder
 from tests import brute_force
 from tests.helpers import as_pandas
@@ -131,3 +133,17 @@ def test_a_search_on_many_rows_gathers_no_trees_and_equals_separate_fits(spark,
         return brute_force.auc(scored.label, scored.prob.round(10))
 
     assert trial["mean_auc"] == pytest.approx(np.mean(folds.map(auc)))
+
+
+def test_a_studys_deep_winner_is_saved_and_scores_test_stays_too(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(trees._Forest, "fit", lambda *_: pytest.fail("all nodes were held in one JVM"))
+    monkeypatch.setattr(limits, "BRANCH_ROWS", 10_000)
+    experiment = Experiment(None, rows.selectExpr("*", "IF(encounter_id < 500, 'train', 'test') AS set_name"))
+    space = SearchSpace({"n_trees": (8, 8), "max_depth": (14, 150), "min_split": (2, 10)}, 1, 0)
+    tune_balanced_forest(experiment, space, JobFolder(spark, str(tmp_path))).classifier.save(str(tmp_path))
+    saved = TreeModel.load(spark, str(tmp_path))
+    scores = as_pandas(experiment.scores(saved))
+    tested = scores[scores.set_name == "test"]
+    assert len(scores) == 700 and scores.prob.between(0, 1).all() and brute_force.auc(tested.label, tested.prob) > 0.6
+    assert saved.nodes.where("node_no = 1").count() == 8
+    assert saved.importances(["signal", "level", "noise", "constant"])[0]["feature"] == "signal"
